@@ -97,3 +97,8 @@ def ngrams(terms: Column, max_n: int) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def percent_decoded(path: Column) -> Column:
+    """A path with its ``%XX`` escapes resolved. A plus sign stays, and so does a path that is not validly escaped."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)

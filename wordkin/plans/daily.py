@@ -1,6 +1,7 @@
 """Reading, checking, joining and producing the daily files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wordkin import tables
 from wordkin.jobs import daily
@@ -108,10 +109,11 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the JSON files with the schema inferred from them, and pare the posts."""
+    """Read the JSON files with the schema inferred from them, and return each post's id, time and text."""
     path, schema_path = Corpus(spark, data_dir).as_files("post_lines"), scratch_path(spark, "schema")
     inference.save_schema(inference.infer_fields(lines.read_lines(spark, path)), schema_path)
-    return posts.pare(lines.read_posts(spark, path, inference.load_schema(spark, schema_path)))
+    inferred = lines.read_posts(spark, path, inference.load_schema(spark, schema_path))
+    return inferred.to(StructType.fromDDL("id_str STRING, created_at STRING, lang STRING, text STRING"))
 
 
 def json_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ JSON_SCAN_DECLARED = f"""
               array_to_string(json_extract_string(doc, '$.entities.hashtags[*].text'), '|'), NULL) AS hashtags
     FROM {sql.DAILY}"""
 
-JSON_SCAN_INFERRED = f"SELECT uid, tid, tweet, uname, udesc FROM {sql.DAILY}"
+JSON_SCAN_INFERRED = f"SELECT tid AS id_str, doc ->> '$.created_at' AS created_at, lang, tweet AS text FROM {sql.DAILY}"
 
 JSON_LINE_VALIDATION = f"""
     SELECT file_name,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wordkin.functions.text import percent_decoded
 from wordkin.operators.grouping import top_per_group
 from wordkin.sources import files, unpacking
 
@@ -30,7 +31,7 @@ def find_archives(spark: SparkSession, pattern: str, year: int, month: int) -> D
         spark.read.format("binaryFile")
         .load(pattern)
         .select(
-            F.col("_metadata.file_name").alias("archive_name"),
+            F.substring_index("path", "/", -1).alias("archive_name"),
             F.lit(year).alias("archive_year"),
             F.lit(month).alias("archive_month"),
             F.col("_metadata.file_path").alias("path"),
@@ -83,9 +84,8 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         root, recursiveFileLookup=True, pathGlobFilter=f"*{unpacking.COMPRESSED_SUFFIX}"
     )
     below = F.substr("path", F.lit(len(files.qualified(spark, root)) + 2))
-    unescaped = F.coalesce(F.try_url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))), below)
     members = found.select(
-        unescaped.alias("file_path"),
+        percent_decoded(below).alias("file_path"),
         F.lit(unpacking.FILE).alias("kind"),
         F.col("length").alias("size"),
         F.col("content").alias("data"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.functions.messages import is_blank
+from wordkin.functions.text import percent_decoded
 from wordkin.operators.posts import with_post
 from wordkin.sources import schemas
 
@@ -16,7 +17,7 @@ NULL_FIELD = r"\N"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for every line of the text files at ``path``."""
-    return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS line")
+    return spark.read.text(path).select(percent_decoded(F.col("_metadata.file_name")), "value").toDF("file_name", "line")
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,13 @@ class Table:
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def conform(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """The declared columns of ``rows`` in their declared order and types, followed by ``more``."""
+        fields = self.fields
+        if missing := set(fields.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.name} lack the columns {sorted(missing)}")
+        return rows.select(*(F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`") for f in fields), *more)
+
 
 class Snapshot:
     """All tables of a store as one manifest describes them."""
@@ -57,6 +64,10 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
+    def names(self) -> set[str]:
+        """The tables and text exports that have been written."""
+        return set(self.manifest["tables"])
+
     def has_applied(self, source: str, batch_id: int = 0) -> bool:
         """Whether a load from ``source`` with this or a later batch number has been committed."""
         return self.manifest["applied"].get(source, -1) >= batch_id
@@ -101,7 +112,7 @@ class Load(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
-        self.manifest["tables"][table.name] = self._write(table, rows.to(table.fields))
+        self.manifest["tables"][table.name] = self._write(table, table.conform(rows))
 
     def replace_text(self, name: str, lines: DataFrame) -> None:
         """Make a single string column the whole contents of a text export."""
@@ -114,7 +125,7 @@ class Load(Snapshot):
 
         ``emptied`` lists values of the leading partition columns that are cleared even if no row falls there.
         """
-        written = self._write(table, rows.to(table.fields))
+        written = self._write(table, table.conform(rows))
         replaced = (
             *(_partition_of(folder) for folder in written),
             *("".join(map("{}={}/".format, table.partition_by, values)) for values in emptied),
@@ -124,14 +135,13 @@ class Load(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self._add(table, rows.to(table.fields))
+        self._add(table, table.conform(rows))
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: str | None = None) -> None:
         """Merge ``rows``, one per key, into the table. Rows that satisfy ``delete_where`` remove their key."""
         if delete_where and table.merge is not Merge.REPLACE:
             raise ValueError(f"{table.name} merges its rows, so it cannot delete them")
-        marked = rows.withColumn("deleted", F.when(F.expr(delete_where or "false"), True))
-        self._add(table, marked.to(table.fields.add("deleted", "boolean")))
+        self._add(table, table.conform(rows, F.expr(f"if({delete_where or 'false'}, true, NULL) AS deleted")))
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         folders = self._folders(table) + self._write(table, rows)
