@@ -24,8 +24,10 @@ def spark():
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         # The tests run many short queries, which the optimizing compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+            " -XX:+IgnoreUnrecognizedVMOptions"
+        ),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -126,7 +126,7 @@ def test_recommendations_beat_the_most_popular_words(spark, data_dir, duck, voca
 def test_users_who_have_nearly_every_word_get_the_rest(spark):
     known = {"all": set("abcdef"), "most": set("abcde"), "loner": {"z"}}
     suggested = defaultdict(set)
-    for row in recommendations.recommend_words(edge_frame(spark, known), n_words=3, n_popular=4).collect():
+    for row in recommendations.recommend_words(edge_frame(spark, known), n_words=3).collect():
         suggested[row.uid].add(row.word)
     assert suggested == {"all": {"z"}, "most": {"f", "z"}, "loner": set("abc")}
 

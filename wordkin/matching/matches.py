@@ -103,13 +103,18 @@ def look_alikes(edges: DataFrame, min_jaccard: float = 0.5, common_from: int = C
     )
 
 
-def approximate_matches(profiles: Profiles, k: int = 1, champions: int = 6) -> DataFrame:
+def approximate_matches(edges: DataFrame, k: int = 1, champions: int = 6) -> DataFrame:
     """Nearly the ``k`` best ``(uid, match_uid, overlap)`` of every user who has a match, at a fixed cost per edge.
 
     The overlaps are exact. More ``champions`` per word find the true best partners more often.
     """
+    profiles = build_profiles(edges, build_dictionary(edges, min_users=2, repeatable=True))
+    return best_seeds(profiles, k, champions).select("uid", "match_uid", "overlap")
+
+
+def best_seeds(profiles: Profiles, k: int, champions: int) -> DataFrame:
     seeds = search.seed_matches(profiles, profiles, k, champions, tried=k + 9)
-    return top_per_group(seeds, ["id"], [F.desc("score"), "match_id"], k).select("uid", "match_uid", "overlap")
+    return top_per_group(seeds, ["id"], [F.desc("score"), "match_id"], k)
 
 
 def rare_word_best_matches(edges: DataFrame, max_users: int = 50) -> DataFrame:

@@ -10,6 +10,7 @@ little but one popular word, therefore costs no more than a single user.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,11 @@ class Vicinity:
 class Profiles:
     """Prepared vocabularies.
 
-    ``users`` holds each user's word codes, a number ``id`` that sorts like the ``uid``, and the leader and size of
-    their core's group. ``postings`` holds one row per user and word, with the summary of its tail.
+    ``users`` holds each user's word codes from common to rare, a number ``id`` that sorts like the ``uid``, and the
+    leader and size of their core's group.
     """
 
     users: DataFrame
-    postings: DataFrame
     weighted: bool
     radius_km: float | None
 
@@ -57,6 +57,43 @@ class Profiles:
         groups = "struct(id AS leader, false AS common, 1L AS n_members), struct(leader, true AS common, n_members)"
         return self.users.selectExpr("uid", "id", f"inline(array({groups}))").where("leader IS NOT NULL")
 
+    def words(self) -> DataFrame:
+        """One row per user and word.
+
+        ``delegated`` is the weight of the common words that the user leaves to their leader; it is null for a leader.
+        """
+        core = "aggregate(slice(weights, 1, n_common), 0L, (sum, w) -> sum + w)" if self.weighted else "n_common"
+        return (
+            spread(self.users, "id")
+            .selectExpr("*", f"if(id = leader, NULL, {core}) AS delegated")
+            .selectExpr("*", "posexplode(codes) AS (pos, code)")
+            .selectExpr(
+                "*",
+                "pos < n_common AS common",
+                "weights[pos] AS weight" if self.weighted else "1 AS weight",
+                "pos + 1 AS tail_size",
+            )
+            .drop("uid", "codes", "weights", "n_common", "leader", "n_members", "pos")
+        )
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """The ``words`` with their tail summaries. ``collisions`` counts the words that found their bit set."""
+        tail = "OVER (PARTITION BY id ORDER BY tail_size ROWS UNBOUNDED PRECEDING)"
+        summary = [
+            f"coalesce(bit_or(if(bit DIV 64 = {number}, shiftleft(1L, bit % 64), 0L)) {tail}, 0L) AS {lane}"
+            for number, lane in enumerate(SIGNATURE_LANES)
+        ]
+        if self.weighted:
+            summary += [f"{total}(weight) {tail} AS tail_{total}" for total in ("sum", "min", "max")]
+        bits_set = " + ".join(f"bit_count({lane})" for lane in SIGNATURE_LANES)
+        return materialize(
+            self.words()
+            .selectExpr("*", f"int(pmod(xxhash64(code), {64 * len(SIGNATURE_LANES)})) AS bit")
+            .selectExpr("* EXCEPT (bit)", *summary)
+            .selectExpr("*", f"tail_size - ({bits_set}) AS collisions")
+        )
+
 
 def level_sql(n_users: str | int) -> str:
     return f"floor({LEVELS_PER_DOUBLING} * log2({n_users}))"
@@ -67,10 +104,17 @@ def n_users_sql(code: str) -> str:
     return f"pow(2, shiftright({code}, {LEVEL_SHIFT}) / {LEVELS_PER_DOUBLING})"
 
 
-def build_dictionary(edges: DataFrame, min_users: int = 1, common_from: int = COMMON_WORD_USERS) -> DataFrame:
-    """``(word, n_users, common, code)`` for the words of at least ``min_users`` users."""
+def build_dictionary(
+    edges: DataFrame, min_users: int = 1, common_from: int = COMMON_WORD_USERS, repeatable: bool = False
+) -> DataFrame:
+    """``(word, n_users, common, code)`` for the words of at least ``min_users`` users.
+
+    The order of the codes within a level is arbitrary, which no exact result depends on, unless it is ``repeatable``.
+    """
     level = level_sql("n_users")
     counts = edges.groupBy("word").agg(F.count("*").alias("n_users")).where(f"n_users >= {min_users}")
+    if repeatable:
+        counts = counts.orderBy("word")
     return materialize(
         counts.selectExpr(
             "*",
@@ -108,8 +152,7 @@ def build_profiles(edges: DataFrame, dictionary: DataFrame, vicinity: Vicinity |
     cores = users.where("core IS NOT NULL").groupBy("core")
     groups = materialize(cores.agg(F.min("id").alias("leader"), F.count("*").alias("n_members")))
     users = materialize(users.join(groups, "core", "left").drop("core"))
-    postings = materialize(_postings(users, weighted, ["place", "cell"] if vicinity else []))
-    return Profiles(users, postings, weighted, vicinity.radius_km if vicinity else None)
+    return Profiles(users, weighted, vicinity.radius_km if vicinity else None)
 
 
 def _places(vicinity: Vicinity) -> DataFrame:
@@ -118,32 +161,3 @@ def _places(vicinity: Vicinity) -> DataFrame:
     return vicinity.positions.selectExpr("uid", "struct(lon, lat) AS place").withColumns(
         {"cell": cells_within(place, 0, cell_km)[0], "cells": cells_within(place, vicinity.radius_km, cell_km)}
     )
-
-
-def _postings(users: DataFrame, weighted: bool, carried: list[str]) -> DataFrame:
-    """``delegated`` is the weight of the common words that a user leaves to their leader; it is null for a leader."""
-    core_weight = "aggregate(slice(weights, 1, n_common), 0L, (sum, w) -> sum + w)" if weighted else "n_common"
-    words = (
-        spread(users, "id")
-        .selectExpr("*", f"if(id = leader, NULL, {core_weight}) AS delegated")
-        .selectExpr("*", "posexplode(codes) AS (pos, code)")
-        .selectExpr(
-            "id",
-            *carried,
-            "delegated",
-            "code",
-            "pos < n_common AS common",
-            "weights[pos] AS weight" if weighted else "1 AS weight",
-            "pos + 1 AS tail_size",
-            f"int(pmod(xxhash64(code), {64 * len(SIGNATURE_LANES)})) AS bit",
-        )
-    )
-    tail = "OVER (PARTITION BY id ORDER BY tail_size ROWS UNBOUNDED PRECEDING)"
-    summary = [
-        f"bit_or(if(bit DIV 64 = {number}, shiftleft(1L, bit % 64), 0L)) {tail} AS {lane}"
-        for number, lane in enumerate(SIGNATURE_LANES)
-    ]
-    if weighted:
-        summary += [f"{total}(weight) {tail} AS tail_{total}" for total in ("sum", "min", "max")]
-    bits_set = " + ".join(f"bit_count({lane})" for lane in SIGNATURE_LANES)
-    return words.selectExpr("* EXCEPT (bit)", *summary).selectExpr("*", f"tail_size - ({bits_set}) AS collisions")

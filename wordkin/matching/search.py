@@ -15,12 +15,15 @@ The filters follow Xiao et al., "Top-k set similarity joins" (2009), Wang et al.
 (2012) and Sandes et al., "Bitmap filter" (2017).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.geo import distance_km
 from wordkin.matching.profiles import SIGNATURE_LANES, Profiles, n_users_sql
-from wordkin.operators.grouping import splittable, top_per_group
+from wordkin.operators.grouping import never_broadcast, splittable, top_per_group
+from wordkin.sources.scratch import materialize
 
 # The postings of a word are joined in slices of about this many, so no task gets a popular word whole.
 POSTINGS_PER_SLICE = 2048
@@ -37,11 +40,13 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     """
     key = ["code", "cell"] if index.located else ["code"]
     carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
-    strongest = top_per_group(index.postings, key, [F.desc("weight"), F.desc("tail_size"), "id"], champions)
-    first = top_per_group(index.postings.where("common"), key, ["id"], k + 1)
+    words = _wanted_by(seekers, index.words()) if seekers is not index else index.words()
+    strongest = top_per_group(words, key, [F.desc("weight"), F.desc("tail_size"), "id"], champions)
+    first = top_per_group(words.where("common"), key, ["id"], k + 1)
     nominees = strongest.unionByName(first).groupBy(*key).agg(F.collect_set(F.struct(*carried)).alias("nominees"))
     votes = (
-        seekers.postings.join(splittable(nominees), key)
+        seekers.words()
+        .join(splittable(nominees), key)
         .select(*carried, "nominees")
         .repartition("id")
         .select(*carried, F.explode("nominees").alias("b"))
@@ -95,55 +100,69 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
     """The ``(id, match_id, floor)`` pairs that no bound rules out."""
     slices = f"ceil({n_users_sql('code')} / {POSTINGS_PER_SLICE})"
     searched = "NOT common OR delegated IS NULL"
-    probes = (
-        seekers.postings.where(searched)
-        .join(_search_floors(seekers, floors), "id")
-        .where(f"{'tail_sum' if seekers.weighted else 'tail_size'} >= bar")
-        .selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS slice")
+    own_postings = _with_floors(seekers, floors).postings.where(searched)
+    probes = own_postings.where(f"{'tail_sum' if seekers.weighted else 'tail_size'} >= bar").selectExpr(
+        "*",
+        f"{_words_to_reach('bar', seekers)} AS words_to_tie",
+        f"{_words_to_reach('(bar + 1)', seekers)} AS words_to_win",
+        f"explode(sequence(0, {slices} - 1)) AS slice",
     )
-    if index.located:
-        probes = probes.withColumn("cell", F.explode("cells"))
-    postings = index.postings.where(searched).selectExpr("*", f"pmod(xxhash64(id), {slices}) AS slice")
+    postings = own_postings if seekers is index else _wanted_by(seekers, index.postings.where(searched))
+    postings = postings.drop("floor", "cutoff", "bar").selectExpr("*", f"pmod(xxhash64(id), {slices}) AS slice")
 
+    # This is the innermost loop. It is kept short, as the JVM does not compile a generated method that grows too long.
+    bits = " + ".join(f"bit_count(a.{lane} & b.{lane})" for lane in SIGNATURE_LANES)
     may_reach = F.expr(
-        f"a.code = b.code AND a.slice = b.slice {'AND a.cell = b.cell' if index.located else ''}"
-        f" AND {_score_bound(index.weighted)} >= bar + int(b.id > cutoff)"
+        "a.code = b.code AND a.slice = b.slice"
+        f" AND {bits} + least(a.collisions, b.collisions) >= if(b.id > cutoff, words_to_win, words_to_tie)"
     )
+    if index.weighted:
+        may_reach &= F.expr("b.tail_sum >= bar")
+    if seekers is index:
+        may_reach &= F.expr("a.common OR a.id != b.id")
+    if index.located:
+        probes = probes.withColumn("cell", F.explode("cells"))
+        may_reach &= F.expr("a.cell = b.cell") & _in_reach(index)
+
     # The rows of a true match pass until more than floor - bar of its weight is used up, or all that is not delegated.
     needed = "least(floor - bar + 1, floor - coalesce(least(a.delegated, b.delegated), 0))"
     return (
         probes.alias("a")
-        .join(postings.alias("b").hint("merge"), may_reach & _in_reach(index))
+        .join(never_broadcast(postings).alias("b"), may_reach)
         .selectExpr("a.id", "b.id AS match_id", "floor", f"{needed} AS needed", "least(a.weight, b.weight) AS weight")
         .repartition("id")
-        .groupBy("id", "match_id", "floor", "needed")
-        .agg(F.sum("weight").alias("found"))
-        .where("found >= needed")
+        .groupBy("id", "match_id", "floor")
+        .agg(F.expr("sum(weight) >= max(needed) AS enough"))
+        .where("enough")
     )
 
 
-def _search_floors(seekers: Profiles, floors: DataFrame) -> DataFrame:
-    """Every seeker's floor and cutoff, and the ``bar`` for their postings. A leader takes the laxest of the group."""
+def _words_to_reach(score: str, seekers: Profiles) -> str:
+    """SQL for the fewest words of a posting's tail that can add up to a score."""
+    if not seekers.weighted:
+        return score
+    all_but_the_lightest = f"tail_size - (tail_sum - {score}) DIV nullif(tail_min, 0)"
+    only_the_heaviest = f"({score} + tail_max - 1) DIV nullif(tail_max, 0)"
+    return f"coalesce(greatest({all_but_the_lightest}, {only_the_heaviest}), 0)"
+
+
+def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
+    """Give every seeker a floor, a cutoff and the ``bar`` for their postings. A leader takes the group's laxest."""
     no_cutoff = f"{2**63 - 1}L"
     cutoff = f"coalesce(cutoff, {no_cutoff})" if "cutoff" in floors.columns else no_cutoff
-    cells = ["cells"] if seekers.located else []
-    return (
+    laxest = (
         seekers.users.join(floors, "id", "left")
-        .selectExpr("explode(array(id, leader)) AS id", "coalesce(floor, 0L) AS floor", f"{cutoff} AS cutoff", *cells)
-        .groupBy("id", *cells)
+        .selectExpr("explode(array(id, leader)) AS id", "coalesce(floor, 0L) AS floor", f"{cutoff} AS cutoff")
+        .groupBy("id")
         .agg(F.min("floor").alias("floor"), F.max("cutoff").alias("cutoff"))
         .selectExpr("*", f"floor - floor DIV {SLACK_DIVISOR} AS bar")
     )
+    return replace(seekers, users=materialize(seekers.users.join(laxest, "id")))
 
 
-def _score_bound(weighted: bool) -> str:
-    """SQL for the highest score that the tails of the postings ``a`` and ``b`` can have."""
-    bits = " + ".join(f"bit_count(a.{lane} & b.{lane})" for lane in SIGNATURE_LANES)
-    words = f"({bits} + least(a.collisions, b.collisions))"
-    if not weighted:
-        return words
-    without_missing = ", ".join(f"{x}.tail_sum - ({x}.tail_size - {words}) * {x}.tail_min" for x in "ab")
-    return f"least({without_missing}, {words} * least(a.tail_max, b.tail_max))"
+def _wanted_by(seekers: Profiles, words: DataFrame) -> DataFrame:
+    """Only the rows of the seekers' words, so that a few seekers do not cause a large index to be shuffled."""
+    return words.join(seekers.users.selectExpr("explode(codes) AS code").distinct(), "code", "left_semi")
 
 
 def _in_reach(index: Profiles) -> Column:
@@ -154,7 +173,8 @@ def _with_shared_words(pairs: DataFrame, seekers: Profiles, index: Profiles) ->
     """Add both users' rows and the codes of their ``shared`` words to ``(id, match_id)`` pairs."""
     columns = ["id", "uid", "leader", "n_members", "codes", "n_common", *(["weights"] if index.weighted else [])]
     theirs = index.users.selectExpr(*(f"{name} AS match_{name}" for name in columns))
-    both = pairs.join(seekers.users.select(columns), "id").join(theirs, "match_id")
+    ours = seekers.users.select(columns)
+    both = pairs.join(ours.hint("shuffle_hash"), "id").join(theirs.hint("shuffle_hash"), "match_id")
     # Exploding a one-element array keeps the optimizer from repeating the intersection in later filters.
     return both.selectExpr("*", "explode(array(array_intersect(codes, match_codes))) AS shared")
 

@@ -10,12 +10,12 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import column_totals, literals, scaled_to_length, total, vector
 from wordkin.operators import vocabulary
-from wordkin.operators.grouping import splittable, top_per_group
+from wordkin.operators.grouping import never_broadcast, splittable, top_per_group
 from wordkin.sources.scratch import materialize
 
 # The block search travels with the tasks, so the package need not be installed on the executors.
@@ -27,10 +27,10 @@ HASH_TABLES = 6
 USERS_PER_BLOCK = 512
 
 
-def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 2) -> DataFrame:
+def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 1) -> DataFrame:
     """``(word, rarity, vector)`` for the terms of at least two distinct posts. Vectors have length 1."""
     posts = pared.where("uid IS NOT NULL").withColumn("post", F.xxhash64("uid", "tweet"))
-    uses = materialize(vocabulary.term_occurrences(posts, rules, ["post"]).distinct())
+    uses = materialize(vocabulary.term_occurrences(posts.dropDuplicates(["post"]), rules, ["post"]).distinct())
     n_posts = uses.select("post").distinct().count()
     rarities = materialize(
         uses.groupBy("word")
@@ -41,15 +41,16 @@ def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int =
     signs = vector(DIMENSIONS, lambda i: f"float(getbit(bits, {i}) * 2 - 1)")
     words = rarities.withColumn("bits", F.xxhash64("word")).select("word", "rarity", signs.alias("vector"))
     for _ in range(passes):
-        contexts = _summed(uses.join(words, "word"), "post", "rarity")
-        words = _centred(_summed(uses.join(contexts, "post"), "word", "1")).join(rarities, "word")
+        contexts = uses.join(words, "word").groupBy("post").agg(_sum("rarity"))
+        by_word = never_broadcast(uses).join(contexts, "post").groupBy("word")
+        words = _centred(by_word.agg(_sum("1"))).join(rarities, "word")
     return words
 
 
 def user_vectors(edges: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """``(uid, vector)``: the direction of each vocabulary, with rare and often used words counting more."""
     weighted = edges.join(word_vectors, "word").withColumn("weight", F.col("rarity") * F.log1p("tf"))
-    return _centred(_summed(weighted, "uid", "weight"))
+    return _centred(weighted.groupBy("uid").agg(_sum("weight")))
 
 
 def nearest_users(vectors: DataFrame, k: int, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
@@ -78,8 +79,8 @@ def nearest_users(vectors: DataFrame, k: int, users_per_block: int = USERS_PER_B
     return top_per_group(found, ["uid"], [F.desc("similarity"), "match_uid"], k, rank="match_rank")
 
 
-def _summed(rows: DataFrame, key: str, weight: str) -> DataFrame:
-    return rows.groupBy(key).agg(vector(DIMENSIONS, lambda i: f"float(sum(vector[{i}] * {weight}))").alias("vector"))
+def _sum(weight: str) -> Column:
+    return vector(DIMENSIONS, lambda i: f"float(sum(vector[{i}] * {weight}))").alias("vector")
 
 
 def _centred(rows: DataFrame) -> DataFrame:

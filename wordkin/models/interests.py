@@ -101,10 +101,14 @@ def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
         sizes = literals(size + 1 for size in column_totals(users, k, lambda i: f"shares[{i}]"))
         held = users.select("uid", F.explode("words").alias("word"), "shares")
         words = held.groupBy("word").agg(F.count("*").alias("n"), vector(k, lambda i: f"sum(shares[{i}])").alias("sums"))
-        vote = vector(k, lambda i: f"sum((sums[{i}] - shares[{i}]) / (n - 1)) / {sizes[i]} + {TINY} / {sizes[i]}")
-        votes = held.join(splittable(words.where("n > 1")), "word").groupBy("uid").agg(vote.alias("votes"))
+        heard = (
+            held.join(splittable(words.where("n > 1")), "word")
+            .groupBy("uid")
+            .agg(vector(k, lambda i: f"sum(sums[{i}] / (n - 1))").alias("heard"), F.expr("sum(1 / (n - 1)) AS echo"))
+        )
+        votes = vector(k, lambda i: f"(abs(heard[{i}] - echo * shares[{i}]) + {TINY}) / {sizes[i]}")
         adopted = vector(k, lambda i: f"coalesce(pow(votes[{i}] / array_max(votes), {SHARPNESS}), shares[{i}])")
-        users = users.join(votes, "uid", "left").select("uid", "words", adopted.alias("shares"))
+        users = users.join(heard, "uid", "left").withColumn("votes", votes).select("uid", "words", adopted.alias("shares"))
         users = materialize(scaled_to_sum(users, "shares", k))
     return users
 

@@ -3,72 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.matching.matches import approximate_matches, profiles_of
+from wordkin.matching.matches import best_seeds
+from wordkin.matching.profiles import Profiles, build_dictionary, build_profiles, n_users_sql
 from wordkin.operators.grouping import top_per_group
 from wordkin.sources.scratch import materialize
 
-# How many of the most popular words are offered at once to everyone. Users who have nearly all get the rest too.
-POPULAR_WORDS = 200
-
 
 def recommend_words(
-    edges: DataFrame,
-    n_words: int = 10,
-    n_neighbours: int = 10,
-    popularity_weight: float = 0.5,
-    n_popular: int = POPULAR_WORDS,
+    edges: DataFrame, n_words: int = 10, n_neighbours: int = 8, popularity_weight: float = 0.5
 ) -> DataFrame:
     """``(uid, word_rank, word)``: the ``n_words`` best suggestions for each user.
 
     A word scores the share of the user's nearest neighbours who have it, closer ones counting more, plus
     ``popularity_weight`` times the share of all users who do.
     """
-    n_all = edges.select("uid").distinct().count()
-    words = materialize(edges.groupBy("word").agg((F.count("*") * popularity_weight / n_all).alias("popularity")))
-    vocabularies = materialize(
-        edges.join(words, "word").groupBy("uid").agg(F.collect_list(F.struct("word", "popularity")).alias("words"))
-    )
-    neighbours = approximate_matches(profiles_of(edges), n_neighbours).selectExpr(
-        "uid", "match_uid", "overlap * overlap AS vote", "sum(overlap * overlap) OVER (PARTITION BY uid) AS all_votes"
-    )
-    borrowed = (
-        neighbours.join(vocabularies.toDF("match_uid", "theirs"), "match_uid")
-        .repartition("uid")
-        .selectExpr("uid", "vote", "all_votes", "inline(theirs)")
-        .groupBy("uid", "word")
-        .agg(F.expr("sum(vote) / max(all_votes) + max(popularity) AS score"))
-        .join(vocabularies.selectExpr("uid", "words.word AS own"), "uid")
-        .where("NOT array_contains(own, word)")
-        .drop("own")
-    )
-    order = [F.desc("score"), "word"]
-    offered = top_per_group(borrowed, ["uid"], order, n_words).unionByName(
-        _most_popular_lacking(vocabularies, words, n_words, n_popular)
+    dictionary = build_dictionary(edges, repeatable=True)
+    profiles = build_profiles(edges, dictionary)
+    popularity = f"{popularity_weight} * {n_users_sql('code')} / {max(profiles.users.count(), 1)}"
+    order = [F.desc("score"), "code"]
+    borrowed = _borrowed(profiles, n_neighbours).selectExpr("id", "code", f"share + {popularity} AS score")
+    popular = _most_popular_lacking(profiles, dictionary, n_words).selectExpr("id", "code", popularity)
+    offered = top_per_group(borrowed, ["id"], order, n_words).union(popular).repartition("id")
+    scored = offered.groupBy("id", "code").agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["id"], order, n_words, rank="word_rank")
+    return best.join(profiles.users, "id").join(dictionary, "code").select("uid", "word_rank", "word")
+
+
+def _borrowed(profiles: Profiles, n_neighbours: int) -> DataFrame:
+    """``(id, code, share)`` for the words that a user lacks and several neighbours, a weighted ``share``, have."""
+    vocabularies = profiles.users.select("id", "codes")
+    return (
+        best_seeds(profiles, n_neighbours, champions=5)
+        .selectExpr("id", "match_id", "overlap * overlap AS vote")
+        .selectExpr("*", "sum(vote) OVER (PARTITION BY id) AS all_votes")
+        .join(vocabularies.toDF("match_id", "match_codes"), "match_id")
+        .repartition("id")
+        .join(vocabularies, "id")
+        .selectExpr("id", "vote", "all_votes", "explode(array_except(match_codes, codes)) AS code")
+        .groupBy("id", "code")
+        .agg(F.expr("sum(vote) / max(all_votes) AS share"), F.count("*").alias("n_voters"))
+        .where("n_voters > 1")
     )
-    scored = offered.groupBy("uid", "word").agg(F.max("score").alias("score"))
-    return top_per_group(scored, ["uid"], order, n_words, rank="word_rank").select("uid", "word_rank", "word")
 
 
-def _most_popular_lacking(vocabularies: DataFrame, words: DataFrame, n_words: int, n_popular: int) -> DataFrame:
-    """``(uid, word, score)`` rows that include the ``n_words`` most popular words that each user lacks."""
-    longest = vocabularies.selectExpr("coalesce(max(size(words)), 0)").first()[0]
+def _most_popular_lacking(profiles: Profiles, dictionary: DataFrame, n_words: int) -> DataFrame:
+    """``(id, code)`` for the ``n_words`` most popular words that each user lacks.
+
+    They are the first free places of a chart just long enough to hold that many beside the longest vocabulary.
+    """
+    longest = profiles.users.selectExpr("coalesce(max(size(codes)), 0)").first()[0]
     chart = materialize(
-        words.orderBy(F.desc("popularity"), "word")
+        dictionary.orderBy(F.desc("n_users"), "word")
         .limit(longest + n_words)
-        .selectExpr("*", "row_number() OVER (ORDER BY popularity DESC, word) AS place")
-    )
-    owned = vocabularies.selectExpr("uid", "words.word AS own")
-    n_held = (
-        owned.select("uid", F.explode("own").alias("word"))
-        .join(chart.where(F.col("place") <= n_popular), "word")
-        .groupBy("uid")
-        .count()
-    )
-    needed = f"coalesce(count, 0) + {n_words}"
-    return (
-        owned.join(n_held, "uid", "left")
-        .selectExpr("*", f"explode(sequence(1, if({needed} <= {n_popular}, {needed}, size(own) + {n_words}))) place")
-        .join(chart, "place")
-        .where("NOT array_contains(own, word)")
-        .selectExpr("uid", "word", "popularity AS score")
+        .selectExpr("code", "row_number() OVER (ORDER BY n_users DESC, word) AS place")
     )
+    free_places = f"slice(array_except(sequence(1, size(held) + {n_words}), held), 1, {n_words})"
+    held = profiles.words().join(chart, "code", "left").groupBy("id").agg(F.collect_list("place").alias("held"))
+    return held.selectExpr("id", f"explode({free_places}) AS place").join(chart, "place")

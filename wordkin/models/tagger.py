@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.models.word_classes import DEFAULT_TAG, labelled_tokens
-from wordkin.operators.grouping import splittable
+from wordkin.operators.grouping import never_broadcast, splittable
 
 # The decoder travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,7 +80,8 @@ def tag_sentences(tagger: Tagger, sentences: DataFrame) -> DataFrame:
         return decoded
 
     return (
-        tokens.join(splittable(_beliefs(tagger.evidence, tokens.select("token").distinct(), tags)), "token")
+        never_broadcast(tokens)
+        .join(splittable(_beliefs(tagger.evidence, tokens.select("token").distinct(), tags)), "token")
         .groupBy("sentence_id")
         .agg(F.sort_array(F.collect_list(F.struct("token_no", "token", "belief"))).alias("words"))
         .withColumn("tag", decode(F.flatten("words.belief")))

@@ -48,9 +48,8 @@ def junk_free_edges(
 def noun_phrases(pared: DataFrame, lexicon: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """``(uid, phrase, tf)``: each user's most frequent runs of adjectives and then nouns, of two words or more."""
     word, tag = F.col("word"), F.col("tag")
-    words = pared.where("uid IS NOT NULL").select(
-        "uid", F.unhex(F.sha1("tweet")).alias("post"), text.words(F.lit(""), F.col("tweet")).alias("words")
-    )
+    posts = pared.where("uid IS NOT NULL").withColumn("post", F.unhex(F.sha1("tweet")))
+    words = posts.select("uid", "post", F.posexplode(text.words(F.lit(""), F.col("tweet"))).alias("pos", "word"))
     marked = (
         F.when(text.is_listed(word, MARKUP_WORDS) | text.is_link_residue(word) | ~tag.isin(NOUN, ADJECTIVE), "|")
         .when(tag == NOUN, F.concat(word, F.lit(" ")))
@@ -58,7 +57,7 @@ def noun_phrases(pared: DataFrame, lexicon: DataFrame, size: int = VOCABULARY_SI
     )
     in_order = F.sort_array(F.collect_set(F.struct("pos", marked.alias("marked"))))["marked"]
     phrases = (
-        with_tag(words.select("uid", "post", F.posexplode("words").alias("pos", "word")), lexicon)
+        with_tag(words, lexicon)
         .groupBy("uid", "post")
         .agg(F.array_join(in_order, "").alias("marked"), F.expr("count_if(pos = 0) AS n_copies"))
         .select("uid", "n_copies", F.explode(F.regexp_extract_all("marked", F.lit(NOUN_CHUNK), 0)).alias("chunk"))

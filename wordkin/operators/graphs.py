@@ -14,6 +14,8 @@ from wordkin.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 MAX_UNION_PARTS = 32
+MAX_SCANNED_EDGES = 2_000_000
+STALLED_SHARE = 0.8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -44,14 +46,16 @@ def _is_star_forest(downward: DataFrame) -> bool:
     return nodes.where(F.col("inner")).isEmpty()
 
 
-def greedy_matching(edges: DataFrame) -> DataFrame:
+def greedy_matching(edges: DataFrame, small_enough: int = 1000, scan_limit: int = MAX_SCANNED_EDGES) -> DataFrame:
     """The distinct ``(src, dst, weight)`` edges that a scan by falling weight, then by ends, would pick.
 
     An edge that comes first at both of its ends is certain to be picked, so each pass takes all such edges at once.
+    That settles most edges quickly, but only two at a time on a chain in scan order. So one task scans what is left
+    once that is ``small_enough``, or once the passes stall with at most ``scan_limit`` edges to go.
     """
     remaining = materialize(edges.select("src", "dst", "weight"))
-    picked = [remaining.limit(0)]
-    while not remaining.isEmpty():
+    n_remaining, picked = remaining.count(), []
+    while True:
         certain = materialize(
             remaining.selectExpr("explode(array(src, dst)) AS node", "struct(-weight AS cost, src, dst) AS edge")
             .groupBy("node")
@@ -61,13 +65,28 @@ def greedy_matching(edges: DataFrame) -> DataFrame:
             .where("count = 2")
             .selectExpr("edge.src", "edge.dst", "-edge.cost AS weight")
         )
-        taken = certain.selectExpr("explode(array(src, dst))")
-        remaining = remaining.join(taken.toDF("src"), "src", "left_anti").join(taken.toDF("dst"), "dst", "left_anti")
-        remaining = materialize(remaining)
         picked.append(certain)
         if len(picked) > MAX_UNION_PARTS:
             picked = [materialize(reduce(DataFrame.union, picked).hint("rebalance"))]
-    return reduce(DataFrame.union, picked)
+        taken = certain.selectExpr("explode(array(src, dst))")
+        remaining = remaining.join(taken.toDF("dst"), "dst", "left_anti").join(taken.toDF("src"), "src", "left_anti")
+        remaining = materialize(remaining)
+        n_before, n_remaining = n_remaining, remaining.count()
+        if n_remaining <= (scan_limit if n_remaining > STALLED_SHARE * n_before else small_enough):
+            return reduce(DataFrame.union, [*picked, _scan_greedily(remaining)])
+
+
+def _scan_greedily(edges: DataFrame) -> DataFrame:
+    def scan(batches):
+        taken = set()
+        for batch in batches:
+            free = []
+            for ends in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+                free.append(taken.isdisjoint(ends))
+                taken.update(ends if free[-1] else ())
+            yield batch.filter(free)
+
+    return edges.repartition(1).sortWithinPartitions(F.desc("weight"), "src", "dst").mapInArrow(scan, edges.schema)
 
 
 def distances(edges: DataFrame, pairs: DataFrame, max_hops: int) -> DataFrame:

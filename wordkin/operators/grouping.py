@@ -23,6 +23,11 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffle join. The planner would size them like the far fewer rows they came from."""
+    return exploded.hint("merge")
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

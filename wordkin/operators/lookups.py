@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.lists import decode_list, encode_list
-from wordkin.operators.grouping import joined_lists, splittable
+from wordkin.operators.grouping import joined_lists, never_broadcast, splittable
 from wordkin.operators.indexes import inverted_edges
 from wordkin.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def users_with_all_words(inverted: DataFrame, requests: DataFrame, min_terms: in
     asked = requests.select("request_id", F.sort_array(F.array_distinct(F.array_compact("terms"))).alias("terms"))
     asked = asked.where(F.size("terms") >= min_terms)
     terms = asked.select("terms").distinct().select("terms", F.explode("terms").alias("word"))
-    edges = materialize(inverted_edges(inverted.join(terms, "word", "left_semi")))
+    edges = never_broadcast(materialize(inverted_edges(inverted.join(terms, "word", "left_semi"))))
     rarest = (
         terms.join(splittable(edges.groupBy("word").count()), "word", "left")
         .groupBy("terms")

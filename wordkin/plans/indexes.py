@@ -108,12 +108,10 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     indexing.expose_posts(corpus.scan("posts"), ENGLISH)
     indexing.expose_indexes(corpus.scan("stored_user_vocab"), corpus.scan("stored_vocab_user"))
     return spark.sql("""
-        SELECT view_name, count(*) AS n_rows, count(DISTINCT key) AS n_keys
-        FROM (SELECT 'tweet' AS view_name, id_str AS key FROM tweet
-              UNION ALL SELECT 'tweet_info', tid FROM tweet_info
-              UNION ALL SELECT 'user_vocab', v.user FROM user_vocab AS v
-              UNION ALL SELECT 'vocab_user', word FROM vocab_user)
-        GROUP BY view_name""")
+        SELECT 'tweet' AS view_name, count(*) AS n_rows, count(DISTINCT id_str) AS n_keys FROM tweet
+        UNION ALL SELECT 'tweet_info', count(*), count(DISTINCT tid) FROM tweet_info
+        UNION ALL SELECT 'user_vocab', count(*), count(DISTINCT v.user) FROM user_vocab AS v
+        UNION ALL SELECT 'vocab_user', count(*), count(DISTINCT word) FROM vocab_user""")
 
 
 def user_query(spark: SparkSession, data_dir: str) -> DataFrame:

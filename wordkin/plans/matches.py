@@ -104,7 +104,7 @@ def match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A near-best match for every indexed user, at a cost that grows only in step with the index."""
-    return matches.approximate_matches(_stored_profiles(Corpus(spark, data_dir)))
+    return matches.approximate_matches(Corpus(spark, data_dir).stored_edges())
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wordkin.jobs.indexing import read_both
 from wordkin.operators.posts import with_text_key
 from wordkin.plans.workspace import drained, new_store, new_topic, until_caught_up
 from wordkin.sources.corpus import Corpus
-from wordkin.sources.scratch import materialize, scratch_path
+from wordkin.sources.scratch import scratch_path
 from wordkin.sources.topics import FolderTopic
 from wordkin.streaming import feed, monitoring, serving
 from wordkin.streaming.runs import Run
@@ -93,8 +93,9 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vocab_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach yesterday's vocabulary to each English post as it arrives."""
-    vocabularies = materialize(Corpus(spark, data_dir).daily_vocabularies())
-    return drained(feed.with_vocabulary(_feed(spark, data_dir), vocabularies))
+    store, vocabularies = new_store(spark), Corpus(spark, data_dir).daily_vocabularies()
+    feed.attach_vocabularies(_feed(spark, data_dir), vocabularies, store, until_caught_up(spark)).awaitTermination()
+    return store.read(tables.POST_VOCABULARIES)
 
 
 def stream_post_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

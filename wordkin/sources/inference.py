@@ -52,15 +52,13 @@ def schema_of(fields: DataFrame) -> str:
     for steps, data_type in sorted(rows):
         children[tuple(steps[:-1])].append((tuple(steps), data_type))
 
-    def members(steps: tuple) -> str:
-        return ", ".join(f"`{at[-1][1:].replace('`', '``')}` {declared(at, kind)}" for at, kind in children[steps])
-
     def declared(steps: tuple, data_type: str) -> str:
         if data_type == "array":
             return f"ARRAY<{declared(*children[steps][0])}>"
-        return f"STRUCT<{members(steps)}>" if data_type == "struct" else data_type.upper()
+        members = (f"`{at[-1][1:].replace('`', '``')}`: {declared(at, kind)}" for at, kind in children[steps])
+        return f"STRUCT< {', '.join(members)} >" if data_type == "struct" else data_type.upper()
 
-    return members(())
+    return declared((), "struct")
 
 
 def save_schema(fields: DataFrame, path: str) -> None:

@@ -68,6 +68,7 @@ FEED_HEALTH = Table(
     ("hour_ms",),
     Merge.SUM,
 )
+POST_VOCABULARIES = Table("post_vocabularies", "msg_id BIGINT, user STRING, timestamp BIGINT, words STRING")
 BROKEN_MESSAGES = Table("broken_messages", schemas.FEED_MESSAGE)
 WINDOW_SPEAKERS = Table("window_speakers", "window_ms BIGINT, word STRING, uname STRING")
 WINDOW_WORDS = Table(
