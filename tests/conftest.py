@@ -58,7 +58,8 @@ def duck(data_dir):
 @pytest.fixture(scope="session")
 def vocabularies(data_dir) -> dict[str, set[str]]:
     """The stored vocabularies that hold a word."""
-    lists = {row["uid"]: set((row["words"] or "").split("|")) - {""} for row in read_rows(data_dir, "stored_user_vocab")}
+    rows = read_rows(data_dir, "stored_user_vocab")
+    lists = {row["uid"]: set((row["words"] or "").split("|")) - {""} for row in rows}
     return {uid: words for uid, words in lists.items() if words}
 
 

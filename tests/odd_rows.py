@@ -35,6 +35,8 @@ LINES = [
     '{"delete":{"status":{"id_str":"103"}}}',
 ]
 
+VOCAB_LINES = ["ana,coffee|spark", "ana,tea||tea", "bo,tea,extra", "cy", "di,\\N", "\\N,tea", '"zed,tea', "ed,", ""]
+
 TABLES = {
     "posts": POSTS,
     "post_lines": [("odd.json", line) for line in LINES],
@@ -44,10 +46,7 @@ TABLES = {
         (101, datetime(2015, 10, 2, 6), 0.0, None, json.dumps(post("130", "10", "six hours ago"), indent=2)),
         (102, NOON, 0.0, 0.0, None),
     ],
-    "vocab_lines": [
-        ("odd.json", line)
-        for line in ("ana,coffee|spark", "ana,tea||tea", "bo,tea,extra", "cy", "di,\\N", "\\N,tea", '"zed,tea', "ed,", "")
-    ],
+    "vocab_lines": [("odd.json", line) for line in VOCAB_LINES],
     "stored_user_vocab": [("1", "tea|tea||Tea"), ("2", "tea|Tea"), ("10", "Tea|tea"), ("3", None), ("07", "|")],
     "stored_vocab_user": [("tea", "2|10||2|ghost"), ("Tea", None), ("coffee", "")],
     "lookup_requests": [

@@ -105,10 +105,17 @@ def test_a_restart_lands_the_remaining_months_once(spark, store, monkeypatch):
 def test_a_reload_that_keeps_no_line_empties_its_month(spark, store):
     both = volume_of(spark, 1, "junk").union(volume_of(spark, 11, "junk"))
     archiving.ingest(both, store)
-    archiving.land(both, store, [(2015, 1)], clean=archiving.only_posts)
+    archiving.land(both, store, [(2015, 1)], load_no=2, clean=archiving.only_posts)
     assert bag(archiving.describe_months(store)) == bag([(2015, 11, 1, 1, 4)])
 
 
+def test_a_repeated_reload_changes_nothing_and_keeps_the_problems_listed(spark, store):
+    for load_no in (1, 2, 2):
+        archiving.land(volumes(spark, VOLUMES), store, [(2015, 1)], load_no)
+    assert bag(archiving.describe_months(store).drop("n_bytes")) == bag([(2015, 1, 2, len(LINES))])
+    assert bag(archiving.problems(store).select("member")) == bag([(None,), ("cut.bz2",), ("lost.bz2",)])
+
+
 @pytest.fixture(scope="module")
 def unpacked(data_dir, duck) -> Counter:
     """Unpacks the sample archives in plain Python into the view ``lines``, and counts what it meets per month."""
@@ -131,7 +138,9 @@ def unpacked(data_dir, duck) -> Counter:
     return counts
 
 
-@pytest.mark.parametrize("query, skips_landed", [(queries.archive_ingest_job, True), (queries.ingest_file_counts, False)])
+@pytest.mark.parametrize(
+    "query, skips_landed", [(queries.archive_ingest_job, True), (queries.ingest_file_counts, False)]
+)
 def test_monthly_counts(spark, data_dir, unpacked, query, skips_landed):
     landed = {tuple(row.values()) for row in read_rows(data_dir, "landed_months") if skips_landed}
     found = query(spark, data_dir)
@@ -143,14 +152,16 @@ POSTS = sql.parsed("lines", "line")
 AUTHOR = "archive_year, archive_month, uid"
 STATEMENTS = {
     queries.archive_expand: "SELECT archive_name, member, line_no, line FROM lines",
-    queries.bz2_tree_scan: f"SELECT archive_name || '/' || member, tid, uid, lang, tweet FROM {POSTS} WHERE tid NOTNULL",
+    queries.bz2_tree_scan: f"""
+        SELECT archive_name || '/' || member, tid, uid, lang, tweet FROM {POSTS} WHERE tid NOTNULL""",
     queries.land_by_month: "SELECT archive_year, archive_month, count(*), sum(strlen(line)) FROM lines GROUP BY ALL",
     queries.archive_month_reload: f"""
         SELECT archive_year, archive_month, 1 + latest::INT, count(*), sum(strlen(line))
         FROM (SELECT *, rank() OVER (ORDER BY archive_year DESC, archive_month DESC) = 1 AS latest FROM {POSTS})
         WHERE has_text OR NOT latest GROUP BY ALL""",
     queries.archive_to_index: f"""
-        SELECT {AUTHOR}, words, n FROM {sql.forward(sql.edges(sql.term_counts(sql.tokenized(POSTS), AUTHOR), AUTHOR), AUTHOR)}
+        SELECT {AUTHOR}, words, n
+        FROM {sql.forward(sql.edges(sql.term_counts(sql.tokenized(POSTS), AUTHOR), AUTHOR), AUTHOR)}
         JOIN (SELECT {AUTHOR}, count(*) AS n FROM {sql.tokenized(POSTS)} GROUP BY ALL) USING ({AUTHOR})""",
 }
 

@@ -62,7 +62,8 @@ def test_a_refresh_updates_bystanders_and_deletes_lapsed_matches(spark, store):
 def test_the_daily_join_forgets_the_day_before_and_leaves_its_files(store, tmp_path):
     posts_path = write_lines(tmp_path / "posts.json", SAMPLE_LINES)
     daily.join_daily_files(posts_path, write_lines(tmp_path / "old.json", ["ed,stale"]), store)
-    vocabulary_path = write_lines(tmp_path / "new.json", ["ana,coffee|spark", "bo,joy,extra", "cy", "di,\\N", "zed,tea"])
+    yesterday = ["ana,coffee|spark", "bo,joy,extra", "cy", "di,\\N", "zed,tea"]
+    vocabulary_path = write_lines(tmp_path / "new.json", yesterday)
     joined = daily.join_daily_files(posts_path, vocabulary_path, store).drop("tid")
     assert bag(joined) == bag([("ana", "coffee|spark")] * 3 + [("bo", "joy"), ("cy", None), ("di", None)])
     assert len(list(tmp_path.glob("*.json"))) == 3
@@ -70,7 +71,8 @@ def test_the_daily_join_forgets_the_day_before_and_leaves_its_files(store, tmp_p
 
 def test_a_new_vocabulary_snapshot_replaces_the_last(spark, store):
     daily.export_vocabularies(posts(spark, *SAMPLE_POSTS), store, RULES)
-    daily.export_vocabularies(posts(spark, post("1", None, "tea pot", "ana"), post("2", "2", "tea", "a,b")), store, RULES)
+    later = posts(spark, post("1", None, "tea pot", "ana"), post("2", "2", "tea", "a,b"))
+    daily.export_vocabularies(later, store, RULES)
     folder = store.snapshot().text_folder(daily.VOCABULARY_SNAPSHOT)
     assert bag(lines.read_vocabularies(spark, folder)) == bag([("ana", "pot|tea")])
 
@@ -85,10 +87,12 @@ def test_a_later_load_replaces_a_post_even_with_nulls(spark, store):
     daily.upsert_post_info(posts(spark, post("1", "1", "first", description="kept?"), post("2", "2", "other")), store)
     for _ in range(2):
         daily.upsert_post_info(posts(spark, post("1", "1", None)), store)
-    assert bag(store.read(tables.TWEET_INFO).select("tid", "tweet", "udesc")) == bag([("1", None, None), ("2", "other", None)])
+    stored = store.read(tables.TWEET_INFO).select("tid", "tweet", "udesc")
+    assert bag(stored) == bag([("1", None, None), ("2", "other", None)])
 
 
 def test_landing_twice_doubles_nothing(spark, store):
     dated = posts(spark, post("1", "1", "", created_at="Thu Oct 01 00:30:00 +0100 2015"), post("2", "1", ""))
     daily.land_by_day(dated, store)
-    assert bag(daily.land_by_day(dated, store).select("post_day", "n_posts")) == bag([("2015-09-30", 1), ("unknown", 1)])
+    days = daily.land_by_day(dated, store).select("post_day", "n_posts")
+    assert bag(days) == bag([("2015-09-30", 1), ("unknown", 1)])

@@ -113,7 +113,8 @@ def test_weighted_matches(spark):
 def test_seekers_from_outside_the_index(spark):
     seekers, edges = make_crowd(7), edge_frame(spark, CROWD)
     dictionary = build_dictionary(edges, common_from=COMMON_FROM)
-    found = matches.top_matches(build_profiles(edge_frame(spark, seekers), dictionary), 3, build_profiles(edges, dictionary))
+    index = build_profiles(edges, dictionary)
+    found = matches.top_matches(build_profiles(edge_frame(spark, seekers), dictionary), 3, index)
     assert bag(found.drop("score")) == bag(top(scores_of(seekers, CROWD), 3))
 
 

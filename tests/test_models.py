@@ -45,7 +45,8 @@ def test_the_tagger_beats_the_most_frequent_tag_on_held_out_sentences(spark, dat
 def test_held_out_labels_teach_the_tagger_nothing(spark, store):
     sentences = frame(spark, [(1, ["run"], ["VB"], True), (2, ["run"], None, False)], schemas.TAGGED_SENTENCE)
     training.train_tagger(sentences, store)
-    assert {row.tag for row in tagger.tag_sentences(training.load_tagger(store.snapshot()), sentences).collect()} == {"NN"}
+    tagged = tagger.tag_sentences(training.load_tagger(store.snapshot()), sentences)
+    assert {row.tag for row in tagged.collect()} == {"NN"}
     assert bag(store.read(tables.TAG_ACCURACY)) == bag([(1, 0.0)])
 
 
@@ -58,7 +59,8 @@ def test_field_weights_minimize_the_penalized_loss(spark, data_dir, duck):
     for uid, name, to in duck.sql(f"SELECT uid, uname, in_reply_to_screen_name FROM {common_sql.HISTORY}").fetchall():
         names[uid] |= {name} - {None}
         replies[uid].add(to)
-    asked = {frozenset([r["uid"], r["other_uid"]]) for r in read_rows(data_dir, "lookup_requests") if r["kind"] == "pair"}
+    requests = read_rows(data_dir, "lookup_requests")
+    asked = {frozenset([row["uid"], row["other_uid"]]) for row in requests if row["kind"] == "pair"}
     pairs = [tuple(pair) for pair in asked if len(pair & fields.keys()) == 2]
     x = np.array([[1, *(np.log1p(len(p & q)) for p, q in zip(fields[a], fields[b]))] for a, b in pairs])
     y = np.array([bool(replies[a] & names[b] or replies[b] & names[a]) for a, b in pairs])
@@ -66,9 +68,11 @@ def test_field_weights_minimize_the_penalized_loss(spark, data_dir, duck):
     weights, penalty = np.zeros(3), np.diag([0, 0.01, 0.01])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+        gradient = x.T @ (p - y) / len(y) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, gradient)
     found = models.learned_field_weights(spark, data_dir).collect()
-    assert {row.feature: row.weight for row in found} == pytest.approx(dict(zip(field_weights.FEATURES, weights)), abs=1e-3)
+    optimum = dict(zip(field_weights.FEATURES, weights))
+    assert {row.feature: row.weight for row in found} == pytest.approx(optimum, abs=1e-3)
     assert {row[2:] for row in found} == {(len(y), y.sum())}
 
 

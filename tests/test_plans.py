@@ -8,7 +8,7 @@ from wordkin import tables
 from wordkin.jobs import indexing
 from wordkin.matching import matches, search
 from wordkin.operators import lookups
-from wordkin.operators.grouping import splittable
+from wordkin.operators.partitioning import splittable
 from wordkin.operators.vocabulary import vocabulary_edges
 from wordkin.sources.corpus import Corpus
 from wordkin.streaming.feed import usable_posts

@@ -66,7 +66,8 @@ def test_known_stems(spark):
 def test_every_suffix_on_stems_of_every_shape(spark):
     starts = ["", "b", "a", "y", "by", "ay", "byy", "hop", "hopp", "tax", "oat", "fall", "syzyg", "relat", "control"]
     suffixes = ["", "e", "ee", "y", "l", "bl", "iz", *stemming.STEP_2, *stemming.STEP_3, *STEP_4]
-    words = {"".join(parts) for parts in itertools.product(starts, suffixes, ["", "s", "es", "ies", "d", "ed", "ing", "ly"])}
+    endings = ["", "s", "es", "ies", "d", "ed", "ing", "ly"]
+    words = {"".join(parts) for parts in itertools.product(starts, suffixes, endings)}
     assert stems(spark, words) == {word: stem_by_hand(word) for word in words}
 
 

@@ -57,10 +57,15 @@ def test_a_snapshot_outlives_later_loads(spark, store):
     assert all(Path(folder).is_dir() for folder in store.unused_folders())
 
 
-def test_the_second_of_two_overlapping_loads_fails(store):
-    with pytest.raises(FileExistsError), store.load("slow"), store.load("quick"):
-        pass
-    assert store.snapshot().has_applied("quick")
+def test_overlapping_loads_clash_only_on_the_same_table(spark, store):
+    rows = frame(spark, [("a", 1)], SCHEMA)
+    with store.load() as slow, store.load() as quick:
+        slow.append(LOG, rows)
+        quick.upsert(KEYED, rows)
+    with pytest.raises(store_module.ConcurrentLoadError), store.load() as slow, store.load() as quick:
+        slow.append(LOG, rows)
+        quick.append(LOG, rows)
+    assert (store.read(KEYED).count(), store.read(LOG).count()) == (1, 2)
 
 
 def test_rows_that_lack_a_column_are_refused(spark, store):

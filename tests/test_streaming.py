@@ -171,5 +171,6 @@ def test_heavy_terms(spark, data_dir, uses):
 
 
 def test_topic_addresses():
-    assert topic_at("kafka://a.example:9092,b.example:9092/posts") == KafkaTopic("a.example:9092,b.example:9092", "posts")
+    servers = "a.example:9092,b.example:9092"
+    assert topic_at(f"kafka://{servers}/posts") == KafkaTopic(servers, "posts")
     assert topic_at("hdfs:///topics/posts") == FolderTopic("hdfs:///topics/posts")

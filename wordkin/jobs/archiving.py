@@ -15,7 +15,7 @@ from wordkin.sources import schemas
 from wordkin.sources.archives import MONTH
 from wordkin.sources.lines import posts_of_lines
 from wordkin.sources.scratch import materialize
-from wordkin.sources.store import Store
+from wordkin.sources.store import Load, Store
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def pending(archives: DataFrame, landed: DataFrame) -> DataFrame:
 def mark_landed(months: DataFrame, store: Store) -> None:
     """Record months that are already stored elsewhere, so that they are skipped."""
     with store.load() as load:
-        load.upsert(tables.LANDED_MONTHS, months.select(MONTH).distinct().withColumn("n_loads", F.lit(0)))
+        _mark(months, load, load_no=0)
 
 
 def ingest(archives: DataFrame, store: Store, months_per_load: int = 6) -> DataFrame:
@@ -50,19 +50,24 @@ def ingest(archives: DataFrame, store: Store, months_per_load: int = 6) -> DataF
 
 
 def land(
-    archives: DataFrame, store: Store, months: Sequence[Month], clean: Callable[[DataFrame], DataFrame] | None = None
+    archives: DataFrame,
+    store: Store,
+    months: Sequence[Month],
+    load_no: int = 1,
+    clean: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace all that these months hold with their archives' records, passed through ``clean`` if given."""
     chosen = archives.where(_among(months))
     records = tar.expand(chosen)
     with store.load() as load:
         load.replace_partitions(tables.ARCHIVE_RECORDS, clean(records) if clean else records, emptied=months)
-        load.upsert(tables.LANDED_MONTHS, chosen.select(MONTH).distinct().withColumn("n_loads", F.lit(1)))
+        _mark(chosen, load, load_no)
     log_problems(store.read(tables.ARCHIVE_RECORDS).where(_among(months)))
 
 
 def log_problems(records: DataFrame) -> None:
-    n_problems, example = tar.problems_of(records).selectExpr("count(*)", "min(concat_ws('/', archive_name, member))").first()
+    names = tar.problems_of(records).select(F.concat_ws("/", "archive_name", "member").alias("name"))
+    n_problems, example = names.selectExpr("count(*)", "min(name)").first()
     if n_problems:
         log.warning("%d archives or members are unreadable, among them %s", n_problems, example)
 
@@ -83,9 +88,9 @@ def problems(store: Store) -> DataFrame:
 
 def describe_months(store: Store) -> DataFrame:
     """``(archive_year, archive_month, load_no, n_lines, n_bytes)`` for each month that holds lines."""
-    sizes = stored_lines(store).groupBy(MONTH).agg(F.count("*").alias("n_lines"), F.expr("sum(octet_length(line)) n_bytes"))
-    described = sizes.join(store.read(tables.LANDED_MONTHS), MONTH)
-    return described.selectExpr(*MONTH, "int(n_loads) AS load_no", "n_lines", "n_bytes")
+    n_bytes = F.sum(F.octet_length("line")).alias("n_bytes")
+    sizes = stored_lines(store).groupBy(MONTH).agg(F.count("*").alias("n_lines"), n_bytes)
+    return store.read(tables.LANDED_MONTHS).join(sizes, MONTH)
 
 
 def index_months(archives: DataFrame, store: Store, rules: vocabulary.Rules) -> None:
@@ -99,6 +104,10 @@ def index_months(archives: DataFrame, store: Store, rules: vocabulary.Rules) ->
         load.replace_partitions(tables.MONTHLY_INDEX, index.hint("rebalance", *MONTH), emptied=months_of(archives))
 
 
+def _mark(months: DataFrame, load: Load, load_no: int) -> None:
+    load.upsert(tables.LANDED_MONTHS, months.select(MONTH).distinct().withColumn("load_no", F.lit(load_no)))
+
+
 def _among(months: Sequence[Month]) -> Column:
     tests = (f"(archive_year = {year:d} AND archive_month = {month:d})" for year, month in months)
     return F.expr(" OR ".join(tests) or "false")

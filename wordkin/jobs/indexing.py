@@ -107,7 +107,8 @@ def start_vocabularies(history: DataFrame, store: Store, rules: Rules) -> None:
     with store.load() as load:
         load.replace(tables.TERM_COUNTS, vocabulary.term_counts(texts(history, rules.lang), rules))
         edges = vocabulary.top_terms(load.read(tables.TERM_COUNTS), rules.size)
-        load.replace(tables.RUNNING_EDGES, edges.selectExpr("*", "0 AS tf_added", "false AS is_new", "'' AS changed_by"))
+        unchanged = edges.selectExpr("*", "0 AS tf_added", "false AS is_new", "'' AS changed_by")
+        load.replace(tables.RUNNING_EDGES, unchanged)
 
 
 def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> DataFrame:
@@ -116,7 +117,7 @@ def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> DataFrame
     The rows are ``(uid, word, tf, tf_added, was_kept, is_kept)``. Only the counts of these authors are merged.
     """
     added = materialize(vocabulary.term_counts(texts(posts, rules.lang), rules))
-    stored = load.read(tables.TERM_COUNTS, only=added.select("uid").distinct())
+    stored = load.read(tables.TERM_COUNTS, only=added.select("uid"))
     load.upsert(tables.TERM_COUNTS, added)
     totals = materialize(
         stored.selectExpr("*", "0L AS tf_added")

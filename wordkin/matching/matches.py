@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wordkin.functions.geo import distance_km
 from wordkin.matching import search
 from wordkin.matching.profiles import COMMON_WORD_USERS, Profiles, Vicinity, build_dictionary, build_profiles
-from wordkin.operators.grouping import splittable, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import splittable
 from wordkin.sources.scratch import materialize
 
 # Rarity weights are fixed-point numbers, so that a score does not depend on the order in which it is summed.
@@ -84,7 +85,8 @@ def look_alikes(edges: DataFrame, min_jaccard: float = 0.5, common_from: int = C
     """``(uid, match_uid, overlap, jaccard)`` once for every pair whose vocabularies coincide to this degree."""
     profiles = profiles_of(edges, common_from=common_from)
     sizes = materialize(edges.groupBy("uid").agg(F.count("*").alias("n_words")))
-    floors = profiles.users.join(sizes, "uid").select("id", F.floor(F.col("n_words") * min_jaccard).alias("floor"))
+    least_overlap = F.ceil(F.col("n_words") * min_jaccard - 1e-9)
+    floors = profiles.users.join(sizes, "uid").select("id", least_overlap.alias("floor"))
     members = profiles.memberships().join(sizes, "uid")
     shapes = members.select(*GROUP, "n_words").distinct()
     match_shape = ["leader AS match_leader", "common", "n_words AS match_n_words"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.geo import cells_within
-from wordkin.operators.grouping import spread
+from wordkin.operators.partitioning import broadcast_if_small, splittable, spread
 from wordkin.sources.scratch import materialize
 
 # A word's code is a unique number whose top bits hold its level, the logarithm of its number of users in quarter
@@ -52,6 +52,10 @@ class Profiles:
     def located(self) -> bool:
         return self.radius_km is not None
 
+    def weight_of_first(self, n_words: str) -> str:
+        """SQL for the weight of a user's ``n_words`` most common words."""
+        return f"aggregate(slice(weights, 1, {n_words}), 0L, (sum, w) -> sum + w)" if self.weighted else n_words
+
     def memberships(self) -> DataFrame:
         """``(uid, id, leader, common, n_members)``: each user as a group of one, and in their core's group."""
         groups = "struct(id AS leader, false AS common, 1L AS n_members), struct(leader, true AS common, n_members)"
@@ -62,10 +66,9 @@ class Profiles:
 
         ``delegated`` is the weight of the common words that the user leaves to their leader; it is null for a leader.
         """
-        core = "aggregate(slice(weights, 1, n_common), 0L, (sum, w) -> sum + w)" if self.weighted else "n_common"
         return (
             spread(self.users, "id")
-            .selectExpr("*", f"if(id = leader, NULL, {core}) AS delegated")
+            .selectExpr("*", f"if(id = leader, NULL, {self.weight_of_first('n_common')}) AS delegated")
             .selectExpr("*", "posexplode(codes) AS (pos, code)")
             .selectExpr(
                 "*",
@@ -76,6 +79,11 @@ class Profiles:
             .drop("uid", "codes", "weights", "n_common", "leader", "n_members", "pos")
         )
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """The distinct ``code`` of all words, for filtering another table."""
+        return broadcast_if_small(self.users.selectExpr("explode(codes) AS code").distinct())
+
     @cached_property
     def postings(self) -> DataFrame:
         """The ``words`` with their tail summaries. ``collisions`` counts the words that found their bit set."""
@@ -150,7 +158,7 @@ def build_profiles(edges: DataFrame, dictionary: DataFrame, vicinity: Vicinity |
         )
     )
     cores = users.where("core IS NOT NULL").groupBy("core")
-    groups = materialize(cores.agg(F.min("id").alias("leader"), F.count("*").alias("n_members")))
+    groups = splittable(cores.agg(F.min("id").alias("leader"), F.count("*").alias("n_members")))
     users = materialize(users.join(groups, "core", "left").drop("core"))
     return Profiles(users, weighted, vicinity.radius_km if vicinity else None)
 

@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.geo import distance_km
 from wordkin.matching.profiles import SIGNATURE_LANES, Profiles, n_users_sql
-from wordkin.operators.grouping import never_broadcast, splittable, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import never_broadcast, splittable
 from wordkin.sources.scratch import materialize
 
 # The postings of a word are joined in slices of about this many, so no task gets a popular word whole.
 POSTINGS_PER_SLICE = 2048
 
 # Looking a fifth of the floor deeper into each vocabulary lets a candidate be required to turn up several times.
+# Near copies get less slack, since their floor alone already rules out all but their equals.
 SLACK_DIVISOR = 5
 
 
@@ -40,7 +42,7 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     """
     key = ["code", "cell"] if index.located else ["code"]
     carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
-    words = _wanted_by(seekers, index.words()) if seekers is not index else index.words()
+    words = index.words() if seekers is index else _wanted_by(seekers, index.postings)
     strongest = top_per_group(words, key, [F.desc("weight"), F.desc("tail_size"), "id"], champions)
     first = top_per_group(words.where("common"), key, ["id"], k + 1)
     nominees = strongest.unionByName(first).groupBy(*key).agg(F.collect_set(F.struct(*carried)).alias("nominees"))
@@ -155,14 +157,15 @@ def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
         .selectExpr("explode(array(id, leader)) AS id", "coalesce(floor, 0L) AS floor", f"{cutoff} AS cutoff")
         .groupBy("id")
         .agg(F.min("floor").alias("floor"), F.max("cutoff").alias("cutoff"))
-        .selectExpr("*", f"floor - floor DIV {SLACK_DIVISOR} AS bar")
     )
-    return replace(seekers, users=materialize(seekers.users.join(laxest, "id")))
+    slack = f"greatest(least(floor, {seekers.weight_of_first('size(codes)')} - floor), 0) DIV {SLACK_DIVISOR}"
+    users = seekers.users.join(laxest, "id").selectExpr("*", f"floor - {slack} AS bar")
+    return replace(seekers, users=materialize(users))
 
 
 def _wanted_by(seekers: Profiles, words: DataFrame) -> DataFrame:
     """Only the rows of the seekers' words, so that a few seekers do not cause a large index to be shuffled."""
-    return words.join(seekers.users.selectExpr("explode(codes) AS code").distinct(), "code", "left_semi")
+    return words.join(seekers.codes, "code", "left_semi")
 
 
 def _in_reach(index: Profiles) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import column_totals, literals, scaled_to_length, total, vector
 from wordkin.operators import vocabulary
-from wordkin.operators.grouping import never_broadcast, splittable, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import never_broadcast, splittable
 from wordkin.sources.scratch import materialize
 
 # The block search travels with the tasks, so the package need not be installed on the executors.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.lists import SEPARATOR
 from wordkin.functions.vectors import column_totals, literals, scaled_to_sum, vector
-from wordkin.operators.grouping import splittable, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import splittable
 from wordkin.sources.scratch import materialize
 
 PROPAGATION_STEPS = 3
@@ -53,7 +54,8 @@ def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.04)
             .withColumn("distance", F.expr("distances[cluster_id]"))
             .withColumn("next_id", F.expr(f"if(distance > array_min(distances) + {TINY}, nearest, cluster_id)"))
         )
-        *sizes, moving = column_totals(measured, k + 1, lambda i: f"next_id = {i}" if i < k else "next_id != cluster_id")
+        sizes = column_totals(measured, k, lambda i: f"next_id = {i}")
+        moving = measured.where("next_id != cluster_id").count()
         if moving <= unsettled_share * sum(sizes):
             return Clustering(measured.select("uid", "cluster_id", "distance"), means)
         users = measured.selectExpr("uid", "words", "next_id AS cluster_id")
@@ -100,7 +102,8 @@ def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
     for _ in range(PROPAGATION_STEPS):
         sizes = literals(size + 1 for size in column_totals(users, k, lambda i: f"shares[{i}]"))
         held = users.select("uid", F.explode("words").alias("word"), "shares")
-        words = held.groupBy("word").agg(F.count("*").alias("n"), vector(k, lambda i: f"sum(shares[{i}])").alias("sums"))
+        sums = vector(k, lambda i: f"sum(shares[{i}])")
+        words = held.groupBy("word").agg(F.count("*").alias("n"), sums.alias("sums"))
         heard = (
             held.join(splittable(words.where("n > 1")), "word")
             .groupBy("uid")
@@ -108,8 +111,8 @@ def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
         )
         votes = vector(k, lambda i: f"(abs(heard[{i}] - echo * shares[{i}]) + {TINY}) / {sizes[i]}")
         adopted = vector(k, lambda i: f"coalesce(pow(votes[{i}] / array_max(votes), {SHARPNESS}), shares[{i}])")
-        users = users.join(heard, "uid", "left").withColumn("votes", votes).select("uid", "words", adopted.alias("shares"))
-        users = materialize(scaled_to_sum(users, "shares", k))
+        voted = users.join(heard, "uid", "left").withColumn("votes", votes)
+        users = materialize(scaled_to_sum(voted.select("uid", "words", adopted.alias("shares")), "shares", k))
     return users
 
 

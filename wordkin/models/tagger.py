@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.models.word_classes import DEFAULT_TAG, labelled_tokens
-from wordkin.operators.grouping import never_broadcast, splittable
+from wordkin.operators.partitioning import never_broadcast, splittable
 
 # The decoder travels with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

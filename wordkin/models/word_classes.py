@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions import text
-from wordkin.operators.grouping import splittable
+from wordkin.operators.partitioning import splittable
 from wordkin.operators.vocabulary import VOCABULARY_SIZE, top_terms
 
 NOUN, ADJECTIVE = "NN", "JJ"

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.operators.grouping import splittable
+from wordkin.operators.partitioning import splittable
 from wordkin.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5

@@ -8,26 +8,6 @@ from pyspark.sql import functions as F
 from wordkin.functions.lists import SEPARATOR, encode_list
 
 
-def spread(materialized: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to every core ahead of a step whose cost is far above what their size suggests."""
-    n_cores = materialized.sparkSession.sparkContext.defaultParallelism
-    return materialized.repartition(max(n_cores, materialized.rdd.getNumPartitions()), *keys)
-
-
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows that may crowd on one key.
-
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. An aggregate on the
-    join key would feed the join without one, and so pin each key to a single task.
-    """
-    return per_key.hint("rebalance")
-
-
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Mark exploded rows for a shuffle join. The planner would size them like the far fewer rows they came from."""
-    return exploded.hint("merge")
-
-
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

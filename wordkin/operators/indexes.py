@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.lists import decode_list, encode_list
 from wordkin.functions.text import ascii_lower
-from wordkin.operators.grouping import joined_lists, splittable
+from wordkin.operators.grouping import joined_lists
+from wordkin.operators.partitioning import splittable
 
 PREVIEW_ROWS = 20
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.lists import decode_list, encode_list
-from wordkin.operators.grouping import joined_lists, never_broadcast, splittable
+from wordkin.operators.grouping import joined_lists
 from wordkin.operators.indexes import inverted_edges
+from wordkin.operators.partitioning import never_broadcast, splittable
 from wordkin.sources.scratch import materialize
 
 Requests = str | Iterable[str] | DataFrame

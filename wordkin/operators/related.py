@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.matching.profiles import build_dictionary, n_users_sql
-from wordkin.operators.grouping import spread, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import spread
 from wordkin.sources.scratch import materialize
 
 USERS_PER_SLICE = 50_000

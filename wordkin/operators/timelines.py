@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordkin.functions.times import DAY_MS, epoch_millis, floor_div
-from wordkin.operators.grouping import splittable
+from wordkin.operators.partitioning import splittable
 from wordkin.operators.posts import pare
 from wordkin.sources.scratch import materialize
 

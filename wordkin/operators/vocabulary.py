@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wordkin.functions import text
 from wordkin.functions.stemming import with_stem
-from wordkin.operators.grouping import splittable, top_per_group
+from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import splittable
 from wordkin.operators.posts import ENGLISH, pare, texts
 from wordkin.sources.scratch import materialize
 

@@ -46,7 +46,8 @@ def bz2_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "tree")
     archives.unpack(Corpus(spark, data_dir).scan("archives"), root)
     posts = posts_of_lines(archives.lines_of(archives.read_tree(spark, root)), schemas.POST_TEXT, keep=["file_path"])
-    return pare(posts, ["file_path", "lang"]).where("tid IS NOT NULL").select("file_path", "tid", "uid", "lang", "tweet")
+    pared = pare(posts, ["file_path", "lang"]).where("tid IS NOT NULL")
+    return pared.select("file_path", "tid", "uid", "lang", "tweet")
 
 
 def land_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def archive_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     volumes, store = Corpus(spark, data_dir).scan("archives"), new_store(spark)
     months = archiving.months_of(volumes)
     archiving.land(volumes, store, months)
-    archiving.land(volumes, store, months[-1:], clean=archiving.only_posts)
+    archiving.land(volumes, store, months[-1:], load_no=2, clean=archiving.only_posts)
     return archiving.describe_months(store)
 
 

@@ -1,6 +1,7 @@
 """Building blocks of the DuckDB statements. They spell each definition out directly, with no regard for cost."""
 
-PARED = '''"user".id_str AS uid, id_str AS tid, text AS tweet, "user".screen_name AS uname, "user".description AS udesc'''
+PARED = """
+    "user".id_str AS uid, id_str AS tid, text AS tweet, "user".screen_name AS uname, "user".description AS udesc"""
 
 COMBINED = "(coalesce(udesc, '') || ' ' || tweet)"
 CUSTOM_STOP_LIST = "['ll', 'let', 'followback', 'follow', 'yay', 'http', 'retweet', 'rt']"
@@ -75,7 +76,8 @@ def tokenized(posts: str = HISTORY, text: str = COMBINED, langs: str = "'en'", a
 
 def term_counts(posts: str = tokenized(), by: str = "uid", terms: str = "terms") -> str:
     filled = " AND ".join(f"{column} IS NOT NULL" for column in by.split(", "))
-    return f"(SELECT *, count(*) AS tf FROM (SELECT {by}, unnest({terms}) AS word FROM {posts} WHERE {filled}) GROUP BY ALL)"
+    occurrences = f"(SELECT {by}, unnest({terms}) AS word FROM {posts} WHERE {filled})"
+    return f"(SELECT *, count(*) AS tf FROM {occurrences} GROUP BY ALL)"
 
 
 def ranked(rows: str, by: str, order: str, limit: int, name: str = "place") -> str:

@@ -132,7 +132,7 @@ def match_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, how many steps along top-three matches lead from one to the other, up to four."""
     corpus = Corpus(spark, data_dir)
     uids = _stored_uids(corpus)
-    pairs = corpus.requests("pair").join(uids, "uid", "left_semi").join(uids.toDF("other_uid"), "other_uid", "left_semi")
+    pairs = corpus.requests("pair").join(uids, "uid").join(uids.toDF("other_uid"), "other_uid")
     steps = matches.top_matches(_stored_profiles(corpus), 3)
     return network.with_hops(pairs.select("request_id", "uid", "other_uid"), steps, max_hops=4)
 

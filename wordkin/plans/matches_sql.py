@@ -23,7 +23,8 @@ STORED_OVERLAPS = overlaps(sql.STORED_EDGES)
 
 BEST_MATCH = f"FROM {_all_best(overlaps(sql.EDGES))}"
 
-BEST_MATCH_JOB = f"SELECT uid, min(match_uid) AS match_uid, overlap, count(*) AS n_tied FROM ({BEST_MATCH}) GROUP BY ALL"
+BEST_MATCH_JOB = f"""
+    SELECT uid, min(match_uid) AS match_uid, overlap, count(*) AS n_tied FROM ({BEST_MATCH}) GROUP BY ALL"""
 
 _STRENGTHS = overlaps(f"({WEIGHTED_TERMS})", more="sum(least(a.score, b.score))::BIGINT AS strength,")
 

@@ -66,7 +66,8 @@ def stream_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-post table that a subscriber builds from the replayed topic."""
     store = new_store(spark)
-    feed.keep_latest_posts(_replayed(spark, data_dir).subscribe(spark), store, until_caught_up(spark)).awaitTermination()
+    messages = _replayed(spark, data_dir).subscribe(spark)
+    feed.keep_latest_posts(messages, store, until_caught_up(spark)).awaitTermination()
     return feed.read_latest_posts(store).drop("origin")
 
 
@@ -93,9 +94,7 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vocab_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach yesterday's vocabulary to each English post as it arrives."""
-    store, vocabularies = new_store(spark), Corpus(spark, data_dir).daily_vocabularies()
-    feed.attach_vocabularies(_feed(spark, data_dir), vocabularies, store, until_caught_up(spark)).awaitTermination()
-    return store.read(tables.POST_VOCABULARIES)
+    return drained(feed.with_vocabulary(_feed(spark, data_dir), Corpus(spark, data_dir).daily_vocabularies()))
 
 
 def stream_post_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +136,8 @@ def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_realtime_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user on the stream, the indexed user who best fits their latest post."""
     corpus, store, run = Corpus(spark, data_dir), new_store(spark), until_caught_up(spark)
-    serving.match_latest_posts(_feed(spark, data_dir), corpus.stored_edges(), store, run, corpus.rules()).awaitTermination()
+    index_edges, rules = corpus.stored_edges(), corpus.rules()
+    serving.match_latest_posts(_feed(spark, data_dir), index_edges, store, run, rules).awaitTermination()
     return store.read(tables.LIVE_MATCHES).drop("msg_id")
 
 

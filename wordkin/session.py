@@ -9,9 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove a checkpoint once nothing refers to it; a stream makes a few with every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Broadcast only what adaptive execution has measured. Estimates ignore how much an explode multiplies rows.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # The iterative jobs and the streams run the same few hundred generated classes over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -17,7 +17,8 @@ NULL_FIELD = r"\N"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` for every line of the text files at ``path``."""
-    return spark.read.text(path).select(percent_decoded(F.col("_metadata.file_name")), "value").toDF("file_name", "line")
+    file_name = percent_decoded(F.col("_metadata.file_name"))
+    return spark.read.text(path).select(file_name, "value").toDF("file_name", "line")
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:

@@ -5,15 +5,16 @@ Parquet has no ``MERGE``, and overwriting a folder breaks its readers. So every
 make up each table. A stopped job leaves the previous manifest in force, and all tables of one load change together.
 
 An upsert writes only its own rows; readers merge them by key, and small loads are compacted as they pile up.
-A store has one writer at a time. Nothing is ever deleted here: ``Store.unused_folders`` tells a retention job
-what may go.
+Jobs may share a store as long as they write different tables. Nothing is ever deleted here:
+``Store.unused_folders`` tells a retention job what may go.
 """
 
 import bisect
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -21,11 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordkin.operators.partitioning import broadcast_if_small
 from wordkin.sources import files
 
 MAX_UNCOMPACTED_LOADS = 12
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Two jobs changed the same table at once. The later one committed nothing and can be run again."""
+
+
 class Merge(Enum):
     """What happens when an upsert meets a stored row with the same key."""
 
@@ -53,7 +59,8 @@ class Table:
         fields = self.fields
         if missing := set(fields.names) - set(rows.columns):
             raise ValueError(f"rows for {self.name} lack the columns {sorted(missing)}")
-        return rows.select(*(F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`") for f in fields), *more)
+        casts = (F.expr(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`") for field in fields)
+        return rows.select(*casts, *more)
 
 
 class Snapshot:
@@ -78,6 +85,8 @@ class Snapshot:
         ``only`` holds values of some key columns and narrows the read before any rows are merged.
         """
         folders = self._folders(table)
+        if folders and only is not None:
+            only = broadcast_if_small(only.distinct())
         if not table.key or len(folders) < 2:
             rows = self._scan(table, folders, only)
         else:
@@ -194,12 +203,21 @@ class Store:
     @contextmanager
     def load(self, source: str | None = None, batch_id: int = 0) -> Iterator[Load]:
         """Commit the changes made in the ``with`` block, unless it raises, and note them as applied."""
-        version = self._latest_version()
-        load = Load(self.spark, self.root, self._manifest(version))
+        base = self._manifest(self._latest_version())
+        load = Load(self.spark, self.root, copy.deepcopy(base))
         yield load
-        if source is not None:
-            load.manifest["applied"][source] = batch_id
-        files.publish_text(self.spark, self._manifest_path(version + 1), json.dumps(load.manifest))
+        changed = {name: now for name, now in load.manifest["tables"].items() if now != base["tables"].get(name)}
+        while True:
+            version = self._latest_version()
+            manifest = self._manifest(version)
+            if clashes := [name for name in changed if manifest["tables"].get(name) != base["tables"].get(name)]:
+                raise ConcurrentLoadError(f"another job changed {', '.join(clashes)} during this load")
+            manifest["tables"] |= changed
+            manifest["applied"] |= {source: batch_id} if source else {}
+            manifest["writes"] = max(manifest["writes"], load.manifest["writes"])
+            with suppress(FileExistsError):
+                files.publish_text(self.spark, self._manifest_path(version + 1), json.dumps(manifest))
+                return
 
     def unused_folders(self) -> list[str]:
         """Load folders that the current tables do not use: superseded, abandoned or still being written."""

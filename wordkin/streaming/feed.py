@@ -77,16 +77,11 @@ def english_rows(messages: DataFrame) -> DataFrame:
     return usable_posts(messages, "value").selectExpr("uname AS user", "timestamp", "tweet")
 
 
-def attach_vocabularies(feed: DataFrame, vocabularies: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Append each usable post once for every ``(user, words)`` row of its screen name.
-
-    The join runs on the batch rather than on the stream, where adaptive execution could not split a prolific name.
-    """
-
-    def apply(batch: DataFrame, load: Load) -> None:
-        load.append(tables.POST_VOCABULARIES, batch.join(vocabularies, batch["uname"] == vocabularies["user"]))
-
-    return run.load(usable_posts(feed, keep=["msg_id"]).select("msg_id", "uname", "timestamp"), store, apply)
+def with_vocabulary(feed: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """``(msg_id, user, timestamp, words)``: each usable post with the ``(user, words)`` rows of its screen name."""
+    posts = usable_posts(feed, keep=["msg_id"])
+    joined = posts.join(vocabularies, posts["uname"] == vocabularies["user"])
+    return joined.select("msg_id", "user", "timestamp", "words")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

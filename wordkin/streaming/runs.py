@@ -42,7 +42,6 @@ class Run:
             query_id = json.loads(files.read_text(store.spark, f"{self.checkpoint}/metadata"))["id"]
             if store.snapshot().has_applied(query_id, batch_id):
                 return
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", store.spark.conf.get("spark.sql.adaptive.enabled"))
             with store.load(query_id, batch_id) as load:
                 apply(batch, load)
 

@@ -32,7 +32,7 @@ def update_indexes(messages: DataFrame, store: Store, run: Run, rules: Rules) ->
         changed_users = edges.where("is_kept").join(moved, "uid", "left_semi")
         load.upsert(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(changed_users)))
 
-        listed = indexes.inverted_edges(load.read(tables.VOCAB_USER, only=moved.select("word").distinct()))
+        listed = indexes.inverted_edges(load.read(tables.VOCAB_USER, only=moved.select("word")))
         staying = listed.join(moved, ["uid", "word"], "left_anti")
         lists = indexes.inverted_index(staying.union(moved.selectExpr("if(is_kept, uid, NULL)", "word")))
         load.upsert(tables.VOCAB_USER, lists, delete_where="n_users = 0")
@@ -71,11 +71,12 @@ def serve_lookups(
         load.append(tables.RECENT_POSTS, batch.where("msg_id IS NOT NULL"))
 
         first, last = batch.selectExpr("coalesce(min(time), 0)", "coalesce(max(time), 0)").first()
-        users = batch.select("uid").distinct()
+        users = batch.select("uid")
         lookups = load.read(tables.OPEN_LOOKUPS, only=users).where(F.col("time").between(first, last + lookback_us))
         posts = load.read(tables.RECENT_POSTS, only=users).where(F.col("time").between(first - lookback_us, last))
         answers = as_of(lookups, posts, lookback_us, TIME_SLICE_US)
-        load.upsert(tables.LOOKUP_ANSWERS, answers.selectExpr("*", "event.time received", "event.msg_id", "event.tweet"))
+        answers = answers.selectExpr("*", "event.time AS received", "event.msg_id", "event.tweet")
+        load.upsert(tables.LOOKUP_ANSWERS, answers)
 
     return run.load(arrivals.where("uid IS NOT NULL"), store, apply)
 

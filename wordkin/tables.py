@@ -50,7 +50,7 @@ POSTS_BY_DAY = Table("posts_by_day", f"{schemas.POST}, created_ms BIGINT, post_d
 
 # Monthly archives.
 ARCHIVE_RECORDS = Table("archive_records", archives.RECORD, partition_by=(*_BY_MONTH, "kind"))
-LANDED_MONTHS = Table("landed_months", f"{_MONTH}, n_loads BIGINT", _BY_MONTH, Merge.SUM)
+LANDED_MONTHS = Table("landed_months", f"{_MONTH}, load_no INT", _BY_MONTH, Merge.GREATEST)
 MONTHLY_INDEX = Table("monthly_index", f"{_MONTH}, uid STRING, words STRING, n_posts BIGINT", partition_by=_BY_MONTH)
 
 # The live feed.
@@ -68,7 +68,6 @@ FEED_HEALTH = Table(
     ("hour_ms",),
     Merge.SUM,
 )
-POST_VOCABULARIES = Table("post_vocabularies", "msg_id BIGINT, user STRING, timestamp BIGINT, words STRING")
 BROKEN_MESSAGES = Table("broken_messages", schemas.FEED_MESSAGE)
 WINDOW_SPEAKERS = Table("window_speakers", "window_ms BIGINT, word STRING, uname STRING")
 WINDOW_WORDS = Table(
