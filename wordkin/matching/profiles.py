@@ -69,7 +69,7 @@ class Profiles:
         return (
             spread(self.users, "id")
             .selectExpr("*", f"if(id = leader, NULL, {self.weight_of_first('n_common')}) AS delegated")
-            .selectExpr("*", "posexplode(codes) AS (pos, code)")
+            .selectExpr("*", "size(codes) AS n_words", "posexplode(codes) AS (pos, code)")
             .selectExpr(
                 "*",
                 "pos < n_common AS common",

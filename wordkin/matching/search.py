@@ -26,6 +26,11 @@ from wordkin.operators.grouping import top_per_group
 from wordkin.operators.partitioning import never_broadcast, splittable
 from wordkin.sources.scratch import materialize
 
+# A vocabulary of FEW_WORDS gets as many nominations as one of TYPICAL_WORDS, and EXTRA_TRIES more seeds.
+TYPICAL_WORDS = 50
+FEW_WORDS = 7
+EXTRA_TRIES = 22
+
 # The postings of a word are joined in slices of about this many, so no task gets a popular word whole.
 POSTINGS_PER_SLICE = 2048
 
@@ -39,25 +44,34 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
 
     Each word nominates its ``champions``, the users with the largest tails, and partners are ranked by how many of
     the seeker's words nominate them. A common word also nominates its first users, who win ties for the ``k`` places.
+
+    Both numbers hold for a typical vocabulary. A short one gets more of each: it has few votes to go by, and its floor
+    is so low that missing it by one would let a large share of a common word's users through.
     """
     key = ["code", "cell"] if index.located else ["code"]
     carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
     words = index.words() if seekers is index else _wanted_by(seekers, index.postings)
-    strongest = top_per_group(words, key, [F.desc("weight"), F.desc("tail_size"), "id"], champions)
-    first = top_per_group(words.where("common"), key, ["id"], k + 1)
-    nominees = strongest.unionByName(first).groupBy(*key).agg(F.collect_set(F.struct(*carried)).alias("nominees"))
+    by_strength = [F.desc("weight"), F.desc("tail_size"), "id"]
+    strongest = top_per_group(words, key, by_strength, champions * TYPICAL_WORDS // FEW_WORDS, rank="turn")
+    first = top_per_group(words.where("common"), key, ["id"], k + 1).withColumn("turn", F.lit(0))
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", F.struct(*carried).alias("nominee"))))["nominee"]
+    nominees = strongest.unionByName(first).groupBy(*key).agg(in_turn.alias("nominees"))
+
+    n_heard = f"greatest({champions * TYPICAL_WORDS} DIV n_words, {champions // 2 + 1}) + if(common, {k + 1}, 0)"
     votes = (
         seekers.words()
         .join(splittable(nominees), key)
-        .select(*carried, "nominees")
+        .selectExpr(*carried, "n_words", f"slice(nominees, 1, int({n_heard})) AS nominees")
         .repartition("id")
-        .select(*carried, F.explode("nominees").alias("b"))
+        .select(*carried, "n_words", F.explode("nominees").alias("b"))
         .alias("a")
         .where(_in_reach(index))
-        .groupBy("a.id", F.col("b.id").alias("match_id"))
+        .groupBy("a.id", "n_words", F.col("b.id").alias("match_id"))
         .agg(F.expr("sum(least(a.weight, b.weight)) AS votes"))
     )
-    promising = top_per_group(votes, ["id"], [F.desc("votes"), "match_id"], tried + 1)
+    # One more is tried than asked for, as seekers nominate themselves.
+    ranked = top_per_group(votes, ["id"], [F.desc("votes"), "match_id"], tried + 1 + EXTRA_TRIES, rank="position")
+    promising = ranked.where(f"position <= {tried + 1} + {EXTRA_TRIES * FEW_WORDS} DIV n_words")
     others = _with_shared_words(promising, seekers, index).where("uid != match_uid")
     return others.selectExpr("id", "uid", "match_id", "match_uid", *_scores("shared", index))
 
@@ -73,7 +87,7 @@ def links(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFrame:
     """Every pair of groups whose score reaches the floor of a member of the seeking group.
 
     ``floors`` holds ``(id, floor)``; a seeker without a row has the floor 0. Where it also has a ``cutoff``, partners
-    after that id need only be found if they exceed the floor.
+    after that id must exceed the floor.
 
     The result holds ``(leader, match_leader, common, score, overlap)``. Rows with ``common`` false pair two users who
     share an uncommon word and have their full score. The others pair two cores, possibly the same one; their score is
@@ -84,7 +98,7 @@ def links(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFrame:
     both_lead = "id = leader AND match_id = match_leader AND (uid != match_uid OR n_members + match_n_members > 2)"
     return (
         _with_shared_words(_candidates(seekers, index, floors), seekers, index)
-        .selectExpr("*", "array_intersect(shared, slice(codes, 1, n_common)) AS shared_core")
+        .selectExpr("*", "array_intersect(slice(codes, 1, n_common), shared) AS shared_core")
         .selectExpr(
             "id AS leader",
             "match_id AS match_leader",
@@ -131,7 +145,13 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
     return (
         probes.alias("a")
         .join(never_broadcast(postings).alias("b"), may_reach)
-        .selectExpr("a.id", "b.id AS match_id", "floor", f"{needed} AS needed", "least(a.weight, b.weight) AS weight")
+        .selectExpr(
+            "a.id",
+            "b.id AS match_id",
+            "if(b.id > cutoff, floor + 1, floor) AS floor",
+            f"{needed} AS needed",
+            "least(a.weight, b.weight) AS weight",
+        )
         .repartition("id")
         .groupBy("id", "match_id", "floor")
         .agg(F.expr("sum(weight) >= max(needed) AS enough"))
@@ -156,7 +176,7 @@ def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
         seekers.users.join(floors, "id", "left")
         .selectExpr("explode(array(id, leader)) AS id", "coalesce(floor, 0L) AS floor", f"{cutoff} AS cutoff")
         .groupBy("id")
-        .agg(F.min("floor").alias("floor"), F.max("cutoff").alias("cutoff"))
+        .agg(F.min("floor").alias("floor"), F.expr("max(struct(-floor, cutoff)).cutoff AS cutoff"))
     )
     slack = f"greatest(least(floor, {seekers.weight_of_first('size(codes)')} - floor), 0) DIV {SLACK_DIVISOR}"
     users = seekers.users.join(laxest, "id").selectExpr("*", f"floor - {slack} AS bar")
@@ -177,7 +197,8 @@ def _with_shared_words(pairs: DataFrame, seekers: Profiles, index: Profiles) ->
     columns = ["id", "uid", "leader", "n_members", "codes", "n_common", *(["weights"] if index.weighted else [])]
     theirs = index.users.selectExpr(*(f"{name} AS match_{name}" for name in columns))
     ours = seekers.users.select(columns)
-    both = pairs.join(ours.hint("shuffle_hash"), "id").join(theirs.hint("shuffle_hash"), "match_id")
+    # The first join leaves the copies of a vocabulary side by side, where they compress; the second need not sort them.
+    both = pairs.join(ours.hint("merge"), "id").join(theirs.hint("shuffle_hash"), "match_id")
     # Exploding a one-element array keeps the optimizer from repeating the intersection in later filters.
     return both.selectExpr("*", "explode(array(array_intersect(codes, match_codes))) AS shared")
 

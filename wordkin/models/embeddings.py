@@ -30,7 +30,7 @@ USERS_PER_BLOCK = 512
 
 def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 1) -> DataFrame:
     """``(word, rarity, vector)`` for the terms of at least two distinct posts. Vectors have length 1."""
-    posts = pared.where("uid IS NOT NULL").withColumn("post", F.xxhash64("uid", "tweet"))
+    posts = pared.where("uid IS NOT NULL").withColumn("post", F.xxhash64("uid", "tweet", "udesc"))
     uses = materialize(vocabulary.term_occurrences(posts.dropDuplicates(["post"]), rules, ["post"]).distinct())
     n_posts = uses.select("post").distinct().count()
     rarities = materialize(

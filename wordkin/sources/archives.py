@@ -42,7 +42,7 @@ def find_archives(spark: SparkSession, pattern: str, year: int, month: int) -> D
 def expand(archives: DataFrame) -> DataFrame:
     """One record per archive, compressed member and line. ``kind`` tells which, and whether it was readable."""
     members = _members(archives, unpacking.COMPRESSED_SUFFIX)
-    return _flat_map(_dealt_out(members), unpacking.read_lines, RECORD)
+    return _flat_map(members, unpacking.read_lines, RECORD)
 
 
 def lines_of(records: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def unpack(archives: DataFrame, root: str) -> int:
     """
     spark = archives.sparkSession
     files.make_folder(spark, root)
-    members = _dealt_out(_members(archives, suffix="").where(F.col("kind") == unpacking.FILE))
+    members = _members(archives, suffix="").where(F.col("kind") == unpacking.FILE)
     last = top_per_group(members, ["archive_name", "member"], [F.desc("offset")], 1)
     write = partial(unpacking.write_member, root=quote(files.qualified(spark, root), safe="/:@"))
     return _flat_map(last, write, "member STRING").count()
@@ -94,12 +94,9 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _members(archives: DataFrame, suffix: str) -> DataFrame:
-    return _flat_map(archives, partial(unpacking.list_members, suffix=suffix), _MEMBER)
-
-
-def _dealt_out(members: DataFrame) -> DataFrame:
-    """A fixed task count, because a member's row says little about the work that it stands for."""
-    return members.repartition(members.sparkSession.sparkContext.defaultParallelism, "archive_name", "member")
+    members = _flat_map(archives, partial(unpacking.list_members, suffix=suffix), _MEMBER)
+    # The task count is fixed because the size of a member's row says little about the work that it stands for.
+    return members.repartition(archives.sparkSession.sparkContext.defaultParallelism, "archive_name", "member")
 
 
 def _flat_map(rows: DataFrame, expand_row: Callable, schema: str) -> DataFrame:

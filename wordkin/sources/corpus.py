@@ -32,6 +32,8 @@ ROW_GROUP_BYTES = 128 << 20
 
 
 class Corpus:
+    """Reads the tables with their declared schemas, and offers the views of them that many queries start from."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
