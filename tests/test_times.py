@@ -53,7 +53,7 @@ def test_name_periods_run_across_time_slices(spark):
         periods = enumerate(itertools.pairwise([*starts, None]), start=1)
         expected += [(uid, number, names[start], start, end) for number, (start, end) in periods]
     posts = frame(spark, [post(None, uid, None, name, time=time) for uid, time, name in seen], schemas.POST)
-    assert bag(timelines.screen_name_history(posts, slice_ms=7)) == bag(expected)
+    assert bag(timelines.screen_name_history(posts, n_slices=100)) == bag(expected)
 
 
 def test_as_of_finds_the_latest_event_in_range(spark):
@@ -64,7 +64,7 @@ def test_as_of_finds_the_latest_event_in_range(spark):
         frame(spark, probes, "uid STRING, time BIGINT"),
         frame(spark, events, "uid STRING, time BIGINT, number INT"),
         lookback=12,
-        slice_length=5,
+        n_slices=60,
     )
     expected = [
         (uid, time, max((e[1:] for e in events if e[0] == uid and time - 12 <= e[1] <= time), default=None))

@@ -199,9 +199,10 @@ def _ranked(links: DataFrame, seekers: Profiles, index: Profiles, k: int) -> Dat
 
 
 def _best_links(profiles: Profiles) -> DataFrame:
-    """The links of each group that have its best score, ties included."""
-    links = search.links(profiles, profiles, search.seed_floors(profiles, profiles, 1).drop("cutoff"))
-    return materialize(top_per_group(links, GROUP, [F.desc("score")], 1, with_ties=True))
+    """The links of each group that have its best score. One group may have too many ties to rank them in a window."""
+    links = materialize(search.links(profiles, profiles, search.seed_floors(profiles, profiles, 1).drop("cutoff")))
+    best = links.groupBy(GROUP).agg(F.max("score").alias("score"))
+    return materialize(links.join(best, [*GROUP, "score"]))
 
 
 def _best_groups(best_links: DataFrame, profiles: Profiles) -> DataFrame:

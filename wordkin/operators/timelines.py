@@ -1,27 +1,26 @@
 """Operators over each user's events in time order.
 
-A window over all of a user's events would put a prolific account in one task. These operators order events within
-slices of time instead, and carry the little that crosses from slice to slice through one summary row each.
+A window over all of a user's events would put a prolific account in one task. These operators cut all events into
+slices of equal size along user and time, order them within each slice, and carry the little that crosses from slice
+to slice through one summary row each.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordkin.functions.times import DAY_MS, epoch_millis, floor_div
+from wordkin.functions.times import epoch_millis
 from wordkin.operators.partitioning import splittable
 from wordkin.operators.posts import pare
 from wordkin.sources.scratch import materialize
 
 
-def screen_name_history(posts: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
+def screen_name_history(posts: DataFrame, n_slices: int | None = None) -> DataFrame:
     """``(uid, period_no, uname, valid_from, valid_to)`` for each run of one screen name in a user's posts."""
     seen = pare(posts, [epoch_millis(F.col("timestamp_ms")).alias("valid_from")]).select("uid", "uname", "valid_from")
+    names = seen.dropna().groupBy("uid", "valid_from").agg(F.max("uname").alias("uname"))
     in_slice = Window.partitionBy("uid", "slice").orderBy("valid_from")
     starts = materialize(
-        seen.dropna()
-        .groupBy("uid", "valid_from")
-        .agg(F.max("uname").alias("uname"))
-        .withColumn("slice", floor_div(F.col("valid_from"), slice_ms))
+        _sliced(names, "valid_from", n_slices)
         .withColumn("previous", F.lag("uname").over(in_slice))
         .where("previous IS DISTINCT FROM uname")
         .withColumns({"position": F.row_number().over(in_slice), "next_start": F.lead("valid_from").over(in_slice)})
@@ -59,18 +58,16 @@ def screen_name_history(posts: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
     )
 
 
-def as_of(probes: DataFrame, events: DataFrame, lookback: int, slice_length: int) -> DataFrame:
+def as_of(probes: DataFrame, events: DataFrame, lookback: int, n_slices: int | None = None) -> DataFrame:
     """Add to each probe the latest ``event`` of its ``uid`` within ``lookback`` up to its ``time``, or null.
 
     Both inputs have a ``uid`` and an integer ``time``. The struct ``event`` holds the event's time and then its other
     columns, which break ties.
     """
     event = F.struct("time", *(name for name in events.columns if name not in ("uid", "time")))
-    timeline = (
-        events.select("uid", "time", event.alias("event"))
-        .unionByName(probes.select("uid", "time", F.struct("*").alias("probe")), allowMissingColumns=True)
-        .withColumn("slice", floor_div(F.col("time"), slice_length))
-    )
+    asking = probes.select("uid", "time", F.struct("*").alias("probe"))
+    timeline = events.select("uid", "time", event.alias("event")).unionByName(asking, allowMissingColumns=True)
+    timeline = _sliced(timeline, "time", n_slices)
     earlier_slices = Window.partitionBy("uid").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = timeline.groupBy("uid", "slice").agg(F.max(F.max("event")).over(earlier_slices).alias("carried"))
     return (
@@ -80,3 +77,9 @@ def as_of(probes: DataFrame, events: DataFrame, lookback: int, slice_length: int
         .withColumn("event", F.coalesce("event", "carried"))
         .select("probe.*", F.when(F.col("event.time") >= F.col("time") - lookback, F.col("event")).alias("event"))
     )
+
+
+def _sliced(rows: DataFrame, time: str, n_slices: int | None) -> DataFrame:
+    """Add a ``slice`` number that rises with user and time. By default there is one slice per shuffle partition."""
+    ranged = rows.repartitionByRange(n_slices, "uid", time) if n_slices else rows.repartitionByRange("uid", time)
+    return materialize(ranged.withColumn("slice", F.spark_partition_id()))

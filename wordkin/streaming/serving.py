@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordkin import tables
-from wordkin.functions.times import HOUR_MS, MINUTE_MS, utc_micros
+from wordkin.functions.times import HOUR_MS, utc_micros
 from wordkin.jobs.indexing import add_to_vocabularies, as_user_vocab
 from wordkin.matching.matches import top_matches
 from wordkin.matching.profiles import build_dictionary, build_profiles
@@ -20,7 +20,6 @@ from wordkin.streaming.feed import usable_posts
 from wordkin.streaming.runs import Run
 
 LOOKBACK_US = 6 * HOUR_MS * 1000
-TIME_SLICE_US = 10 * MINUTE_MS * 1000
 
 
 def update_indexes(messages: DataFrame, store: Store, run: Run, rules: Rules) -> StreamingQuery:
@@ -74,7 +73,7 @@ def serve_lookups(
         users = batch.select("uid")
         lookups = load.read(tables.OPEN_LOOKUPS, only=users).where(F.col("time").between(first, last + lookback_us))
         posts = load.read(tables.RECENT_POSTS, only=users).where(F.col("time").between(first - lookback_us, last))
-        answers = as_of(lookups, posts, lookback_us, TIME_SLICE_US)
+        answers = as_of(lookups, posts, lookback_us)
         answers = answers.selectExpr("*", "event.time AS received", "event.msg_id", "event.tweet")
         load.upsert(tables.LOOKUP_ANSWERS, answers)
 
