@@ -8,7 +8,7 @@ from wordkin import tables
 from wordkin.jobs import indexing
 from wordkin.matching import matches, search
 from wordkin.operators import lookups
-from wordkin.operators.partitioning import splittable
+from wordkin.operators.partitioning import broadcast_if_small, splittable
 from wordkin.operators.vocabulary import vocabulary_edges
 from wordkin.sources.corpus import Corpus
 from wordkin.streaming.feed import usable_posts
@@ -49,6 +49,12 @@ def test_a_hot_key_is_split_when_it_meets_its_own_total(spark, settings, prepare
     assert ("skew=true" in plan_of(joined)) == is_split
 
 
+@pytest.mark.parametrize("max_bytes, join", [(2000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, max_bytes, join):
+    small = frame(spark, [(1, "x" * 500, [0.0] * 100), (2, None, None)], "id BIGINT, word STRING, means ARRAY<DOUBLE>")
+    assert join in plan_of(spark.range(5).join(broadcast_if_small(small, max_bytes), "id"))
+
+
 def test_a_crowd_of_copies_and_a_popular_word_do_not_multiply(spark):
     copies = "transform(sequence(1, 30), n -> concat('template', n))"
     others = "array('popular', concat('pair', id DIV 3), concat('own', id))"

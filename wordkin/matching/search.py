@@ -72,8 +72,8 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     # One more is tried than asked for, as seekers nominate themselves.
     ranked = top_per_group(votes, ["id"], [F.desc("votes"), "match_id"], tried + 1 + EXTRA_TRIES, rank="position")
     promising = ranked.where(f"position <= {tried + 1} + {EXTRA_TRIES * FEW_WORDS} DIV n_words")
-    others = _with_shared_words(promising, seekers, index).where("uid != match_uid")
-    return others.selectExpr("id", "uid", "match_id", "match_uid", *_scores("shared", index))
+    others = _scored(promising.select("id", "match_id"), seekers, index).where("uid != match_uid")
+    return others.select("id", "uid", "match_id", "match_uid", "score", "overlap")
 
 
 def seed_floors(seekers: Profiles, index: Profiles, k: int) -> DataFrame:
@@ -93,20 +93,14 @@ def links(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFrame:
     share an uncommon word and have their full score. The others pair two cores, possibly the same one; their score is
     the full score of all members who share no uncommon word.
     """
-    between_users = ", ".join(["false AS common", *_scores("shared", index)])
-    between_cores = ", ".join(["true AS common", *_scores("shared_core", index)])
     both_lead = "id = leader AND match_id = match_leader AND (uid != match_uid OR n_members + match_n_members > 2)"
+    between_users = "if(uid != match_uid AND overlap > core_overlap, struct(false common, score, overlap), NULL)"
+    between_cores = (
+        f"if({both_lead} AND core_overlap > 0, struct(true common, core_score score, core_overlap overlap), NULL)"
+    )
     return (
-        _with_shared_words(_candidates(seekers, index, floors), seekers, index)
-        .selectExpr("*", "array_intersect(slice(codes, 1, n_common), shared) AS shared_core")
-        .selectExpr(
-            "id AS leader",
-            "match_id AS match_leader",
-            "floor",
-            f"""inline(array(
-                if(uid != match_uid AND size(shared) > size(shared_core), struct({between_users}), NULL),
-                if({both_lead} AND size(shared_core) > 0, struct({between_cores}), NULL)))""",
-        )
+        _scored(_candidates(seekers, index, floors), seekers, index)
+        .selectExpr("id leader", "match_id match_leader", "floor", f"inline(array({between_users}, {between_cores}))")
         .where("score >= floor")
         .drop("floor")
     )
@@ -156,6 +150,7 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
         .groupBy("id", "match_id", "floor")
         .agg(F.expr("sum(weight) >= max(needed) AS enough"))
         .where("enough")
+        .drop("enough")
     )
 
 
@@ -192,21 +187,34 @@ def _in_reach(index: Profiles) -> Column:
     return distance_km(F.col("a.place"), F.col("b.place")) <= index.radius_km if index.located else F.lit(True)
 
 
-def _with_shared_words(pairs: DataFrame, seekers: Profiles, index: Profiles) -> DataFrame:
-    """Add both users' rows and the codes of their ``shared`` words to ``(id, match_id)`` pairs."""
-    columns = ["id", "uid", "leader", "n_members", "codes", "n_common", *(["weights"] if index.weighted else [])]
-    theirs = index.users.selectExpr(*(f"{name} AS match_{name}" for name in columns))
+def _scored(pairs: DataFrame, seekers: Profiles, index: Profiles) -> DataFrame:
+    """Add to ``(id, match_id)`` pairs both users' details, and their score and overlap in all and in their cores."""
+    details = ["uid", "leader", "n_members"]
+    columns = ["id", *details, "codes", "n_common", *(["weights"] if index.weighted else [])]
     ours = seekers.users.select(columns)
+    theirs = index.users.selectExpr(*(f"{name} AS match_{name}" for name in columns))
+    kept = [*pairs.columns, *details, *(f"match_{name}" for name in details)]
     # The first join leaves the copies of a vocabulary side by side, where they compress; the second need not sort them.
     both = pairs.join(ours.hint("merge"), "id").join(theirs.hint("shuffle_hash"), "match_id")
-    # Exploding a one-element array keeps the optimizer from repeating the intersection in later filters.
-    return both.selectExpr("*", "explode(array(array_intersect(codes, match_codes))) AS shared")
 
-
-def _scores(shared: str, index: Profiles) -> list[str]:
-    """SQL for the ``score`` and ``overlap`` that an array of shared word codes is worth."""
-    score = f"bigint(size({shared}))"
     if index.weighted:
-        score = f"""aggregate({shared}, 0L, (sum, code) -> sum + least(
-            weights[array_position(codes, code) - 1], match_weights[array_position(match_codes, code) - 1]))"""
-    return [f"{score} AS score", f"bigint(size({shared})) AS overlap"]
+        weight = "least(weights[pos], match_weights[array_position(match_codes, code) - 1])"
+        return (
+            both.selectExpr("*", "explode(array_intersect(codes, match_codes)) AS code")
+            .selectExpr("*", "array_position(codes, code) - 1 AS pos")
+            .selectExpr(*kept, f"{weight} AS weight", "pos < n_common AS in_core")
+            .groupBy(kept)
+            .agg(
+                F.expr("sum(weight) AS score"),
+                F.expr("count(*) AS overlap"),
+                F.expr("sum(if(in_core, weight, 0)) AS core_score"),
+                F.expr("count_if(in_core) AS core_overlap"),
+            )
+        )
+    in_core = "array_intersect(slice(codes, 1, n_common), shared)"
+    return (
+        # Exploding a one-element array keeps the optimizer from repeating the intersection in later filters.
+        both.selectExpr("*", "explode(array(array_intersect(codes, match_codes))) AS shared")
+        .selectExpr(*kept, "bigint(size(shared)) AS overlap", f"bigint(size({in_core})) AS core_overlap")
+        .selectExpr("*", "overlap AS score", "core_overlap AS core_score")
+    )

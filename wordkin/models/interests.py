@@ -1,18 +1,18 @@
 """Interest groups and topics over vocabularies.
 
 MLlib's k-means and online LDA hold dense vectors over all words on one machine. Here the per-word vectors are a table
-like any other, and only one number per group is ever collected.
+like any other, which is broadcast only while it is small.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.lists import SEPARATOR
 from wordkin.functions.vectors import column_totals, literals, scaled_to_sum, vector
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import splittable
+from wordkin.operators.partitioning import broadcast_if_small, spread
 from wordkin.sources.scratch import materialize
 
 PROPAGATION_STEPS = 3
@@ -48,7 +48,7 @@ def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.04)
     sizes = column_totals(users, k, lambda i: f"cluster_id = {i}")
     while True:
         mean = vector(k, lambda i: f"sum(if(cluster_id = {i}, value, 0)) / {max(int(sizes[i]), 1)}")
-        means = materialize(_unit_vectors(users).groupBy("word").agg(mean.alias("means")))
+        means = materialize(_held_words(users).groupBy("word").agg(mean.alias("means")))
         measured = materialize(
             users.join(_distances(users, means, k), "uid")
             .withColumn("distance", F.expr("distances[cluster_id]"))
@@ -63,21 +63,24 @@ def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.04)
 
 def assign_clusters(edges: DataFrame, means: DataFrame, k: int = 10) -> DataFrame:
     """``(uid, cluster_id, distance)`` for users whom the saved ``means`` were not fitted on."""
-    nearest = _distances(_vocabularies(edges), means, k)
+    nearest = _distances(materialize(_vocabularies(edges)), means, k)
     return nearest.selectExpr("uid", "nearest AS cluster_id", "distances[nearest] AS distance")
 
 
-def fit_topics(edges: DataFrame, k: int = 10, iterations: int = 5) -> TopicModel:
+def fit_topics(edges: DataFrame, k: int = 10, iterations: int = 4) -> TopicModel:
     """Smoothed probabilistic latent semantic analysis, fitted by expectation maximization."""
     users = _rough_groups(edges, k).withColumn("shares", vector(k, lambda i: f"0.8 * shares[{i}] + 0.2 / {k}"))
-    blamed = users.select("uid", F.explode("words").alias("word"), "shares")
+    topics = _topics(_held_words(users), k)
     for _ in range(iterations):
-        joint = blamed.drop("shares").join(_mixtures(blamed, k), "uid").join(_topics(blamed, k), "word")
-        joint = joint.select("uid", "word", vector(k, lambda i: f"mixture[{i}] * topics[{i}]").alias("shares"))
-        blamed = materialize(scaled_to_sum(joint, "shares", k))
+        joint = _held_words(users).join(topics, "word")
+        joint = joint.select("uid", "word", vector(k, lambda i: f"shares[{i}] * topics[{i}]").alias("shares"))
+        explained = scaled_to_sum(joint, "shares", k)
+        counts = explained.groupBy("uid").agg(_summed_shares(k, USER_SMOOTHING).alias("shares"))
+        users = materialize(users.drop("shares").join(scaled_to_sum(counts, "shares", k), "uid"))
+        topics = _topics(explained, k)
     return TopicModel(
-        _mixtures(blamed, k).select("uid", F.posexplode("mixture").alias("topic_id", "weight")),
-        _topics(blamed, k).select("word", F.posexplode("topics").alias("topic_id", "weight")),
+        users.select("uid", F.posexplode("shares").alias("topic_id", "weight")),
+        topics.select("word", F.posexplode("topics").alias("topic_id", "weight")),
     )
 
 
@@ -101,11 +104,10 @@ def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
     users = materialize(users)
     for _ in range(PROPAGATION_STEPS):
         sizes = literals(size + 1 for size in column_totals(users, k, lambda i: f"shares[{i}]"))
-        held = users.select("uid", F.explode("words").alias("word"), "shares")
-        sums = vector(k, lambda i: f"sum(shares[{i}])")
-        words = held.groupBy("word").agg(F.count("*").alias("n"), sums.alias("sums"))
+        held = _held_words(users)
+        words = held.groupBy("word").agg(F.count("*").alias("n"), _summed_shares(k).alias("sums")).where("n > 1")
         heard = (
-            held.join(splittable(words.where("n > 1")), "word")
+            held.join(broadcast_if_small(materialize(words)), "word")
             .groupBy("uid")
             .agg(vector(k, lambda i: f"sum(sums[{i}] / (n - 1))").alias("heard"), F.expr("sum(1 / (n - 1)) AS echo"))
         )
@@ -116,25 +118,26 @@ def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
     return users
 
 
-def _unit_vectors(users: DataFrame) -> DataFrame:
-    return users.selectExpr("*", "1 / sqrt(size(words)) AS value").withColumn("word", F.explode("words"))
+def _held_words(users: DataFrame) -> DataFrame:
+    """One row per user and word. ``value`` is the word's entry in the user's vector of length 1."""
+    return spread(users, "uid").selectExpr("*", "1 / sqrt(size(words)) AS value").withColumn("word", F.explode("words"))
+
+
+def _summed_shares(k: int, smoothing: float = 0) -> Column:
+    return vector(k, lambda i: f"sum(shares[{i}]) + {smoothing}")
 
 
 def _distances(users: DataFrame, means: DataFrame, k: int) -> DataFrame:
     """``(uid, distances, nearest)``. An empty cluster is infinitely far away."""
     norms = literals(norm or float("inf") for norm in column_totals(means, k, lambda i: f"means[{i}] * means[{i}]"))
     squared = vector(k, lambda i: f"greatest(1 - 2 * coalesce(sum(value * means[{i}]), 0) + {norms[i]}, 0)")
-    distances = _unit_vectors(users).join(means, "word", "left").groupBy("uid").agg(squared.alias("distances"))
+    products = _held_words(users).join(broadcast_if_small(means), "word", "left")
+    distances = products.groupBy("uid").agg(squared.alias("distances"))
     return distances.withColumn("nearest", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
 
 
-def _mixtures(blamed: DataFrame, k: int) -> DataFrame:
-    counts = vector(k, lambda i: f"sum(shares[{i}]) + {USER_SMOOTHING}")
-    return scaled_to_sum(blamed.groupBy("uid").agg(counts.alias("mixture")), "mixture", k)
-
-
-def _topics(blamed: DataFrame, k: int) -> DataFrame:
-    counts = vector(k, lambda i: f"sum(shares[{i}]) + {WORD_SMOOTHING}")
-    words = materialize(blamed.groupBy("word").agg(counts.alias("counts")))
+def _topics(explained: DataFrame, k: int) -> DataFrame:
+    """``(word, topics)``: each word's probability in each topic, from the topics' shares in each use of a word."""
+    words = materialize(explained.groupBy("word").agg(_summed_shares(k, WORD_SMOOTHING).alias("counts")))
     totals = literals(column_totals(words, k, lambda i: f"counts[{i}]"))
-    return words.select("word", vector(k, lambda i: f"counts[{i}] / {totals[i]}").alias("topics"))
+    return broadcast_if_small(words.select("word", vector(k, lambda i: f"counts[{i}] / {totals[i]}").alias("topics")))

@@ -27,7 +27,12 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a set of keys and broadcast it if it fits, which spares the table that it filters a shuffle."""
-    size = keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(keys) if (size or 0) <= max_bytes else never_broadcast(keys)
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of strings, numbers and arrays of numbers, and mark it for broadcast if it fits.
+
+    Adaptive execution would find that out too, but only after shuffling the large table that this one is joined to.
+    """
+    sizes = {"string": "octet_length(`{}`)", "array": "8 * size(`{}`)"}
+    fields = (f"coalesce({sizes.get(kind.partition('<')[0], '0').format(name)}, 0) + 8" for name, kind in rows.dtypes)
+    n_bytes = rows.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES} + {' + '.join(fields)}), 0)").first()[0]
+    return F.broadcast(rows) if n_bytes <= max_bytes else never_broadcast(rows)
