@@ -12,22 +12,22 @@ from wordkin.session import build_session
 from wordkin.sources.corpus import TABLES
 from wordkin.sources.store import Store
 
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.default.parallelism": "3",
         # Far from UTC, so that a result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        # The tests run many short queries, which the optimizing compiler would only slow down.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-            " -XX:+IgnoreUnrecognizedVMOptions"
-        ),
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
