@@ -26,8 +26,8 @@ def lines_frame(spark, texts):
 
 
 def test_only_exactly_one_object_is_well_formed(spark):
-    judged = lines_frame(spark, OBJECTS + NOT_OBJECTS).select("line", is_json_object(F.col("line")))
-    assert dict(judged.collect()) == dict.fromkeys(OBJECTS, True) | dict.fromkeys(NOT_OBJECTS, False)
+    classified = lines_frame(spark, OBJECTS + NOT_OBJECTS).select("line", is_json_object(F.col("line")))
+    assert dict(classified.collect()) == dict.fromkeys(OBJECTS, True) | dict.fromkeys(NOT_OBJECTS, False)
 
 
 def test_a_wrongly_typed_field_leaves_the_others_intact(spark):

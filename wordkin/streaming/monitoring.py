@@ -32,7 +32,7 @@ def watch_health(feed: DataFrame, store: Store, run: Run, box: Box = WORLD) -> S
         .when(~box.contains(F.col("lon"), F.col("lat")), "unlocated")
         .otherwise("published")
     )
-    judged = parse_posts(feed, "payload", "text STRING, timestamp_ms STRING").select(
+    classified = parse_posts(feed, "payload", "text STRING, timestamp_ms STRING").select(
         floor_to(received, HOUR_MS).alias("hour_ms"),
         fate.alias("fate"),
         (epoch_millis(F.col("timestamp_ms")) < received - LATE_AFTER_MS).alias("late"),
@@ -49,7 +49,7 @@ def watch_health(feed: DataFrame, store: Store, run: Run, box: Box = WORLD) -> S
         load.upsert(tables.FEED_HEALTH, counts)
         load.append(tables.BROKEN_MESSAGES, batch.where("broken IS NOT NULL").select("broken.*").hint("rebalance"))
 
-    return run.load(judged, store, apply)
+    return run.load(classified, store, apply)
 
 
 def count_window_words(
