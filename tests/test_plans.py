@@ -50,9 +50,10 @@ def test_a_hot_key_is_split_when_it_meets_its_own_total(spark, settings, prepare
 
 
 @pytest.mark.parametrize("max_bytes, join", [(2000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, max_bytes, join):
+def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, monkeypatch, max_bytes, join):
+    monkeypatch.setattr("wordkin.operators.partitioning.MAX_BROADCAST_BYTES", max_bytes)
     small = frame(spark, [(1, "x" * 500, [0.0] * 100), (2, None, None)], "id BIGINT, word STRING, means ARRAY<DOUBLE>")
-    assert join in plan_of(spark.range(5).join(broadcast_if_small(small, max_bytes), "id"))
+    assert join in plan_of(spark.range(5).join(broadcast_if_small(small), "id"))
 
 
 def test_a_crowd_of_copies_and_a_popular_word_do_not_multiply(spark):

@@ -1,10 +1,19 @@
 """Steering how Spark distributes a step where its own size estimates would mislead it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES = 40
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 256
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(materialized: DataFrame, *keys: str) -> DataFrame:
@@ -13,6 +22,11 @@ def spread(materialized: DataFrame, *keys: str) -> DataFrame:
     return materialized.repartition(max(n_cores, materialized.rdd.getNumPartitions()), *keys)
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that adaptive execution may not merge, however small they look."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows that may crowd on one key.
 
@@ -27,12 +41,52 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of strings, numbers and arrays of numbers, and mark it for broadcast if it fits.
+def fits_broadcast(materialized: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to send to every executor."""
+    row_bytes = ROW_OVERHEAD_BYTES + sum(_bytes_of(F.col(field.name), field.dataType) for field in materialized.schema)
+    return (materialized.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_of(element, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
+def broadcast_if_small(materialized: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits, and for a shuffle join otherwise.
 
     Adaptive execution would find that out too, but only after shuffling the large table that this one is joined to.
     """
-    sizes = {"string": "octet_length(`{}`)", "array": "8 * size(`{}`)"}
-    fields = (f"coalesce({sizes.get(kind.partition('<')[0], '0').format(name)}, 0) + 8" for name, kind in rows.dtypes)
-    n_bytes = rows.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES} + {' + '.join(fields)}), 0)").first()[0]
-    return F.broadcast(rows) if n_bytes <= max_bytes else never_broadcast(rows)
+    return F.broadcast(materialized) if fits_broadcast(materialized) else never_broadcast(materialized)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may crowd on some keys, with a materialized table that has few rows per key.
+
+    Its column ``n_rows`` says about how many of ``rows`` have the key, and depends on the key alone. The rows of the
+    most crowded keys are dealt over many tasks, each of which gets a copy of the key's side of ``per_key``.
+    """
+    most = F.lit(shuffle_partitions(rows.sparkSession))
+    n_salts = F.least(F.greatest(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(1)), most).cast("int")
+    hot = per_key.where(n_salts > 1).orderBy(F.desc("n_rows"), *keys).limit(MAX_HOT_KEYS)
+    hot = hot.select(*keys, n_salts.alias("_n_salts")).distinct()
+    salt = F.spark_partition_id() % F.coalesce("_n_salts", F.lit(1))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_n_salts")
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``salted_join``, but without any shuffle of ``rows`` where ``per_key`` is measured to fit a broadcast."""
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, how)
