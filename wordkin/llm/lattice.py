@@ -40,12 +40,13 @@ class LatticeHash:
 
     A vector also probes the cells behind the ``probes`` faces that it is closest to. Projections are scaled so that
     two vectors right at the cosine threshold differ by ``noise`` per coordinate, whatever the threshold and dimension.
-    With the defaults, such a pair meets in a table about 6 times in 10 and is missed by all about once in 10,000,
-    closer pairs far less often. Each further block makes unrelated vectors meet some 100 times more rarely.
+    With the defaults, such a pair meets in half of the tables and is missed by all about once in 5,000, closer pairs
+    far less often. Of unrelated pairs in 64 dimensions, one in two million meets. For a far larger label, add a block,
+    which makes that some 40 times rarer, and half as many tables again.
     """
 
-    tables: int = 10
-    blocks: int = 3
+    tables: int = 12
+    blocks: int = 4
     probes: int = 4
     noise: float = 0.09
     seed: int = 8
