@@ -35,7 +35,7 @@ class Training:
     """
 
     min_texts: int = 2
-    prior: float = 2.0
+    prior: float = 4.0
     iterations: int = 60
     max_documents: int = 12_000
     max_bytes: int = 48 << 20
