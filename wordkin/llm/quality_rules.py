@@ -21,7 +21,7 @@ from wordkin.llm.expressions import fields, let
 from wordkin.operators.partitioning import lookup_join
 from wordkin.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+OTHER_SPACE = r"[\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 SKETCHES_PER_GROUP = 256
@@ -104,12 +104,16 @@ def measure(text: Column) -> Column:
         )
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(COUNTS, values)))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Splitting at a single character is several times faster than matching words.
+    spaced = F.regexp_replace(text, OTHER_SPACE, " ")
+    all_words = F.array_remove(F.split(spaced, " "), "")
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
+    """Windows are compared by 64-bit hashes. A text of a million words has a false match once in 30 million."""
+
     def repeated_starts(ordered: Column) -> Column:
         def is_repeated(own: Column, i: Column) -> Column:
             return own["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
@@ -125,8 +129,11 @@ def _words_in_repeated_windows(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(ordered, repeated_starts), covered)).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    all_windows = F.transform(firsts, lambda first: F.array_join(F.slice(words, first, WINDOW_WORDS), " "))
+    def windows_of(hashes: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(hashes) - WINDOW_WORDS)
+        return F.transform(firsts, lambda first: F.xxhash64(*(hashes[first + i] for i in range(WINDOW_WORDS))))
+
+    all_windows = let(F.transform(words, lambda word: F.xxhash64(word)), windows_of)
     return F.when(F.size(words) > WINDOW_WORDS, let(all_windows, count)).otherwise(0)
 
 
