@@ -46,4 +46,6 @@ def fit_on_sample(
         yield ([saved.getvalue()],)
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"))
-    return dict(np.load(io.BytesIO(tasks.map_partitions(ordered, run, "model BINARY").collect()[0]["model"])))
+    models = tasks.map_partitions(ordered, run, "model BINARY").collect()
+    # Spark starts no task for a sample that it knows to be empty.
+    return dict(np.load(io.BytesIO(models[0]["model"]))) if models else learn(pa.array([], pa.string()), np.empty(0))
