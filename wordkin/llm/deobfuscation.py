@@ -152,25 +152,28 @@ class _Choices:
         self.lookalikes = signs[is_lookalike | (np.isin(marks, [*map(ord, INNER_LOOKALIKES)]) & has_after)]
         self.fillers = signs[np.isin(marks, [*map(ord, FILLERS)]) & has_before & has_after]
 
+        # A character can repeat the one before it across fillers.
         is_solid[self.lookalikes] = True
-        self.is_repeat = is_solid & (points == np.roll(points, 1))
-        self.is_long_repeat = self.is_repeat & (np.roll(self.is_repeat, 1) | np.roll(self.is_repeat, -1))
+        rest = np.delete(np.arange(len(points)), self.fillers)
+        repeats = is_solid[rest] & (points[rest] == np.roll(points[rest], 1))
+        is_long = np.roll(repeats, 1) | np.roll(repeats, -1)
+        self.doubles, self.repeats = rest[repeats & ~is_long], rest[repeats & is_long]
 
     @property
     def is_disguise(self) -> np.ndarray:
         """All choices but doubled letters, which plain words have too."""
-        found = self.is_long_repeat.copy()
-        found[self.lookalikes] = found[self.fillers] = True
+        found = np.zeros(len(self.points), bool)
+        found[self.lookalikes] = found[self.fillers] = found[self.repeats] = True
         return found
 
     def lattice(self) -> _Lattice:
         literal_costs = np.zeros(len(self.points))
         literal_costs[self.lookalikes] = LITERAL_SIGN_COST
-        repeats = np.flatnonzero(self.is_repeat)
         arcs = [
             (np.arange(len(self.points)), self.points, literal_costs),
             (self.fillers, -1, np.where(self.points[self.fillers] == ord(" "), SPACE_COST, FILLER_COST)),
-            (repeats, -1, np.where(self.is_long_repeat[repeats], REPEAT_COST, DOUBLE_COST)),
+            (self.doubles, -1, DOUBLE_COST),
+            (self.repeats, -1, REPEAT_COST),
         ]
         for sign, letters in (LOOKALIKES | INNER_LOOKALIKES).items():
             found = self.lookalikes[self.points[self.lookalikes] == ord(sign)]
