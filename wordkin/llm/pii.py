@@ -135,7 +135,8 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         F.bit_xor(F.xxhash64("digest")).alias("entity"),
     )
     recurring = materialize(entities.where(F.col("n_rows") >= policy.min_texts))
-    return materialize(lookup_join(named, recurring, ["spelling"]).select("digest", "entity", "n_with_entity").distinct())
+    mentions = lookup_join(named, recurring, ["spelling"])
+    return materialize(mentions.select("digest", "entity", "n_with_entity").distinct())
 
 
 def _revealing(docs: DataFrame, mentioning: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
@@ -147,7 +148,8 @@ def _revealing(docs: DataFrame, mentioning: DataFrame, n_docs: int, policy: Poli
     # One count serves both purposes: the rows without an entity stand for the corpus as a whole.
     corpus = docs.select(documents.text(), F.lit(1).alias("n_copies"))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), 0))
-    uses = corpus.unionByName(mentioning, allowMissingColumns=True).withColumn("term", F.explode(let(terms, with_stems)))
+    uses = corpus.unionByName(mentioning, allowMissingColumns=True)
+    uses = uses.withColumn("term", F.explode(let(terms, with_stems)))
     counts = uses.groupBy("entity", "n_with_entity", "term").agg(
         F.sum("n_copies").alias("n"), F.count("*").alias("n_texts")
     )

@@ -31,7 +31,7 @@ def map_partitions(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(chunk for batch in batches for chunk in chunks(batch)):
-            yield pa.record_batch([pa.array(values, kind) for values, kind in zip(columns, fields.types)], schema=fields)
+            yield pa.record_batch(list(map(pa.array, columns, fields.types)), schema=fields)
 
     return rows.mapInArrow(run, schema)
 
