@@ -53,13 +53,17 @@ def test_distances_with_two_hubs(spark, max_hops):
     assert bag(graphs.distances(frame(spark, edges, EDGE), frame(spark, pairs, EDGE), max_hops)) == bag(expected)
 
 
-@pytest.mark.parametrize("chain, scan_limit", [(12, 0), (3000, 5000)])
-def test_greedy_matching_with_ties_and_a_chain(spark, chain, scan_limit):
+def test_greedy_matching_with_ties(spark):
     chance = random.Random(12)
     pairs = {tuple(sorted(chance.sample(range(60), 2))) for _ in range(150)}
-    edges = [(a, b, chance.randrange(3)) for a, b in pairs] + [(n, n + 1, 1) for n in range(100, 100 + chain)]
-    found = graphs.greedy_matching(frame(spark, edges, f"{EDGE}, weight INT"), small_enough=0, scan_limit=scan_limit)
-    assert bag(found) == bag(scan_greedily(edges))
+    edges = [(a, b, chance.randrange(3)) for a, b in pairs] + [(n, n + 1, 1) for n in range(59, 72)]
+    assert bag(graphs.greedy_matching(frame(spark, edges, f"{EDGE}, weight INT"))) == bag(scan_greedily(edges))
+
+
+def test_greedy_matching_settles_a_long_chain_in_many_tasks(spark):
+    found = graphs.greedy_matching(spark.range(200_000).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight"))
+    assert sorted(found.toArrow()["src"].to_pylist()) == list(range(0, 200_000, 2))
+    assert found.rdd.getNumPartitions() > 1
 
 
 def test_one_to_one_pairing(spark, data_dir, duck):

@@ -6,16 +6,15 @@ with each other. Every loop checkpoints its state.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordkin.operators.grouping import top_per_group
 from wordkin.operators.partitioning import splittable
 from wordkin.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 MAX_UNION_PARTS = 32
-MAX_SCANNED_EDGES = 2_000_000
-STALLED_SHARE = 0.8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -46,47 +45,45 @@ def _is_star_forest(downward: DataFrame) -> bool:
     return nodes.where(F.col("inner")).isEmpty()
 
 
-def greedy_matching(edges: DataFrame, small_enough: int = 1000, scan_limit: int = MAX_SCANNED_EDGES) -> DataFrame:
+def greedy_matching(edges: DataFrame) -> DataFrame:
     """The distinct ``(src, dst, weight)`` edges that a scan by falling weight, then by ends, would pick.
 
-    An edge that comes first at both of its ends is certain to be picked, so each pass takes all such edges at once.
-    That settles most edges quickly, but only two at a time on a chain in scan order. So one task scans what is left
-    once that is ``small_enough``, or once the passes stall with at most ``scan_limit`` edges to go.
+    Each pass takes all edges that are certain to be picked, and removes the edges that touch them.
     """
     remaining = materialize(edges.select("src", "dst", "weight"))
-    n_remaining, picked = remaining.count(), []
-    while True:
-        certain = materialize(
-            remaining.selectExpr("explode(array(src, dst)) AS node", "struct(-weight AS cost, src, dst) AS edge")
-            .groupBy("node")
-            .agg(F.min("edge").alias("edge"))
-            .groupBy("edge")
-            .count()
-            .where("count = 2")
-            .selectExpr("edge.src", "edge.dst", "-edge.cost AS weight")
-        )
+    picked = [remaining.limit(0)]
+    while not remaining.isEmpty():
+        certain = _certain_picks(remaining)
         picked.append(certain)
         if len(picked) > MAX_UNION_PARTS:
             picked = [materialize(reduce(DataFrame.union, picked).hint("rebalance"))]
         taken = certain.selectExpr("explode(array(src, dst))")
         remaining = remaining.join(taken.toDF("dst"), "dst", "left_anti").join(taken.toDF("src"), "src", "left_anti")
         remaining = materialize(remaining)
-        n_before, n_remaining = n_remaining, remaining.count()
-        if n_remaining <= (scan_limit if n_remaining > STALLED_SHARE * n_before else small_enough):
-            return reduce(DataFrame.union, [*picked, _scan_greedily(remaining)])
-
-
-def _scan_greedily(edges: DataFrame) -> DataFrame:
-    def scan(batches):
-        taken = set()
-        for batch in batches:
-            free = []
-            for ends in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                free.append(taken.isdisjoint(ends))
-                taken.update(ends if free[-1] else ())
-            yield batch.filter(free)
-
-    return edges.repartition(1).sortWithinPartitions(F.desc("weight"), "src", "dst").mapInArrow(scan, edges.schema)
+    return reduce(DataFrame.union, picked)
+
+
+def _certain_picks(edges: DataFrame) -> DataFrame:
+    """The edges that no earlier edge touches, and every other edge of the chains that hang from those.
+
+    An edge that just one earlier edge touches is picked exactly if that one is not. Pointer jumping follows such
+    edges back, doubling its stride each time, so a chain takes a logarithmic number of steps.
+    """
+    ends = edges.selectExpr("explode(array(src, dst)) AS node", "struct(-weight AS cost, src, dst) AS edge")
+    chains = materialize(
+        top_per_group(ends, ["node"], ["edge"], 2)
+        .withColumn("earlier", F.lag("edge").over(Window.partitionBy("node").orderBy("edge")))
+        .groupBy("edge")
+        .agg(F.max("earlier").alias("earlier"), F.expr("count(*) = 2 AND count(earlier) < 2 AS is_chained"))
+        .where(F.col("is_chained"))
+        .selectExpr("edge", "earlier", "earlier IS NOT NULL AS opposite")
+    )
+    while not chains.where("earlier IS NOT NULL").isEmpty():
+        # An edge that hangs from an undecided one finds no row here, and waits for a later pass.
+        jumps = chains.alias("near").join(chains.alias("far"), F.expr("coalesce(near.earlier, near.edge) = far.edge"))
+        opposite = "near.opposite != (far.opposite AND near.earlier IS NOT NULL)"
+        chains = materialize(jumps.selectExpr("near.edge", "far.earlier", f"{opposite} AS opposite"))
+    return chains.where("NOT opposite").selectExpr("edge.src", "edge.dst", "-edge.cost AS weight")
 
 
 def distances(edges: DataFrame, pairs: DataFrame, max_hops: int) -> DataFrame:
