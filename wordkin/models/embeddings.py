@@ -1,51 +1,35 @@
-"""Word vectors from the company that words keep, and matches between users whose words point the same way.
+"""Word vectors from the company that words keep, and the direction in which each user's words point.
 
 The vectors come from reflective random indexing (Cohen et al., 2010): a post is the sum of its words, and a word the
 sum of its posts. That is two joins and two sums per pass, with no table of word pairs and no model on one machine.
 """
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordkin.functions.vectors import column_totals, literals, scaled_to_length, total, vector
+from wordkin.functions.vectors import column_totals, literals, scaled_to_length, vector
 from wordkin.operators import vocabulary
-from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import never_broadcast, splittable
+from wordkin.operators.partitioning import never_broadcast
 from wordkin.sources.scratch import materialize
 
-# The block search travels with the tasks, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DIMENSIONS = 48
-MIN_POSTS = 2
-HASH_TABLES = 6
-USERS_PER_BLOCK = 512
 
 
 def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 1) -> DataFrame:
-    """``(word, rarity, vector)`` for the terms of at least two distinct posts. Vectors have length 1."""
+    """``(word, rarity, vector)`` for every term. Vectors have length 1."""
     posts = pared.where("uid IS NOT NULL").withColumn("post", F.xxhash64("uid", "tweet", "udesc"))
     uses = materialize(vocabulary.term_occurrences(posts.dropDuplicates(["post"]), rules, ["post"]).distinct())
     n_posts = uses.select("post").distinct().count()
-    rarities = materialize(
-        uses.groupBy("word")
-        .count()
-        .where(F.col("count") >= MIN_POSTS)
-        .select("word", F.log1p(n_posts / F.col("count")).alias("rarity"))
-    )
+    # A word says something of a post only through the other posts that it is in.
+    weights = [f"log1p({n_posts} / count) AS rarity", f"log1p({n_posts} / count) * (1 - 1 / count) AS telling"]
+    rarities = materialize(uses.groupBy("word").count().selectExpr("word", *weights))
     signs = vector(DIMENSIONS, lambda i: f"float(getbit(bits, {i}) * 2 - 1)")
-    words = rarities.withColumn("bits", F.xxhash64("word")).select("word", "rarity", signs.alias("vector"))
+    words = rarities.withColumn("bits", F.xxhash64("word")).withColumn("vector", signs)
     for _ in range(passes):
-        contexts = uses.join(words, "word").groupBy("post").agg(_sum("rarity"))
+        contexts = uses.join(words, "word").groupBy("post").agg(_sum("telling"))
         by_word = never_broadcast(uses).join(contexts, "post").groupBy("word")
         words = _centred(by_word.agg(_sum("1"))).join(rarities, "word")
-    return words
+    return words.select("word", "rarity", "vector")
 
 
 def user_vectors(edges: DataFrame, word_vectors: DataFrame) -> DataFrame:
@@ -54,32 +38,6 @@ def user_vectors(edges: DataFrame, word_vectors: DataFrame) -> DataFrame:
     return _centred(weighted.groupBy("uid").agg(_sum("weight")))
 
 
-def nearest_users(vectors: DataFrame, k: int, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
-    """``(uid, match_uid, similarity, match_rank)``: about the ``k`` nearest users by cosine.
-
-    Users whose vectors agree in some signs share a block, under several choices of signs. Blocks have a bounded size,
-    a crowded one being split, and yield only each user's best ``k``.
-    """
-    n_signs = max(math.ceil(math.log2(max(vectors.count(), 1) / users_per_block)), 0)
-
-    def bucket(table: int):
-        first = table * DIMENSIONS // HASH_TABLES
-        signs = total(n_signs, lambda i: f"if(vector[{(first + i) % DIMENSIONS}] > 0, {2**i}L, 0L)") if n_signs else 0
-        return F.lit(table) + signs * HASH_TABLES
-
-    hashed = materialize(vectors.withColumn("bucket", F.explode(F.array(*map(bucket, range(HASH_TABLES))))))
-    parts = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * users_per_block)).alias("n_parts"))
-    found = (
-        hashed.join(splittable(parts), "bucket")
-        .withColumn("part", F.pmod(F.xxhash64("uid", "bucket"), "n_parts"))
-        .groupBy("bucket", "part")
-        .applyInPandas(lambda block: _nearest_in_block(block, k), "uid STRING, match_uid STRING, similarity DOUBLE")
-        .groupBy("uid", "match_uid")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return top_per_group(found, ["uid"], [F.desc("similarity"), "match_uid"], k, rank="match_rank")
-
-
 def _sum(weight: str) -> Column:
     return vector(DIMENSIONS, lambda i: f"float(sum(vector[{i}] * {weight}))").alias("vector")
 
@@ -91,16 +49,3 @@ def _centred(rows: DataFrame) -> DataFrame:
     mean = literals(value / (count + 1) for value in sums)
     centred = rows.withColumn("vector", vector(DIMENSIONS, lambda i: f"vector[{i}] - {mean[i]}"))
     return materialize(scaled_to_length(centred, "vector", DIMENSIONS))
-
-
-def _nearest_in_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    block = block.sort_values("uid")
-    uids, vectors = block["uid"].to_numpy(), np.stack(block["vector"]).astype(float)
-    similarity = np.clip(vectors @ vectors.T, -1, 1)
-    np.fill_diagonal(similarity, -np.inf)
-    everyone, found = np.arange(len(block)), []
-    for _ in range(min(k, len(block) - 1)):
-        best = similarity.argmax(1)
-        found.append(pd.DataFrame({"uid": uids, "match_uid": uids[best], "similarity": similarity[everyone, best]}))
-        similarity[everyone, best] = -np.inf
-    return pd.concat(found) if found else pd.DataFrame()
