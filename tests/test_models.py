@@ -2,15 +2,17 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import RULES, bag, edge_frame, frame, post, read_rows
 from wordkin import tables
 from wordkin.jobs import training
-from wordkin.models import embeddings, field_weights, interests, recommendations, tagger
+from wordkin.models import embeddings, field_weights, interests, neighbours, recommendations, tagger
 from wordkin.plans import common_sql, matches_sql, models, models_sql, vocabularies_sql
 from wordkin.plans.vocabularies import approx_word_audience
 from wordkin.sources import schemas
+from wordkin.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,34 @@ def test_clusters_are_settled_and_keep_matches_together(spark, data_dir, vocabul
     assert lift({row.uid: row.cluster_id for row in found}) >= 0.4
 
 
+def test_clusters_stay_settled_and_keep_matches_together_among_ten_times_the_users(spark, samples, tmp_path):
+    rows = read_rows(samples / "sf0.1", "stored_user_vocab")
+    held = [(n, word) for n, row in enumerate(rows) for word in sorted(set((row["words"] or "").split("|")) - {""})]
+    sample, chance = pd.DataFrame(held, columns=["uid", "word"]), np.random.default_rng(16)
+    # Each copy has its own circles and rare words. The common words are shared, and dealt anew among its users.
+    is_common, copies = sample.groupby("word")["uid"].transform("size") >= 64, []
+    for copy in range(10):
+        copies.append(pd.DataFrame({"uid": sample["uid"] + copy * len(rows), "word": sample["word"] + f"-{copy}"}))
+        copies[-1].loc[is_common, "word"] = chance.permutation(sample["word"][is_common])
+    edges = pd.concat(copies).drop_duplicates()
+    edges.to_parquet(tmp_path / "edges", index=False)
+    found = interests.cluster_users(spark.read.parquet(str(tmp_path / "edges")))
+    cluster = found.assignments.toArrow().sort_by("uid")["cluster_id"].to_numpy()
+
+    user, word = (pd.factorize(edges[column], sort=True)[0] for column in ("uid", "word"))
+    value, sizes = np.bincount(user)[user] ** -0.5, np.bincount(cluster)
+    means = [np.bincount(word, value * (cluster[user] == i)) / size for i, size in enumerate(sizes)]
+    distances = np.array([mean @ mean - 2 * np.bincount(user, value * mean[word]) for mean in means])
+    assert len(cluster) > 20_000
+    assert np.mean(np.choose(cluster, distances) <= distances.min(axis=0) + 1e-6) >= 0.95
+
+    def best_match(seeker: int) -> int:
+        return np.bincount(user[np.isin(word, word[user == seeker]) & (user != seeker)], minlength=1).argmax()
+
+    together = [cluster[seeker] == cluster[best_match(seeker)] for seeker in range(0, len(cluster), 50)]
+    assert np.mean(together) - ((sizes / len(cluster)) ** 2).sum() >= 0.2
+
+
 def test_saved_means_place_new_users(spark, store):
     known = {f"{theme}{n}": {f"{theme}-{(n + step) % 5}" for step in range(4)} for theme in "ab" for n in range(8)}
     clusters = {row.uid: row.cluster_id for row in training.cluster_users(edge_frame(spark, known), store).collect()}
@@ -154,16 +184,22 @@ def test_semantic_matches_talk_to_each_other_more_than_strangers(spark, data_dir
     n_users = len({row.uid for row in found})
     by_chance = len(talking) / (n_users * (n_users - 1) / 2)
     assert len(found) == 3 * n_users
+    assert [(n_users,)] == duck.sql(f"SELECT count(DISTINCT uid) FROM {common_sql.EDGES}").fetchall()
     assert np.mean([frozenset(row[:2]) in talking for row in found]) > 5 * by_chance
 
 
-def test_block_search_finds_close_neighbours_beside_a_crowd_of_copies(spark):
+def test_the_nearest_users_are_found_among_twenty_thousand_beside_a_crowd_of_copies(spark):
     chance = np.random.default_rng(15)
-    centres = chance.normal(size=(100, embeddings.DIMENSIONS))[[*range(100), *range(100), *[0] * 100]]
-    centres[:100] += chance.normal(scale=0.2, size=(100, embeddings.DIMENSIONS))
-    rows = [(str(n), (vector / np.linalg.norm(vector)).tolist()) for n, vector in enumerate(centres)]
-    found = embeddings.nearest_users(frame(spark, rows, "uid STRING, vector ARRAY<FLOAT>"), 1, users_per_block=16)
-    assert found.where("similarity > 0.9").count() >= 295
+    centres = chance.normal(size=(2000, embeddings.DIMENSIONS))
+    vectors = np.repeat(centres, 10, axis=0) + chance.normal(scale=0.8, size=(20_000, embeddings.DIMENSIONS))
+    vectors = np.concatenate([vectors, np.repeat(vectors[:1], 3000, axis=0)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame(spark, [(str(n), vector) for n, vector in enumerate(vectors)], "uid STRING, vector ARRAY<FLOAT>")
+    found = neighbours.nearest_users(materialize(rows), 3).toArrow().to_pandas().astype({"uid": int})
+    assert len(found) == 3 * len(vectors)
+    judged = found[(found["uid"] < 20_000) & (found["uid"] % 20 == 0)]
+    third_best = np.partition(vectors[:20_000:20] @ vectors.T, -4, axis=1)[:, -4]
+    assert np.mean(judged["similarity"] >= third_best[judged["uid"] // 20] - 1e-6) >= 0.9
 
 
 def test_word_audience_estimates(spark, data_dir, duck):

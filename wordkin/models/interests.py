@@ -4,6 +4,7 @@ MLlib's k-means and online LDA hold dense vectors over all words on one machine.
 like any other, which is broadcast only while it is small.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.lists import SEPARATOR
 from wordkin.functions.vectors import column_totals, literals, scaled_to_sum, vector
+from wordkin.matching.profiles import COMMON_WORD_USERS
 from wordkin.operators.grouping import top_per_group
 from wordkin.operators.partitioning import broadcast_if_small, spread
 from wordkin.sources.scratch import materialize
@@ -19,6 +21,10 @@ PROPAGATION_STEPS = 3
 SHARPNESS = 8
 TINY = 1e-9
 
+# The shares of all users that later starts spread over the clusters, and when a start is given up.
+FOREGROUND_SHARES = (0.4, 0.3, 0.2)
+STALLED_SHARE = 0.93
+
 # Pseudo-counts that keep every topic possible for every user and word.
 USER_SMOOTHING = 0.1
 WORD_SMOOTHING = 0.01
@@ -40,25 +46,65 @@ class TopicModel:
     topics: DataFrame
 
 
-def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.04) -> Clustering:
-    """k-means over unit-length vocabulary vectors, until at most ``unsettled_share`` of the users would still move."""
-    users = _rough_groups(edges, k).selectExpr(
-        "uid", "words", "int(array_position(shares, array_max(shares)) - 1) AS cluster_id"
-    )
-    sizes = column_totals(users, k, lambda i: f"cluster_id = {i}")
-    while True:
+def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.045) -> Clustering:
+    """k-means over unit-length vocabulary vectors, until at most ``unsettled_share`` of the users would still move.
+
+    Among many users, plain k-means steps amplify chance differences in the most common words until those alone define
+    the clusters, and circles of interest are torn apart. So users first move by their other words only, which keeps the
+    common ones evenly spread. Plain steps are the last resort, if that settles from none of the starts.
+    """
+    for start in _starts(edges, k):
+        step, before = _Step.measure(start, k), 1.0
+        while unsettled_share < step.unsettled < STALLED_SHARE * before:
+            step, before = _Step.measure(step.moved_to("by_interests"), k), step.unsettled
+        if step.unsettled <= unsettled_share:
+            break
+    while step.unsettled > unsettled_share:
+        step = _Step.measure(step.moved_to("by_all_words"), k)
+    return Clustering(step.users.select("uid", "cluster_id", "distance"), step.means)
+
+
+@dataclass(frozen=True)
+class _Step:
+    """Clustered users with the clusters that they would move to, the means, and the share who have a nearer mean."""
+
+    users: DataFrame
+    means: DataFrame
+    unsettled: float
+
+    @classmethod
+    def measure(cls, users: DataFrame, k: int) -> "_Step":
+        def choice(first: int) -> str:
+            own, offered = f"distances[{first} + cluster_id]", f"slice(distances, {first + 1}, {k})"
+            nearest = f"int(array_position({offered}, array_min({offered})) - 1)"
+            return f"if({own} > array_min({offered}) + {TINY}, {nearest}, cluster_id)"
+
+        sizes = column_totals(users, k, lambda i: f"cluster_id = {i}")
         mean = vector(k, lambda i: f"sum(if(cluster_id = {i}, value, 0)) / {max(int(sizes[i]), 1)}")
-        means = materialize(_held_words(users).groupBy("word").agg(mean.alias("means")))
-        measured = materialize(
-            users.join(_distances(users, means, k), "uid")
-            .withColumn("distance", F.expr("distances[cluster_id]"))
-            .withColumn("next_id", F.expr(f"if(distance > array_min(distances) + {TINY}, nearest, cluster_id)"))
+        means = materialize(_held_words(users).groupBy("word").agg(mean.alias("means"), F.count("*").alias("n_users")))
+        # One pass measures the distances to the means, and to the means without the common words.
+        uncommon = f"if(n_users > {COMMON_WORD_USERS}, array_repeat(0D, {k}), means)"
+        both = means.selectExpr("word", f"concat(means, {uncommon}) AS means")
+        measured = users.join(_distances(users, both, 2 * k), "uid").selectExpr(
+            *users.columns, "distances[cluster_id] distance", f"{choice(0)} by_all_words", f"{choice(k)} by_interests"
         )
-        sizes = column_totals(measured, k, lambda i: f"next_id = {i}")
-        moving = measured.where("next_id != cluster_id").count()
-        if moving <= unsettled_share * sum(sizes):
-            return Clustering(measured.select("uid", "cluster_id", "distance"), means)
-        users = measured.selectExpr("uid", "words", "next_id AS cluster_id")
+        measured = materialize(measured)
+        unsettled = measured.selectExpr("coalesce(avg(int(by_all_words != cluster_id)), 0)").first()[0]
+        return cls(measured, means.drop("n_users"), unsettled)
+
+    def moved_to(self, choice: str) -> DataFrame:
+        return self.users.selectExpr("uid", "words", f"{choice} AS cluster_id")
+
+
+def _starts(edges: DataFrame, k: int) -> Iterator[DataFrame]:
+    """``(uid, words, cluster_id)``: even clusters, then ever smaller and so more distinct ones beside a large one."""
+    strongest = "int(array_position(shares, array_max(shares)) - 1)"
+    even = _rough_groups(edges, k).selectExpr("uid", "words", f"{strongest} AS cluster_id")
+    yield even
+    for share in FOREGROUND_SHARES:
+        chosen = even.where(F.col("cluster_id") < round(share * k)).selectExpr("uid", "explode(words) AS word")
+        small = _rough_groups(chosen, k).selectExpr("uid", f"{strongest} AS small_id")
+        yield materialize(even.join(small, "uid", "left").selectExpr("uid", "words", "ifnull(small_id, 0) cluster_id"))
 
 
 def assign_clusters(edges: DataFrame, means: DataFrame, k: int = 10) -> DataFrame:
