@@ -1,10 +1,18 @@
 """Strict JSON decoding and lossless encoding of messages."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The inside of a JSON string, and the next number or boolean that stands outside of all strings.
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+NEXT_LITERAL = rf'\G((?:"{STRING_BODY}"|[\s{{}}\[\]:,]|null)*+)([\w.+-]++)'
+
 
 def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
@@ -27,9 +35,75 @@ def is_json_object(text: Column) -> Column:
 def decode_json(text: Column, schema: str) -> Column:
     """The declared fields of a JSON object, or a null struct for any other text.
 
-    A wrongly typed field becomes null and leaves the others intact.
+    A wrongly typed field becomes null and leaves the others intact, except that a string field takes any value as its
+    JSON text. Of a repeated key the last value counts.
+
+    An ordinary text is parsed once, as a map entry between two keys that it cannot supply. Spark's parser would round a
+    number in a string field, and keep the earlier value of a repeated key if the last is wrongly typed. So the rare
+    text with either kind of value is decoded again, level by level.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+    fields, marker = StructType.fromDDL(schema), F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"entries":{"'), marker, F.lit('":'), text, F.lit(',"'), marker, F.lit('":null}}'))
+    frame = StructType().add("entries", MapType(StringType(), fields)).add("fault", StringType())
+    names = "|".join(sorted(set(map(re.escape, _string_keys(fields)))))
+    may_be_rounded = text.rlike(rf'"(?:{names})"\s*+:\s*+(?:-0|-?[0-9]++[.eE]|[\[{{])')
+
+    def checked(parsed: Column) -> Column:
+        is_complete = F.map_keys(parsed["entries"]) == F.array(marker, marker)
+        ordinary = F.when(is_complete, F.map_values(parsed["entries"])[0])
+        exact = F.when(is_json_object(text), _decode_members(_tagged(text), fields))
+        return F.when(parsed["fault"].isNull() & ~may_be_rounded, ordinary).otherwise(exact)
+
+    once = F.from_json(framed, frame, STRICT | {"columnNameOfCorruptRecord": "fault"})
+    return F.transform(F.array(once), checked)[0]
+
+
+def _string_keys(kind: DataType, key: str = "") -> Iterator[str]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _string_keys(field.dataType, field.name)
+    elif isinstance(kind, ArrayType):
+        yield from _string_keys(kind.elementType, key)
+    elif isinstance(kind, StringType):
+        yield key
+
+
+def _tagged(text: Column) -> Column:
+    """Well-formed JSON with an ``s`` at the start of each string, and each literal as a string behind an ``l``."""
+    return F.regexp_replace(F.regexp_replace(text, f'"({STRING_BODY})"', '"s$1"'), NEXT_LITERAL, '$1"l$2"')
+
+
+def _decode_tagged(value: Column, kind: DataType) -> Column:
+    """Decode a tagged value, reading every member as a string, which is never the wrong type."""
+    content = F.substring(value, 2, (1 << 31) - 2)
+    if isinstance(kind, StringType):
+        untagged = F.regexp_replace(value, f'"l([^"]*+)"|(")s({STRING_BODY}")', "$1$2$3")
+        return F.when(value.rlike(r"\A[sl]"), content).otherwise(untagged)
+    if isinstance(kind, VariantType):
+        parsed = F.try_parse_json(_decode_tagged(value, StringType()))
+        return F.when(value.startswith("s"), content.cast(kind)).otherwise(parsed)
+    if isinstance(kind, StructType):
+        return F.when(value.startswith("{"), _decode_members(value, kind))
+    if isinstance(kind, ArrayType):
+        elements = F.from_json(value, "ARRAY<STRING>")
+        decoded = F.array(F.transform(elements, lambda element: _decode_tagged(element, kind.elementType)))
+        intact = F.filter(decoded, lambda all_: F.size(F.array_compact(all_)) == F.size(F.array_compact(elements)))
+        return F.when(value.startswith("["), F.get(intact, 0))
+    is_literal = value.isin("ltrue", "lfalse") if isinstance(kind, BooleanType) else value.startswith("l")
+    return F.when(is_literal, content.try_cast(kind))
+
+
+def _decode_members(value: Column, kind: StructType) -> Column:
+    # The members are numbered, as SQL could not tell apart two keys that differ only in case.
+    by_key, by_number = StructType(), StructType()
+    for number, field in enumerate(kind):
+        by_key.add(f"s{field.name}", StringType())
+        by_number.add(f"m{number}", StringType())
+
+    def decoded(members: Column) -> Column:
+        return F.struct(*(_decode_tagged(members[f"m{n}"], f.dataType).alias(f.name) for n, f in enumerate(kind)))
+
+    return F.transform(F.array(F.from_json(value, by_key).cast(by_number)), decoded)[0]
 
 
 def has_key(text: Column, key: str) -> Column:
