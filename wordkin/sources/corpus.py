@@ -1,13 +1,11 @@
 """The input tables of one data folder, each stored as ``<name>.parquet``."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordkin.operators.indexes import forward_edges, inverted_edges
 from wordkin.operators.posts import ENGLISH
 from wordkin.operators.vocabulary import Rules, vocabulary_edges
-from wordkin.sources import files, schemas, stop_lists
+from wordkin.sources import schemas, stop_lists
 from wordkin.sources.lines import posts_of_lines, vocabularies_of_lines, write_lines
 from wordkin.sources.scratch import scratch_path
 from wordkin.sources.topics import stream_parquet
@@ -26,9 +24,8 @@ TABLES = {
     "tagged_sentences": schemas.TAGGED_SENTENCE,
 }
 
-# Cleaning and parsing cost far more than reading, so this much compressed input is already worth a task.
-BYTES_PER_TASK = 128 << 10
-ROW_GROUP_BYTES = 128 << 20
+# A file of one row group is read by one task. For such input, this setting names how many tasks share the work.
+INPUT_TASKS = "spark.wordkin.inputTasks"
 
 
 class Corpus:
@@ -43,12 +40,12 @@ class Corpus:
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     def table(self, name: str) -> DataFrame:
-        """A table, dealt out to all cores if it has too few row groups to occupy them."""
-        return self._dealt_out(self.scan(name), name)
+        """A table for work that is costly per row. It is shuffled first only if ``INPUT_TASKS`` is set."""
+        return self._dealt_out(self.scan(name))
 
     def stream(self, name: str) -> DataFrame:
         """A table replayed as a stream."""
-        return self._dealt_out(stream_parquet(self.spark, self._path(name), TABLES[name]), name)
+        return self._dealt_out(stream_parquet(self.spark, self._path(name), TABLES[name]))
 
     def as_files(self, name: str) -> str:
         """Restore a table of captured lines to text files in the shared folder, and return their path."""
@@ -88,7 +85,6 @@ class Corpus:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
-        size = files.total_bytes(self.spark, self._path(name))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > math.ceil(size / ROW_GROUP_BYTES) else rows
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        n_tasks = self.spark.conf.get(INPUT_TASKS, None)
+        return rows.repartition(int(n_tasks)) if n_tasks else rows
