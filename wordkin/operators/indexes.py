@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wordkin.functions.lists import decode_list, encode_list
 from wordkin.functions.text import ascii_lower
 from wordkin.operators.grouping import joined_lists
-from wordkin.operators.partitioning import splittable
+from wordkin.operators.partitioning import salted_join
+from wordkin.sources.scratch import materialize
 
 PREVIEW_ROWS = 20
 
@@ -31,10 +32,11 @@ def paged_inverted_index(edges: DataFrame, page_size: int = 10_000) -> DataFrame
 
     This is the form to serve once the most common word has more users than fit one value.
     """
-    n_pages = edges.groupBy("word").agg(F.ceil(F.count("*") / page_size).cast("int").alias("n_pages"))
+    sizes = materialize(edges.groupBy("word").agg(F.count("*").alias("n_rows")))
     page = F.expr("int(bigint(conv(substring(md5(uid), 1, 8), 16, 10)) % n_pages)")
     return (
-        edges.join(splittable(n_pages), "word")
+        salted_join(edges, sizes, ["word"])
+        .withColumn("n_pages", F.ceil(F.col("n_rows") / page_size).cast("int"))
         .groupBy("word", page.alias("page"), "n_pages")
         .agg(encode_list(F.collect_list("uid")).alias("users"), F.count("*").alias("n_users"))
     )
@@ -87,6 +89,11 @@ def drift(forward: DataFrame, inverted: DataFrame) -> DataFrame:
     return checked.selectExpr("uid", "word", "missing_from", "found IS NOT NULL AS key_present")
 
 
+def first_keys_only(edges: DataFrame, key: str, n_keys: int = PREVIEW_ROWS) -> DataFrame:
+    """The edges of the first users or words, so that a preview builds no list that it does not show."""
+    return edges.join(F.broadcast(edges.select(key).distinct().orderBy(key).limit(n_keys)), key)
+
+
 def preview(index: DataFrame, key: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in key order, numbered in ``row_no``."""
     return index.orderBy(index[key]).limit(n_rows).withColumn("row_no", F.row_number().over(Window.orderBy(key)))

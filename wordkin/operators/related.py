@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from wordkin.matching.profiles import build_dictionary, n_users_sql
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import spread
-from wordkin.sources.scratch import materialize
+from wordkin.operators.partitioning import deal
 
 USERS_PER_SLICE = 50_000
+WORDS_PER_RUN = 128
 
 
 def related_words(edges: DataFrame, k: int = 5, min_both: int = 3, users_per_slice: int = USERS_PER_SLICE) -> DataFrame:
@@ -20,12 +20,11 @@ def related_words(edges: DataFrame, k: int = 5, min_both: int = 3, users_per_sli
     """
     dictionary = build_dictionary(edges, min_users=min_both)
     vocabularies = edges.join(dictionary, "word").groupBy("uid")
-    vocabularies = materialize(vocabularies.agg(F.sort_array(F.collect_list("code"), asc=False).alias("codes")))
+    vocabularies = vocabularies.agg(F.sort_array(F.collect_list("code"), asc=False).alias("codes"))
     n_slices = f"ceil({n_users_sql('code')} / {users_per_slice})"
     counts = (
-        spread(vocabularies, "uid")
-        .selectExpr("uid", "codes", "posexplode(codes) AS (pos, code)")
-        .selectExpr("code", f"pmod(xxhash64(uid), {n_slices}) AS slice", "slice(codes, 1, pos) AS others")
+        with_commoner_words(vocabularies)
+        .selectExpr("code", f"pmod(xxhash64(uid), {n_slices}) AS slice", "others")
         .repartition("code", "slice")
         .select("code", "slice", F.explode("others").alias("other"))
         .groupBy("code", "slice", "other")
@@ -42,3 +41,10 @@ def related_words(edges: DataFrame, k: int = 5, min_both: int = 3, users_per_sli
         .selectExpr(f"inline(array({directions}))", "n_both", "n_both / (n_users + n_others - n_both) AS jaccard")
     )
     return top_per_group(pairs, ["word"], [F.desc("jaccard"), "related_word"], k, rank="related_rank")
+
+
+def with_commoner_words(vocabularies: DataFrame) -> DataFrame:
+    """``(uid, code, others)``: each of a user's ``codes`` with those before it. A long list takes many tasks."""
+    runs = vocabularies.selectExpr("*", f"explode(sequence(0, size(codes) - 1, {WORDS_PER_RUN})) AS first")
+    words = deal(runs, "uid", "first").selectExpr("*", f"posexplode(slice(codes, first + 1, {WORDS_PER_RUN}))")
+    return words.selectExpr("uid", "col AS code", "slice(codes, 1, first + pos) AS others")
