@@ -37,9 +37,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark, tmp_path_factory) -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark, samples, tmp_path_factory) -> str:
     """The sample tables with the odd rows added."""
-    source, target = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables")
+    source, target = samples / "sf0.01", tmp_path_factory.mktemp("tables")
     for name, schema in TABLES.items():
         odd = arrow_table(odd_rows.TABLES.get(name, []), schema)
         sample = pq.read_table(source / f"{name}.parquet").cast(odd.schema)

@@ -1,10 +1,13 @@
 """What the batch jobs leave in their tables, also when they run twice."""
 
 import json
+from pathlib import Path
+
+import pytest
 
 from tests.support import RULES, SAMPLE_LINES, SAMPLE_POSTS, bag, frame, post, write_lines
 from wordkin import tables
-from wordkin.jobs import daily, indexing, matching
+from wordkin.jobs import daily, indexing, matching, publishing, retraction, syncing
 from wordkin.operators import indexes, lookups, vocabulary
 from wordkin.sources import lines, schemas
 
@@ -91,8 +94,45 @@ def test_a_later_load_replaces_a_post_even_with_nulls(spark, store):
     assert bag(stored) == bag([("1", None, None), ("2", "other", None)])
 
 
-def test_landing_twice_doubles_nothing(spark, store):
-    dated = posts(spark, post("1", "1", "", created_at="Thu Oct 01 00:30:00 +0100 2015"), post("2", "1", ""))
-    daily.land_by_day(dated, store)
-    days = daily.land_by_day(dated, store).select("post_day", "n_posts")
-    assert bag(days) == bag([("2015-09-30", 1), ("unknown", 1)])
+def test_a_load_keeps_the_days_that_it_shares_and_its_rerun_doubles_nothing(spark, store):
+    september = post("1", "1", "", created_at="Thu Oct 01 00:30:00 +0100 2015")
+    daily.land_by_day(posts(spark, september, september, post("2", "1", "")), store, "history")
+    daily.land_by_day(posts(spark, september, post("3", "1", "")), store, "hist")
+    daily.land_by_day(posts(spark, september), store, "hist")
+    assert bag(daily.describe_days(store).select("post_day", "n_posts")) == bag([("2015-09-30", 3), ("unknown", 1)])
+    with pytest.raises(ValueError, match="name"):
+        daily.land_by_day(posts(spark, september), store, "a/b")
+
+
+def test_a_retraction_equals_a_build_without_the_posts_and_counts_once(spark, store):
+    rules = vocabulary.Rules((), size=1)
+    history = posts(spark, *[post("1", "1", "aa aa")] * 2, post(None, "1", "aa bb bb"), post("3", "2", "cc"))
+    retraction.index_history(history, store, rules)
+    deleted = frame(spark, [("1",), ("1",), ("3",), ("unknown",)], "id_str STRING")
+    expected = [("1", "aa", "left", 5, 1), ("1", "bb", "entered", 2, 2), ("2", "cc", "left", 1, 0)]
+    assert bag(retraction.retract(deleted, history, store, rules)) == bag(expected)
+    assert retraction.retract(deleted, history, store, rules).isEmpty()
+    assert bag(retraction.read_term_counts(store)) == bag([("1", "aa", 1), ("1", "bb", 2)])
+    assert bag(indexing.read_both(store)) == bag([("user_vocab", "1", "bb"), ("vocab_user", "bb", "1")])
+
+
+def test_an_outside_store_gets_each_change_once_also_after_losing_its_progress(spark, store, tmp_path):
+    for lists in ([("1", "a|b"), ("2", None), ("3", "c")], [("1", "b|a"), ("2", None), ("4", None)]):
+        indexing.import_indexes(store, forward=frame(spark, lists, "uid STRING, words STRING"))
+    for progress in ("first", "first", "lost"):
+        syncing.send_changes(store, syncing.Target("orc", {"path": str(tmp_path / "out")}, str(tmp_path / progress)))
+    assert bag(spark.read.orc(f"{tmp_path}/out/*").drop("index_name")) == bag(
+        [(1, "1", "upsert", "a|b"), (1, "2", "upsert", None), (1, "3", "upsert", "c")]
+        + [(2, "1", "upsert", "b|a"), (2, "3", "delete", None), (2, "4", "upsert", None)]
+    )
+
+
+def test_plain_sql_runs_the_daily_join_on_the_published_tables(spark, store):
+    publishing.publish(store, "published", "monday", posts(spark, *SAMPLE_POSTS))
+    assert spark.table("published.user_vocab").isEmpty()
+    vocabularies = frame(spark, [("ana", "coffee"), ("zed", "tea")], tables.DAILY_VOCAB.schema)
+    script = publishing.publish(store, "published", "monday", posts(spark, *SAMPLE_POSTS[:3]), vocabularies)
+    for statement in Path(script).read_text().replace("`published`", "elsewhere").split(";\n")[:-1]:
+        spark.sql(statement)
+    joined = spark.sql("SELECT v.* FROM elsewhere.user_vocab v JOIN elsewhere.tweets t ON v.user = t.user.screen_name")
+    assert bag(joined) == bag([("ana", "coffee")] * 2)

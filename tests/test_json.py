@@ -17,7 +17,7 @@ OBJECTS = ["{}", ' \t{"a": [1, {"b": null}]}\r\n', '{"a":1,"a":2}', '{"end of me
 NOT_OBJECTS = [
     *(None, "", "null", "5", '""', "[]", "[{}]", "{", "{}{}", "{},{}", "{} x", "{}}", "{}]", '{},"k":{}'),
     *("{'a':1}", "{a:1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\t"}', '{"a":"\\q"}', '{"a":{x},"b":1}'),
-    '{},{"end of message":1}]',
+    *('{},{"end of message":1}]', '{}},"entries":{"k":{}', '{}},"k":{"k":{}', "{}}}"),
 ]
 
 
@@ -25,8 +25,9 @@ def lines_frame(spark, texts):
     return frame(spark, [(text,) for text in texts], "line STRING")
 
 
-def test_only_exactly_one_object_is_well_formed(spark):
-    classified = lines_frame(spark, OBJECTS + NOT_OBJECTS).select("line", is_json_object(F.col("line")))
+@pytest.mark.parametrize("is_well_formed", [is_json_object, lambda line: decode_json(line, "a STRING").isNotNull()])
+def test_only_exactly_one_object_is_well_formed(spark, is_well_formed):
+    classified = lines_frame(spark, OBJECTS + NOT_OBJECTS).select("line", is_well_formed(F.col("line")))
     assert dict(classified.collect()) == dict.fromkeys(OBJECTS, True) | dict.fromkeys(NOT_OBJECTS, False)
 
 
@@ -41,6 +42,31 @@ def test_a_wrongly_typed_field_leaves_the_others_intact(spark):
     assert dict(lines_frame(spark, expected).select("line", decoded).collect()) == expected
 
 
+def test_the_last_value_of_a_repeated_key_counts_even_if_it_is_wrongly_typed(spark):
+    expected = {
+        '{"n":5,"n":"x","b":true}': (None, True, None, None),
+        '{"n":5,"n":"5","b":true,"b":1}': (None, None, None, None),
+        '{"n":"x","n":-5,"o":{"s":"u"},"o":7}': (-5, None, None, None),
+        '{"o":{"s":"u"},"o":"{}","a":[{"s":"x"}],"a":{}}': (None, None, None, None),
+        '{"o":7,"o":{"s":"say \\"l1\\", 2"},"a":[{"s":null}, null]}': (None, None, ('say "l1", 2',), [(None,), None]),
+    }
+    decoded = decode_json(F.col("line"), "n BIGINT, b BOOLEAN, o STRUCT<s: STRING>, a ARRAY<STRUCT<s: STRING>>")
+    assert dict(lines_frame(spark, expected).select("line", decoded).collect()) == expected
+
+
+def test_a_string_field_takes_a_number_as_it_is_written(spark):
+    values = ["1.50", "1e3", "12345678901234567890.5", "-0", "7", "true", '[1.50,{"k":"1.50","l":-2E+2}]']
+    texts = lines_frame(spark, [f'{{"s": {value}, "o": {{"t" :{value}}}}}' for value in values])
+    decoded = texts.select(decode_json(F.col("line"), "s STRING, o STRUCT<t: STRING>").alias("post"))
+    assert bag(decoded.select("post.s", "post.o.t")) == bag(zip(values, values))
+
+
+def test_fields_that_spell_the_same_path_are_listed_once(spark):
+    seen = inference.seen_fields(lines_frame(spark, ['{"a":{"b":1},"a.b":"s","c":[1],"c[]":2.5}']))
+    expected = {"a": "struct", "a.b": "string", "c": "array", "c[]": "double"}
+    assert bag(inference.types_by_path(seen)) == bag(expected.items())
+
+
 def test_a_null_text_still_counts_as_a_text_key(spark):
     kept = ['{"text":null}', '{"te\\u0078t":5}']
     dropped = ['{"Text":"a"}', '{"warning":{"text":"a"}}', '{"text":"a"} x', "{'text':'a'}"]
@@ -63,8 +89,8 @@ def test_inferred_types(spark, tmp_path):
         '{"ignored":1} x',
     ]
     path = write_lines(tmp_path / "posts.json", texts)
-    fields = inference.infer_fields(lines.read_lines(spark, path))
-    assert dict(fields.select("path", "data_type").collect()) == {
+    fields = inference.seen_fields(lines.read_lines(spark, path))
+    assert dict(inference.types_by_path(fields).collect()) == {
         **{"i": "bigint", "d": "double", "big": "double", "mixed": "string", "blank": "string", "none": "string"},
         **{"empty": "struct", "list": "array", "list[]": "string", "twice": "bigint"},
         **{"a.b": "array", "a.b[]": "array", "a.b[][]": "struct", "a.b[][].c": "boolean"},

@@ -118,10 +118,20 @@ def test_seekers_from_outside_the_index(spark):
     assert bag(found.drop("score")) == bag(top(scores_of(seekers, CROWD), 3))
 
 
-def test_very_long_vocabularies_are_matched_edge_by_edge(spark):
-    seekers = make_crowd(8)
-    found = matches.top_matches_of_any_size(edge_frame(spark, seekers), 4, edge_frame(spark, CROWD), max_words=100)
-    assert bag(found) == bag(top(scores_of(seekers, CROWD), 4))
+def test_very_long_vocabularies_on_either_side(spark):
+    seekers = make_crowd(8) | {"wordy": {f"w{n}" for n in range(5000)}}
+    index = CROWD | {"wordier": {f"w{n}" for n in range(3, 6000)}}
+    found = matches.top_matches_among(edge_frame(spark, seekers), edge_frame(spark, index), 4)
+    assert bag(found.drop("score")) == bag(top(scores_of(seekers, index), 4))
+
+
+def test_revised_matches_equal_a_search_from_scratch(spark):
+    arrivals, gone = dict(list(make_crowd(3).items())[::6]), list(CROWD)[::17]
+    now = {uid: words for uid, words in CROWD.items() if uid not in gone} | arrivals
+    old = frame(spark, [row[:3] for row in top(OVERLAPS, 1)], "uid STRING, match_uid STRING, overlap BIGINT")
+    changed = frame(spark, [(uid,) for uid in {*arrivals, *gone}], "uid STRING")
+    found = matches.revised_best_matches(edge_frame(spark, now), old, changed)
+    assert bag(found) == bag(row[:3] for row in top(scores_of(now, now), 1))
 
 
 def test_nearby_matches_across_the_date_line_and_the_pole(spark):

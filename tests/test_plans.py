@@ -1,5 +1,7 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from wordkin.matching import matches, search
 from wordkin.operators import lookups
 from wordkin.operators.partitioning import broadcast_if_small, splittable
 from wordkin.operators.vocabulary import vocabulary_edges
-from wordkin.sources.corpus import Corpus
+from wordkin.sources.corpus import INPUT_TASKS, Corpus
 from wordkin.streaming.feed import usable_posts
 
 
@@ -23,8 +25,36 @@ def test_the_index_build_reads_little_and_stays_in_the_jvm(spark, data_dir):
     assert "Python" not in plan and "lambdafunction" not in plan
 
 
-def test_a_message_is_checked_once_and_decoded_once(spark, data_dir):
-    assert plan_of(usable_posts(Corpus(spark, data_dir).scan("feed_messages"))).count("from_json(") == 2
+def test_an_ordinary_message_is_parsed_once_in_the_jvm(spark, data_dir):
+    plan = plan_of(usable_posts(Corpus(spark, data_dir).scan("feed_messages")))
+    assert plan.count("from_json(StructField(entries") == 1
+    assert "Python" not in plan
+
+
+def test_raw_input_is_shuffled_only_on_request(spark, data_dir):
+    session = spark.newSession()
+    assert "Exchange" not in plan_of(Corpus(session, data_dir).table("posts"))
+    session.conf.set(INPUT_TASKS, "5")
+    assert "RoundRobinPartitioning(5)" in plan_of(Corpus(session, data_dir).table("posts"))
+
+
+@pytest.mark.parametrize(
+    "table, column",
+    [
+        (tables.TERM_COUNTS, "uid"),
+        (tables.LIVE_POSTINGS, "code"),
+        (tables.LIVE_VOCAB, "uname"),
+        (tables.WINDOW_SPEAKERS, "window_ms"),
+        (tables.RECENT_POSTS, "time"),
+    ],
+)
+def test_a_batch_reads_only_the_shards_that_it_touches(spark, store, table, column):
+    values = (f"id * {tables.HOUR_US} AS {name}" if name == column else f"1 AS {name}" for name in table.fields.names)
+    with store.load() as load:
+        load.replace(table, spark.range(6).selectExpr(*values))
+    narrowed = store.snapshot().read(table, only=store.read(table).select(column).orderBy(column).limit(1))
+    assert re.search(r"PartitionFilters: \[[^\]]*\(shard#\d+L = \d+\)", plan_of(narrowed))
+    assert narrowed.count() == 1
 
 
 def test_a_lookup_pushes_its_key_into_every_scan_of_an_upserted_table(spark, store):

@@ -3,13 +3,16 @@
 import random
 import time
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag
+from tests.support import bag, frame
 from wordkin import tables
+from wordkin.jobs import syncing
 from wordkin.jobs.indexing import read_both
 from wordkin.plans import common_sql, streams, streams_sql
 from wordkin.sources.corpus import TABLES, Corpus
@@ -133,9 +136,27 @@ def test_trending_words(messages, corpus, store, run_in_pieces, expected):
     assert bag(monitoring.read_trending_words(store)) == expected(streams_sql.STREAM_TRENDING_WORDS)
 
 
-def test_index_updates(messages, corpus, store, run_in_pieces, expected):
-    run_in_pieces(lambda run: serving.update_indexes(feed.as_messages(messages.stream), store, run, corpus.rules()))
-    assert bag(read_both(store)) == expected(streams_sql.STREAM_INDEX_UPDATE)
+def test_english_rows(spark, messages, run_in_pieces, expected, tmp_path):
+    run_in_pieces(lambda run: run.append(feed.english_rows(feed.as_messages(messages.stream)), str(tmp_path / "log")))
+    assert bag(spark.read.parquet(str(tmp_path / "log"))) == expected(streams_sql.STREAM_ENGLISH_ROWS)
+
+
+def test_vocabulary_join(messages, corpus, store, run_in_pieces, expected):
+    run_in_pieces(lambda run: feed.join_vocabulary(messages.stream, corpus.daily_vocabularies(), store, run))
+    assert bag(store.read(tables.POSTS_WITH_VOCAB)) == expected(streams_sql.STREAM_VOCAB_JOIN)
+
+
+def test_index_updates_reach_an_outside_store(spark, messages, corpus, store, run_in_pieces, expected, tmp_path):
+    target = syncing.Target("parquet", {"path": str(tmp_path / "outside")}, str(tmp_path / "sent"))
+
+    def start(run: Run):
+        sending = replace(run, after_load=lambda own: syncing.send_changes(own, target))
+        return serving.update_indexes(feed.as_messages(messages.stream), store, sending, corpus.rules())
+
+    run_in_pieces(start)
+    latest = {row[1:3]: row for row in spark.read.parquet(f"{tmp_path}/outside/*").orderBy("load_no").collect()}
+    outside = [(*key, row.entry_list) for key, row in latest.items() if row.action == "upsert"]
+    assert bag(read_both(store)) == bag(outside) == expected(streams_sql.STREAM_INDEX_UPDATE)
 
 
 def test_live_matches(messages, corpus, store, run_in_pieces, expected):
@@ -174,3 +195,17 @@ def test_topic_addresses():
     servers = "a.example:9092,b.example:9092"
     assert topic_at(f"kafka://{servers}/posts") == KafkaTopic(servers, "posts")
     assert topic_at("hdfs:///topics/posts") == FolderTopic("hdfs:///topics/posts")
+
+
+def test_a_kafka_topic_passes_the_options_of_the_connector(spark):
+    topic, rows, session = KafkaTopic("a.example:9092", "posts"), MagicMock(), MagicMock()
+    servers = {"kafka.bootstrap.servers": "a.example:9092"}
+    topic.writer(rows)
+    rows.writeStream.format.assert_called_once_with("kafka")
+    rows.writeStream.format.return_value.options.assert_called_once_with(**servers, topic="posts")
+
+    options = session.readStream.format.return_value.options
+    options.return_value.load.return_value = frame(spark, [(b"k", "é".encode())], "key BINARY, value BINARY")
+    assert bag(topic.subscribe(session)) == bag([("é",)])
+    session.readStream.format.assert_called_once_with("kafka")
+    assert options.call_args.kwargs.items() >= {**servers, "subscribe": "posts", "startingOffsets": "earliest"}.items()

@@ -1,5 +1,7 @@
 """The jobs around the daily files: checking, loading, joining and producing them."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wordkin.sources import lines, schemas
 from wordkin.sources.store import Store
 
 QUARANTINED_VERDICTS = ("malformed", "incomplete", "bad_time")
+LOAD_NAME = re.compile(r"[A-Za-z0-9._-]+")
 UNKNOWN_DAY = "unknown"
 VOCABULARY_SNAPSHOT = "vocabulary_snapshot"
 
@@ -67,13 +70,20 @@ def upsert_post_files(path: str, store: Store) -> None:
     upsert_post_info(lines.read_posts(store.spark, path, schemas.POST_TEXT), store)
 
 
-def land_by_day(posts: DataFrame, store: Store) -> DataFrame:
-    """Store posts under the UTC day of ``created_at``, replacing those days, and describe every stored day."""
+def land_by_day(posts: DataFrame, store: Store, load_name: str) -> None:
+    """Store posts under the UTC day of ``created_at``. They replace only the rows of an earlier load of this name."""
+    if not LOAD_NAME.fullmatch(load_name):
+        raise ValueError(f"a load's name may hold letters, digits, dots, dashes and underscores, unlike {load_name!r}")
     dated = posts.withColumn("created_ms", created_at_millis(F.col("created_at")))
     day = F.coalesce(utc_date(F.col("created_ms")).cast("string"), F.lit(UNKNOWN_DAY))
+    # Rebalancing gives each day few files, yet splits a crowded day over many tasks.
+    rows = dated.withColumns({"post_day": day, "load_name": F.lit(load_name)}).hint("rebalance", "post_day")
     with store.load() as load:
-        # Rebalancing gives each day few files, yet splits a crowded day over many tasks.
-        load.replace_partitions(tables.POSTS_BY_DAY, dated.withColumn("post_day", day).hint("rebalance", "post_day"))
+        load.replace_partitions(tables.POSTS_BY_DAY, rows, emptied=[(load_name,)])
+
+
+def describe_days(store: Store) -> DataFrame:
+    """The number of posts and users of each landed day, and its first and last time."""
     return (
         store.read(tables.POSTS_BY_DAY)
         .groupBy("post_day")

@@ -1,5 +1,6 @@
 """Building the forward and inverted indexes and keeping them current."""
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from wordkin.sources.lines import read_posts
 from wordkin.sources.scratch import materialize
 from wordkin.sources.store import Load, Snapshot, Store
 
+log = logging.getLogger(__name__)
+
 
 def read_forward(snapshot: Snapshot | Store) -> DataFrame:
     """The forward index as ``(uid, words)``.
@@ -61,17 +64,24 @@ def build_indexes(path: str, store: Store, rules: Rules, show: int = indexes.PRE
     A new list replaces the stored one, so a word forgets the users of earlier runs; ``merge_indexes`` keeps them.
     """
     edges = materialize(vocabulary.vocabulary_edges(read_posts(store.spark, path, schemas.POST_TEXT), rules))
-    forward, inverted = materialize(indexes.forward_index(edges)), materialize(indexes.inverted_index(edges))
+    forward, inverted = indexes.forward_index(edges), indexes.inverted_index(edges)
     expose_posts(read_posts(store.spark, path), rules.lang)
     expose_indexes(forward, inverted)
     if show:
-        as_user_vocab(forward.orderBy("uid")).show(show)
-        inverted.orderBy("word").select("word", "users").show(show)
+        first_users, first_words = first_rows(edges, show)
+        as_user_vocab(first_users.orderBy("uid")).show(show)
+        first_words.orderBy("word").select("word", "users").show(show)
     with store.load() as load:
         load.upsert(tables.USER_VOCAB, as_user_vocab(forward))
         load.upsert(tables.VOCAB_USER, inverted)
 
 
+def first_rows(edges: DataFrame, n_rows: int = indexes.PREVIEW_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The first rows of the forward and of the inverted index over materialized edges."""
+    of_users, of_words = (indexes.first_keys_only(edges, key, n_rows) for key in ("uid", "word"))
+    return indexes.forward_index(of_users), indexes.inverted_index(of_words)
+
+
 def store_edges(posts: DataFrame, store: Store, rules: Rules) -> None:
     with store.load() as load:
         load.replace(tables.EDGES, vocabulary.vocabulary_edges(posts, rules))
@@ -81,9 +91,12 @@ def rebuild_indexes(posts: DataFrame, store: Store, rules: Rules) -> None:
     """Replace the edges and both indexes at one stroke."""
     with store.load() as load:
         load.replace(tables.EDGES, vocabulary.vocabulary_edges(posts, rules))
-        edges = load.read(tables.EDGES)
-        load.replace(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(edges)))
-        load.replace(tables.VOCAB_USER, indexes.inverted_index(edges))
+        replace_indexes(load.read(tables.EDGES), load)
+
+
+def replace_indexes(edges: DataFrame, load: Load) -> None:
+    load.replace(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(edges)))
+    load.replace(tables.VOCAB_USER, indexes.inverted_index(edges))
 
 
 def upsert_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> None:
@@ -111,12 +124,14 @@ def start_vocabularies(history: DataFrame, store: Store, rules: Rules) -> None:
         load.replace(tables.RUNNING_EDGES, unchanged)
 
 
-def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> DataFrame:
+def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules, times: int = 1) -> DataFrame:
     """Add the posts to the stored term counts, and return the vocabularies of their authors before and after.
 
-    The rows are ``(uid, word, tf, tf_added, was_kept, is_kept)``. Only the counts of these authors are merged.
+    The rows are ``(uid, word, tf, tf_added, was_kept, is_kept)``. Only the counts of these authors are merged. Adding
+    posts -1 ``times`` takes them back.
     """
-    added = materialize(vocabulary.term_counts(texts(posts, rules.lang), rules))
+    counts = vocabulary.term_counts(texts(posts, rules.lang), rules)
+    added = materialize(counts.withColumn("tf", times * F.col("tf")))
     stored = load.read(tables.TERM_COUNTS, only=added.select("uid"))
     load.upsert(tables.TERM_COUNTS, added)
     totals = materialize(
@@ -126,7 +141,7 @@ def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> DataFrame
         .agg(F.sum("tf").alias("tf"), F.sum("tf_added").alias("tf_added"), F.expr("sum(tf - tf_added) AS tf_before"))
     )
     before = vocabulary.top_terms(totals.where("tf_before > 0"), rules.size, score="tf_before")
-    after = vocabulary.top_terms(totals, rules.size)
+    after = vocabulary.top_terms(totals.where("tf > 0"), rules.size)
     return (
         before.withColumn("now", F.lit(False))
         .union(after.withColumn("now", F.lit(True)))
@@ -135,12 +150,26 @@ def add_to_vocabularies(posts: DataFrame, load: Load, rules: Rules) -> DataFrame
     )
 
 
+def follow_vocabularies(edges: DataFrame, load: Load) -> None:
+    """Rewrite the rows of both indexes that the materialized result of ``add_to_vocabularies`` changes."""
+    moved = edges.where("was_kept != is_kept")
+    changed_users = edges.join(moved, "uid", "left_semi").withColumn("word", F.expr("if(is_kept, word, NULL)"))
+    load.upsert(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(changed_users)), delete_where="words = ''")
+
+    listed = indexes.inverted_edges(load.read(tables.VOCAB_USER, only=moved.select("word")))
+    staying = listed.join(moved, ["uid", "word"], "left_anti")
+    lists = indexes.inverted_index(staying.union(moved.selectExpr("if(is_kept, uid, NULL)", "word")))
+    load.upsert(tables.VOCAB_USER, lists, delete_where="n_users = 0")
+
+
 def fold_in(posts: DataFrame, store: Store, rules: Rules, load_name: str) -> DataFrame:
     """Extend the running vocabularies by ``posts``, unless a load of this name is in them already.
 
     Returns all vocabularies as ``(uid, word, tf, tf_added, is_new)``, with the share that this load has in them.
     """
-    if not store.snapshot().has_applied(load_name):
+    if store.snapshot().has_applied(load_name):
+        log.warning("skipping the load %s, which was folded in before", load_name)
+    else:
         with store.load(load_name) as load:
             changes = add_to_vocabularies(posts, load, rules).withColumns(
                 {"tf": F.expr("if(is_kept, tf, NULL)"), "is_new": ~F.col("was_kept"), "changed_by": F.lit(load_name)}

@@ -7,17 +7,18 @@ from wordkin.functions.geo import distance_km
 from wordkin.matching import search
 from wordkin.matching.profiles import COMMON_WORD_USERS, Profiles, Vicinity, build_dictionary, build_profiles
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import splittable
+from wordkin.operators.partitioning import deal, never_broadcast, splittable
 from wordkin.sources.scratch import materialize
 
 # Rarity weights are fixed-point numbers, so that a score does not depend on the order in which it is summed.
 RARITY_UNIT = 10**13
 
-# The most words of one user that are gathered in a row when nothing else bounds a vocabulary.
-MAX_PROFILE_WORDS = 2000
+# The members of a group are paired with those of another in slices of about this many.
+MEMBERS_PER_SLICE = 32
 
 GROUP = ["leader", "common"]
 MATCH_GROUP = ["match_leader", "common"]
+AS_PARTNER = ["uid AS match_uid", "leader AS match_leader", "common", "n_members AS match_n_members"]
 
 
 def profiles_of(edges: DataFrame, vicinity: Vicinity | None = None, common_from: int = COMMON_WORD_USERS) -> Profiles:
@@ -36,39 +37,65 @@ def top_matches(seekers: Profiles, k: int, index: Profiles | None = None) -> Dat
 
 def best_matches(profiles: Profiles) -> DataFrame:
     """``(uid, match_uid, score, overlap, n_tied)``. The tied partners are counted by group, never listed."""
-    links = _best_links(profiles)
-    members = profiles.memberships()
-    sizes = members.where("id = leader").selectExpr("leader AS match_leader", "common", "n_members")
-    tied = (
-        links.join(sizes, MATCH_GROUP)
-        .groupBy(*GROUP, "score")
-        .agg(F.expr("sum(n_members - int(leader = match_leader)) AS n_tied"))
-        .transform(splittable)
-        .join(members, GROUP)
+    first = "struct(first_uid AS match_uid, overlap)"
+    per_score = _links_above_seeds(profiles).groupBy(*GROUP, "score")
+    per_score = per_score.agg(
+        F.expr("sum(match_n_members - int(leader = match_leader)) AS n_tied"),
+        F.expr(f"min(if(leader != match_leader, {first}, NULL)) AS stranger"),
+        F.expr(f"min(if(leader = match_leader, {first}, NULL)) AS own_leader"),
+    )
+    # Within a core that matches itself, the first partner of a member is the leader, and the leader's is a member.
+    for_member = "struct(uid, least(stranger, if(id = leader, NULL, own_leader)) AS partner, n_tied)"
+    for_leader = "struct(own_leader.match_uid uid, struct(uid match_uid, own_leader.overlap) partner, 0L n_tied)"
+    return (
+        splittable(top_per_group(per_score, GROUP, [F.desc("score")], 1))
+        .join(profiles.memberships(), GROUP)
+        .selectExpr("score", f"inline(array({for_member}, if(id = leader, NULL, {for_leader})))")
+        .where("uid IS NOT NULL")
         .groupBy("uid", "score")
-        .agg(F.sum("n_tied").alias("n_tied"))
+        .agg(F.min("partner").alias("partner"), F.sum("n_tied").alias("n_tied"))
+        .transform(top_per_group, ["uid"], [F.desc("score")], 1)
+        .select("uid", "partner.match_uid", "score", "partner.overlap", "n_tied")
     )
-    best = _ranked(links, profiles, profiles, 1)
-    return best.join(tied, ["uid", "score"]).select("uid", "match_uid", "score", "overlap", "n_tied")
 
 
 def all_best_matches(profiles: Profiles) -> DataFrame:
     """``(uid, match_uid, overlap)`` for every partner who reaches a user's best score."""
-    links = _best_links(profiles)
-    pairs = links.join(_best_groups(links, profiles), [*GROUP, "score"]).join(_partners(profiles), MATCH_GROUP)
+    links = materialize(_links_above_seeds(profiles))
+    best = materialize(_best_groups(links, profiles))
+    pairs = _member_pairs(_reached_by(best, links, GROUP), best, _partners(profiles))
     return pairs.where("uid != match_uid").select("uid", "match_uid", "overlap")
 
 
 def mutual_best_matches(profiles: Profiles) -> DataFrame:
     """``(uid, match_uid, overlap)`` once for each pair in which neither user has a better partner."""
-    links = _best_links(profiles)
+    links = materialize(_links_above_seeds(profiles))
     best = materialize(_best_groups(links, profiles))
-    partners = best.selectExpr("uid AS match_uid", "leader AS match_leader", "common", "score")
-    returned = links.join(partners, [*MATCH_GROUP, "score"], "left_semi")
-    pairs = returned.join(best, [*GROUP, "score"]).join(partners, [*MATCH_GROUP, "score"])
+    partners = best.selectExpr(*AS_PARTNER, "score")
+    pairs = _member_pairs(_reached_by(partners, _reached_by(best, links, GROUP), MATCH_GROUP), best, partners)
     return pairs.where("uid < match_uid").select("uid", "match_uid", "overlap")
 
 
+def revised_best_matches(edges: DataFrame, old: DataFrame, changed: DataFrame) -> DataFrame:
+    """Everyone's best ``(uid, match_uid, overlap)``, given the ``old`` ones and the ``uid`` of all ``changed`` users.
+
+    Only a user who has changed, or whose match has, is searched for among everyone. For any other the old match is
+    still the best of the unchanged users, so they meet just the changed ones, with the old overlap as their floor.
+    """
+    columns, dictionary = ["uid", "match_uid", "overlap"], build_dictionary(edges, min_users=2)
+    everyone = build_profiles(edges, dictionary)
+    jilted = old.join(changed.toDF("match_uid"), "match_uid", "left_semi")
+    unsettled = materialize(changed.union(jilted.select("uid")).distinct())
+    anew = top_matches(build_profiles(edges.join(unsettled, "uid"), dictionary), 1, everyone)
+
+    standing = old.join(unsettled, "uid", "left_anti")
+    settled = build_profiles(edges.join(unsettled, "uid", "left_anti"), dictionary)
+    rivals = build_profiles(edges.join(changed, "uid"), dictionary)
+    floors = settled.users.join(standing, "uid").selectExpr("id", "overlap AS floor")
+    offers = _ranked(search.links(settled, rivals, floors), settled, rivals, 1).select(columns).unionByName(standing)
+    return top_per_group(offers, ["uid"], [F.desc("overlap"), "match_uid"], 1).union(anew.select(columns))
+
+
 def strong_links(profiles: Profiles, min_overlap: int) -> DataFrame:
     """The pairs of groups, as ``search.links`` gives them, that share at least ``min_overlap`` words."""
     return search.links(profiles, profiles, profiles.users.select("id", F.lit(min_overlap).alias("floor")))
@@ -76,8 +103,7 @@ def strong_links(profiles: Profiles, min_overlap: int) -> DataFrame:
 
 def overlapping_pairs(profiles: Profiles, min_overlap: int) -> DataFrame:
     """``(uid, match_uid, overlap)`` in both directions for all users who share at least ``min_overlap`` words."""
-    links = strong_links(profiles, min_overlap)
-    pairs = links.join(profiles.memberships(), GROUP).join(_partners(profiles), MATCH_GROUP)
+    pairs = _member_pairs(strong_links(profiles, min_overlap), profiles.memberships(), _partners(profiles))
     return pairs.where("uid != match_uid").groupBy("uid", "match_uid").agg(F.max("overlap").alias("overlap"))
 
 
@@ -91,18 +117,16 @@ def look_alikes(edges: DataFrame, min_jaccard: float = 0.5, common_from: int = C
     shapes = members.select(*GROUP, "n_words").distinct()
     match_shape = ["leader AS match_leader", "common", "n_words AS match_n_words"]
     # Members of a group differ only in size here, so the test is made per size before any pair of users is formed.
-    return (
+    links = (
         search.links(profiles, profiles, floors)
         .join(shapes, GROUP)
         .join(shapes.selectExpr(*match_shape), MATCH_GROUP)
         .withColumn("jaccard", F.expr("overlap / (n_words + match_n_words - overlap)"))
         .where(F.col("jaccard") >= min_jaccard)
-        .join(members, [*GROUP, "n_words"])
-        .join(members.selectExpr("uid AS match_uid", *match_shape), [*MATCH_GROUP, "match_n_words"])
-        .where("uid < match_uid")
-        .groupBy("uid", "match_uid")
-        .agg(F.max("overlap").alias("overlap"), F.max("jaccard").alias("jaccard"))
     )
+    pairs = _member_pairs(links, members, members.selectExpr(*AS_PARTNER, "n_words AS match_n_words"))
+    pairs = pairs.where("uid < match_uid").groupBy("uid", "match_uid")
+    return pairs.agg(F.max("overlap").alias("overlap"), F.max("jaccard").alias("jaccard"))
 
 
 def approximate_matches(edges: DataFrame, k: int = 1, champions: int = 6) -> DataFrame:
@@ -142,41 +166,28 @@ def nearby_matches(edges: DataFrame, vicinity: Vicinity, common_from: int = COMM
     return best.select("uid", "match_uid", "overlap", distance.alias("distance_km"))
 
 
-def top_matches_of_any_size(
-    seeker_edges: DataFrame, k: int, index_edges: DataFrame | None = None, max_words: int = MAX_PROFILE_WORDS
-) -> DataFrame:
-    """``(uid, match_uid, overlap, match_rank)`` for edges in which one user may have any number of words.
-
-    The few users with over ``max_words`` words never become one row; their overlaps are counted edge by edge.
-    """
-    sides = [seeker_edges] if index_edges is None else [seeker_edges, index_edges]
-    everyone = seeker_edges if index_edges is None else seeker_edges.select("uid").union(index_edges.select("uid"))
-    wordy = materialize(everyone.groupBy("uid").count().where(F.col("count") > max_words))
-    columns = ["uid", "match_uid", "overlap"]
-    if wordy.isEmpty():
-        return _searched(k, *sides).select(*columns, "match_rank")
-
-    usual = [side.join(wordy, "uid", "left_anti") for side in sides]
-    unusual = [side.join(wordy, "uid", "left_semi") for side in sides]
-    found = _searched(k, *usual).select(columns).union(_counted(usual[0], unusual[-1]))
-    found = found.union(_counted(unusual[0], sides[-1]))
-    return top_per_group(found, ["uid"], [F.desc("overlap"), "match_uid"], k, rank="match_rank")
-
-
-def _searched(k: int, seeker_edges: DataFrame, index_edges: DataFrame | None = None) -> DataFrame:
-    if index_edges is None:
-        return top_matches(profiles_of(seeker_edges), k)
+def top_matches_among(seeker_edges: DataFrame, index_edges: DataFrame, k: int) -> DataFrame:
+    """``top_matches`` for the users of one table of edges among those of another, which is read twice."""
     dictionary = build_dictionary(index_edges)
     return top_matches(build_profiles(seeker_edges, dictionary), k, build_profiles(index_edges, dictionary))
 
 
-def _counted(seeker_edges: DataFrame, index_edges: DataFrame) -> DataFrame:
-    shared = seeker_edges.join(index_edges.selectExpr("uid AS match_uid", "word"), "word").where("uid != match_uid")
-    return shared.groupBy("uid", "match_uid").agg(F.count("*").alias("overlap"))
+def _partners(profiles: Profiles) -> DataFrame:
+    return profiles.memberships().selectExpr(*AS_PARTNER)
 
 
-def _partners(profiles: Profiles) -> DataFrame:
-    return profiles.memberships().selectExpr("uid AS match_uid", "leader AS match_leader", "common")
+def _member_pairs(links: DataFrame, members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Replace each link by the pairs of ``members`` and ``partners`` who agree with it in the columns that they share.
+
+    Each side is cut into slices and the other copied to every slice, so the pairs of a crowd form in many tasks.
+    """
+    for side, users in (("", members), ("match_", partners)):
+        n_slices = f"ceil({side}n_members / {MEMBERS_PER_SLICE})"
+        sliced = users.selectExpr("*", f"pmod(xxhash64({side}uid), {n_slices}) AS slice")
+        copies = links.selectExpr("*", f"explode(sequence(0, {n_slices} - 1)) AS slice")
+        key = [column for column in sliced.columns if column in copies.columns]
+        links = deal(copies, *key).join(never_broadcast(sliced), key).drop("slice")
+    return links
 
 
 def _ranked(links: DataFrame, seekers: Profiles, index: Profiles, k: int) -> DataFrame:
@@ -198,15 +209,17 @@ def _ranked(links: DataFrame, seekers: Profiles, index: Profiles, k: int) -> Dat
     return top_per_group(offered, ["uid"], order, k, rank="match_rank")
 
 
-def _best_links(profiles: Profiles) -> DataFrame:
-    """The links of each group that have its best score. One group may have too many ties to rank them in a window."""
-    links = materialize(search.links(profiles, profiles, search.seed_floors(profiles, profiles, 1).drop("cutoff")))
-    best = links.groupBy(GROUP).agg(F.max("score").alias("score"))
-    return materialize(links.join(best, [*GROUP, "score"]))
+def _links_above_seeds(profiles: Profiles) -> DataFrame:
+    """Links that include all those with a user's best score."""
+    return search.links(profiles, profiles, search.seed_floors(profiles, profiles, 1).drop("cutoff"))
 
 
-def _best_groups(best_links: DataFrame, profiles: Profiles) -> DataFrame:
-    """``(uid, leader, common, score)`` for the groups through which a user reaches their best score."""
-    scores = best_links.select(*GROUP, "score").distinct().transform(splittable)
-    reached = scores.join(profiles.memberships(), GROUP).select("uid", *GROUP, "score")
+def _best_groups(links: DataFrame, profiles: Profiles) -> DataFrame:
+    """``(uid, leader, common, n_members, score)`` for the groups through which a user reaches their best score."""
+    scores = splittable(links.groupBy(GROUP).agg(F.max("score").alias("score")))
+    reached = scores.join(profiles.memberships(), GROUP).select("uid", *GROUP, "n_members", "score")
     return top_per_group(reached, ["uid"], [F.desc("score")], 1, with_ties=True)
+
+
+def _reached_by(best: DataFrame, links: DataFrame, group: list[str]) -> DataFrame:
+    return links.join(best.select(*group, "score").distinct(), [*group, "score"])

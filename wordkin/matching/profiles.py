@@ -41,12 +41,14 @@ class Profiles:
     """Prepared vocabularies.
 
     ``users`` holds each user's word codes from common to rare, a number ``id`` that sorts like the ``uid``, and the
-    leader and size of their core's group.
+    leader and size of their core's group. A caller who has stored the ``postings`` of an index can pass those of the
+    seekers' words as ``wanted_postings``.
     """
 
     users: DataFrame
     weighted: bool
     radius_km: float | None
+    wanted_postings: DataFrame | None = None
 
     @property
     def located(self) -> bool:
@@ -82,7 +84,7 @@ class Profiles:
     @cached_property
     def codes(self) -> DataFrame:
         """The distinct ``code`` of all words, for filtering another table."""
-        return broadcast_if_small(self.users.selectExpr("explode(codes) AS code").distinct())
+        return broadcast_if_small(materialize(self.users.selectExpr("explode(codes) AS code").distinct()))
 
     @cached_property
     def postings(self) -> DataFrame:

@@ -50,7 +50,7 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     """
     key = ["code", "cell"] if index.located else ["code"]
     carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
-    words = index.words() if seekers is index else _wanted_by(seekers, index.postings)
+    words = index.words() if seekers is index else _wanted_by(seekers, index)
     by_strength = [F.desc("weight"), F.desc("tail_size"), "id"]
     strongest = top_per_group(words, key, by_strength, champions * TYPICAL_WORDS // FEW_WORDS, rank="turn")
     first = top_per_group(words.where("common"), key, ["id"], k + 1).withColumn("turn", F.lit(0))
@@ -89,18 +89,20 @@ def links(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFrame:
     ``floors`` holds ``(id, floor)``; a seeker without a row has the floor 0. Where it also has a ``cutoff``, partners
     after that id must exceed the floor.
 
-    The result holds ``(leader, match_leader, common, score, overlap)``. Rows with ``common`` false pair two users who
-    share an uncommon word and have their full score. The others pair two cores, possibly the same one; their score is
-    the full score of all members who share no uncommon word.
+    The result holds ``(leader, match_leader, common, score, overlap)``, the sizes ``n_members`` and ``match_n_members``
+    of both groups, and the ``first_uid`` of the matching one. Rows with ``common`` false pair two users who share an
+    uncommon word and have their full score. The others pair two cores, possibly the same one; their score is the full
+    score of all members who share no uncommon word.
     """
     both_lead = "id = leader AND match_id = match_leader AND (uid != match_uid OR n_members + match_n_members > 2)"
-    between_users = "if(uid != match_uid AND overlap > core_overlap, struct(false common, score, overlap), NULL)"
-    between_cores = (
-        f"if({both_lead} AND core_overlap > 0, struct(true common, core_score score, core_overlap overlap), NULL)"
-    )
+    users = "struct(false AS common, score, overlap, 1L AS n_members, 1L AS match_n_members)"
+    cores = "struct(true AS common, core_score AS score, core_overlap AS overlap, n_members, match_n_members)"
+    between_users = f"if(uid != match_uid AND overlap > core_overlap, {users}, NULL)"
+    between_cores = f"if({both_lead} AND core_overlap > 0, {cores}, NULL)"
+    groups = ["id AS leader", "match_id AS match_leader", "match_uid AS first_uid"]
     return (
         _scored(_candidates(seekers, index, floors), seekers, index)
-        .selectExpr("id leader", "match_id match_leader", "floor", f"inline(array({between_users}, {between_cores}))")
+        .selectExpr(*groups, "floor", f"inline(array({between_users}, {between_cores}))")
         .where("score >= floor")
         .drop("floor")
     )
@@ -117,7 +119,7 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
         f"{_words_to_reach('(bar + 1)', seekers)} AS words_to_win",
         f"explode(sequence(0, {slices} - 1)) AS slice",
     )
-    postings = own_postings if seekers is index else _wanted_by(seekers, index.postings.where(searched))
+    postings = own_postings if seekers is index else _wanted_by(seekers, index).where(searched)
     postings = postings.drop("floor", "cutoff", "bar").selectExpr("*", f"pmod(xxhash64(id), {slices}) AS slice")
 
     # This is the innermost loop. It is kept short, as the JVM does not compile a generated method that grows too long.
@@ -178,9 +180,11 @@ def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
     return replace(seekers, users=materialize(users))
 
 
-def _wanted_by(seekers: Profiles, words: DataFrame) -> DataFrame:
-    """Only the rows of the seekers' words, so that a few seekers do not cause a large index to be shuffled."""
-    return words.join(seekers.codes, "code", "left_semi")
+def _wanted_by(seekers: Profiles, index: Profiles) -> DataFrame:
+    """Only the postings of the seekers' words, so that a few seekers do not cause a large index to be shuffled."""
+    if index.wanted_postings is not None:
+        return index.wanted_postings
+    return index.postings.join(seekers.codes, "code", "left_semi")
 
 
 def _in_reach(index: Profiles) -> Column:

@@ -19,6 +19,9 @@ PARED_FIELDS = {
     "udesc": "user.description",
 }
 
+# After parsing with ``schemas.DELETE_NOTICE``: the id that a message deletes, if it names one as a string.
+DELETED_ID = "if(schema_of_variant(`delete`.status.id_str) = 'STRING', string(`delete`.status.id_str), NULL)"
+
 
 def with_post(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Add the struct ``post``, decoded from the JSON text in ``column``."""
@@ -42,6 +45,12 @@ def with_text_key(rows: DataFrame, column: str) -> DataFrame:
     return parse_posts(rows, column, "text STRING").where(carries_text(column)).select(rows.columns)
 
 
+def deleted_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The ``id_str`` of each delete notice in a JSON column."""
+    notices = parse_posts(rows, column, schemas.DELETE_NOTICE)
+    return notices.selectExpr(f"{DELETED_ID} AS id_str").where("id_str IS NOT NULL")
+
+
 def in_language(posts: DataFrame, lang: str = ENGLISH) -> DataFrame:
     return posts.where(F.col("lang") == lang)
 

@@ -1,10 +1,12 @@
 """Reading, checking, joining and producing the daily files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wordkin import tables
-from wordkin.jobs import daily
+from wordkin.jobs import daily, indexing, publishing
 from wordkin.operators import activity, posts
 from wordkin.plans.workspace import new_store
 from wordkin.sources import inference, lines
@@ -103,15 +105,15 @@ def json_scan_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and save the schema of the JSON files; returns the type of each field at any depth."""
-    fields = inference.infer_fields(lines.read_lines(spark, Corpus(spark, data_dir).as_files("post_lines")))
-    inference.save_schema(fields, scratch_path(spark, "schema"))
-    return fields.select("path", "data_type")
+    seen = inference.seen_fields(lines.read_lines(spark, Corpus(spark, data_dir).as_files("post_lines")))
+    inference.save_schema(seen, scratch_path(spark, "schema"))
+    return inference.types_by_path(seen)
 
 
 def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the JSON files with the schema inferred from them, and return each post's id, time and text."""
     path, schema_path = Corpus(spark, data_dir).as_files("post_lines"), scratch_path(spark, "schema")
-    inference.save_schema(inference.infer_fields(lines.read_lines(spark, path)), schema_path)
+    inference.save_schema(inference.seen_fields(lines.read_lines(spark, path)), schema_path)
     inferred = lines.read_posts(spark, path, inference.load_schema(spark, schema_path))
     return inferred.to(StructType.fromDDL("id_str STRING, created_at STRING, lang STRING, text STRING"))
 
@@ -156,7 +158,26 @@ def tweet_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts in folders by the day of their creation time; returns a summary of each day."""
-    return daily.land_by_day(Corpus(spark, data_dir).scan("posts"), new_store(spark))
+    store = new_store(spark)
+    daily.land_by_day(Corpus(spark, data_dir).scan("posts"), store, "history")
+    return daily.describe_days(store)
+
+
+def sql_tables_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, then the daily files twice, as SQL tables; returns what plain SQL finds per day and load."""
+    corpus, store, database = Corpus(spark, data_dir), new_store(spark), f"wordkin_{uuid.uuid4().hex}"
+    stored = indexing.as_user_vocab(corpus.scan("stored_user_vocab"))
+    publishing.publish(store, database, "history", corpus.scan("posts"), stored)
+    today = lines.posts_of_lines(corpus.table("post_lines"))
+    for _ in range(2):
+        publishing.publish(store, database, "daily", today, corpus.daily_vocabularies())
+    return spark.sql(f"""
+        SELECT post_day, load_name, sum(n_posts) AS n_posts, count(DISTINCT uid) AS n_users,
+               coalesce(sum(n_posts * n_lines), 0) AS n_joined
+        FROM (SELECT post_day, load_name, t.user.id_str AS uid, t.user.screen_name AS uname, count(*) AS n_posts
+              FROM {database}.tweets AS t GROUP BY ALL)
+        LEFT JOIN (SELECT v.user AS uname, count(*) AS n_lines FROM {database}.user_vocab AS v GROUP BY ALL)
+        USING (uname) GROUP BY ALL""")
 
 
 def screen_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

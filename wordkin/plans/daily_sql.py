@@ -82,15 +82,22 @@ POST_INFO_UPSERT_JOB = f"""
     SELECT tid, NULL::VARCHAR AS time, tweet, udesc, uid, uname
     FROM {sql.upserted(_one_per_id(sql.HISTORY), _one_per_id(sql.DAILY), "tid", "tweet, udesc, uid, uname")}"""
 
-LAND_POSTS_BY_DAY = r"""
-    WITH timed AS (
-        SELECT "user".id_str AS uid,
-               if(regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d [\d:]{8} .{5} \d{4}'),
-                  epoch_ms(try_strptime(created_at[5:], '%b %d %H:%M:%S %z %Y')), NULL) AS millis
-        FROM posts)
-    SELECT coalesce(strftime(epoch_ms(millis), '%Y-%m-%d'), 'unknown') AS post_day, count(*) AS n_posts,
-           count(DISTINCT uid) AS n_users, min(millis) AS first_ms, max(millis) AS last_ms
-    FROM timed GROUP BY ALL"""
+_CREATED_MS = r"""
+    if(regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d [\d:]{8} .{5} \d{4}'),
+       epoch_ms(try_strptime(created_at[5:], '%b %d %H:%M:%S %z %Y')), NULL)"""
+_POST_DAY = f"coalesce(strftime(epoch_ms({_CREATED_MS}), '%Y-%m-%d'), 'unknown')"
+
+LAND_POSTS_BY_DAY = f"""
+    SELECT {_POST_DAY} AS post_day, count(*) AS n_posts, count(DISTINCT "user".id_str) AS n_users,
+           min({_CREATED_MS}) AS first_ms, max({_CREATED_MS}) AS last_ms
+    FROM posts GROUP BY ALL"""
+
+SQL_TABLES_PUBLISH_JOB = f"""
+    SELECT {_POST_DAY} AS post_day, load_name, count(*) AS n_posts, count(DISTINCT uid) AS n_users,
+           coalesce(sum(n_lines), 0)::BIGINT AS n_joined
+    FROM (SELECT 'history' AS load_name, created_at, "user".id_str AS uid, "user".screen_name AS uname FROM posts
+          UNION ALL SELECT 'daily', doc ->> '$.created_at', uid, uname FROM {sql.DAILY})
+    LEFT JOIN (SELECT uname, count(*) AS n_lines FROM {sql.VOCAB_FILE} GROUP BY ALL) USING (uname) GROUP BY ALL"""
 
 SCREEN_NAME_HISTORY = f"""
     WITH names AS (

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin import tables
-from wordkin.jobs import indexing
+from wordkin.jobs import indexing, retraction, syncing
 from wordkin.operators import indexes, lookups, related
-from wordkin.operators.posts import ENGLISH
+from wordkin.operators.posts import ENGLISH, deleted_ids
 from wordkin.plans.workspace import new_store
 from wordkin.sources.corpus import Corpus
-from wordkin.sources.scratch import materialize
+from wordkin.sources.scratch import materialize, scratch_path
 from wordkin.sources.store import Store
 
 
@@ -35,6 +35,28 @@ def index_consistent_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.merge_indexes(corpus.daily_posts(), _serving_store(corpus), corpus.rules())
 
 
+def index_retraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the history, then take back the posts that the feed deletes; returns the pairs that left or entered."""
+    corpus, store = Corpus(spark, data_dir), new_store(spark)
+    rules = corpus.rules()
+    retraction.index_history(corpus.table("posts"), store, rules)
+    deleted = deleted_ids(corpus.table("feed_messages"), "payload")
+    return retraction.retract(deleted, corpus.scan("posts"), store, rules)
+
+
+def serving_store_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, update and rebuild the indexes, sending each load's changes to an outside store; returns all sent."""
+    corpus = Corpus(spark, data_dir)
+    store, rules, folder = _serving_store(corpus), corpus.rules(), scratch_path(spark, "outside")
+    target = syncing.Target("parquet", {"path": folder}, progress=scratch_path(spark, "progress"))
+    syncing.send_changes(store, target)
+    indexing.build_indexes(corpus.as_files("post_lines"), store, rules, show=0)
+    syncing.send_changes(store, target)
+    indexing.rebuild_indexes(corpus.table("posts"), store, rules)
+    syncing.send_changes(store, target)
+    return spark.read.schema(syncing.CHANGE).parquet(f"{folder}/*")
+
+
 def user_vocab_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forward index after today's authors have replaced their rows."""
     corpus, store = Corpus(spark, data_dir), new_store(spark)
@@ -98,8 +120,7 @@ def index_sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows of both indexes as a build over all posts would make them."""
-    edges = materialize(Corpus(spark, data_dir).post_edges())
-    return _previews(indexes.forward_index(edges), indexes.inverted_index(edges))
+    return _previews(*indexing.first_rows(materialize(Corpus(spark, data_dir).post_edges())))
 
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,28 @@ INDEX_CONSISTENT_MERGE = f"""
                 WHEN now = was THEN 'keep' ELSE 'update' END AS action
     FROM lists"""
 
+_DELETED_IDS = f"""(
+    SELECT doc ->> '$.delete.status.id_str' AS tid FROM {sql.FEED}
+    WHERE json_type(doc, '$.delete.status.id_str') = 'VARCHAR')"""
+
+INDEX_RETRACTION_JOB = f"""
+    WITH old AS (FROM {sql.term_counts()}),
+    new AS (FROM {sql.term_counts(sql.tokenized(f"(FROM {sql.HISTORY} ANTI JOIN {_DELETED_IDS} USING (tid))"))})
+    SELECT uid, word, if(n.tf IS NULL, 'left', 'entered') AS change, old.tf AS old_tf, coalesce(new.tf, 0) AS new_tf
+    FROM old LEFT JOIN new USING (uid, word)
+    LEFT JOIN {sql.edges("old")} AS o USING (uid, word) LEFT JOIN {sql.edges("new")} AS n USING (uid, word)
+    WHERE (o.tf IS NULL) != (n.tf IS NULL)"""
+
+SERVING_STORE_SYNC_JOB = f"""
+    WITH states AS (
+        SELECT 1 AS load_no, * FROM ({sql.both_indexes("stored_user_vocab", "stored_vocab_user")})
+        UNION ALL SELECT 2, * FROM ({INDEX_BUILD_JOB})
+        UNION ALL SELECT 3, * EXCLUDE (n_items) FROM ({INDEX_FULL_REBUILD})),
+    earlier AS (SELECT * REPLACE (load_no + 1 AS load_no) FROM states WHERE load_no < 3)
+    SELECT load_no, index_name, entry_key, 'upsert' AS action, entry_list FROM (FROM states EXCEPT FROM earlier)
+    UNION ALL SELECT load_no, index_name, entry_key, 'delete', NULL
+    FROM earlier ANTI JOIN states USING (load_no, index_name, entry_key)"""
+
 USER_VOCAB_UPSERT = f'SELECT uid AS "user", words FROM {sql.UPSERTED_FORWARD}'
 
 VOCAB_USER_UPSERT = f"FROM {_UPSERTED_INVERTED}"

@@ -10,10 +10,10 @@ from wordkin.operators import reports
 from wordkin.operators.activity import active_edges
 from wordkin.operators.indexes import forward_edges, inverted_edges
 from wordkin.plans.vocabularies import weighted_terms
-from wordkin.plans.workspace import new_store
+from wordkin.plans.workspace import new_store, until_caught_up
 from wordkin.sources.corpus import Corpus
 from wordkin.sources.scratch import materialize
-from wordkin.streaming.feed import last_positions
+from wordkin.streaming.feed import keep_latest_by_id, last_positions
 
 STRONG_OVERLAP = 20
 NEARBY_KM = 50.0
@@ -77,14 +77,23 @@ def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = corpus.table("stored_user_vocab").join(corpus.requests("match").select("uid").distinct(), "uid")
     words = materialize(forward_edges(chosen))
     found = corpus.table("stored_vocab_user").join(words.select("word").distinct(), "word")
-    return matches.top_matches_of_any_size(words, 20, materialize(inverted_edges(found)))
+    return matches.top_matches_among(words, materialize(inverted_edges(found)), 20).drop("score")
+
+
+def match_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request for a match from the serving tables: who it is, the shared words and their latest post."""
+    corpus, store = Corpus(spark, data_dir), new_store(spark)
+    indexing.import_indexes(store, forward=corpus.table("stored_user_vocab"))
+    keep_latest_by_id(corpus.stream("feed_messages"), store, until_caught_up(spark)).awaitTermination()
+    return matching.find_matches(store, corpus.requests("match").select("request_id", "uid"))
 
 
 def active_user_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the screen names that posted today with one another, on yesterday's vocabularies."""
     corpus = Corpus(spark, data_dir)
     edges = materialize(active_edges(corpus.daily_vocabularies(), corpus.daily_posts()))
-    return matches.top_matches_of_any_size(edges, 1).selectExpr("uid AS uname", "match_uid AS match_uname", "overlap")
+    best = matches.top_matches(matches.profiles_of(edges), 1)
+    return best.selectExpr("uid AS uname", "match_uid AS match_uname", "overlap")
 
 
 def nearby_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,19 @@ MATCH_REPLY_RATE = f"""
 
 TOP_MATCHES = f"FROM {_top(STORED_OVERLAPS, 10)}"
 
+MATCH_REQUEST_JOB = f"""
+    WITH best AS (
+        SELECT m.uid, match_uid, overlap,
+               array_to_string(list_sort(list_intersect({sql.pieces("a.words")}, {sql.pieces("b.words")})), '|') words
+        FROM {_top(STORED_OVERLAPS, 1)} AS m
+        JOIN stored_user_vocab AS a ON a.uid = m.uid JOIN stored_user_vocab AS b ON b.uid = match_uid)
+    SELECT request_id, r.uid,
+           CASE WHEN s.uid IS NULL THEN 'unknown' WHEN match_uid IS NULL THEN 'unmatched' ELSE 'matched' END AS status,
+           match_uid, coalesce(overlap, 0) AS overlap, best.words, uname AS match_uname, tweet
+    FROM lookup_requests AS r LEFT JOIN stored_user_vocab AS s ON s.uid = r.uid LEFT JOIN best ON best.uid = r.uid
+    LEFT JOIN {sql.ranked(sql.usable(sql.FEED), "uid", "millis DESC, msg_id DESC", 1)} AS p ON p.uid = match_uid
+    WHERE kind = 'match'"""
+
 USER_OVERLAP = f"FROM {STORED_OVERLAPS} WHERE overlap >= 20"
 
 MUTUAL_BEST_MATCHES = f"""

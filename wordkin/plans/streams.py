@@ -94,7 +94,9 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vocab_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach yesterday's vocabulary to each English post as it arrives."""
-    return drained(feed.with_vocabulary(_feed(spark, data_dir), Corpus(spark, data_dir).daily_vocabularies()))
+    store, vocabularies = new_store(spark), Corpus(spark, data_dir).daily_vocabularies()
+    feed.join_vocabulary(_feed(spark, data_dir), vocabularies, store, until_caught_up(spark)).awaitTermination()
+    return store.read(tables.POSTS_WITH_VOCAB)
 
 
 def stream_post_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

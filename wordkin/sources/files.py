@@ -36,6 +36,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the files now at a path or pattern, which changes with their names, sizes and modification times."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0].lower()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside ``path``."""
     system, location = _locate(spark, path)
@@ -52,7 +58,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file that readers see either complete or not at all."""
+    """Create a new file that readers see either complete or not at all.
+
+    Of two writers at once only one succeeds where a rename is atomic, as on HDFS. An object store cannot promise that.
+    """
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)

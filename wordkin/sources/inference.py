@@ -7,7 +7,7 @@ string for a null. Here Spark reduces the lines to one sample per shape, and onl
 import json
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +25,34 @@ ELEMENT = "[]"
 TYPE_NAMES = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double", str: "string"}
 
 
-def infer_fields(lines: DataFrame) -> DataFrame:
-    """``(steps, path, data_type)`` for each field at any depth. A field of mixed kinds is a string."""
+def seen_fields(lines: DataFrame) -> DataFrame:
+    """``(steps, kind)`` for each kind of value that each field at any depth has held."""
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json("line")), "line")
     samples = lines.where(is_json_object(F.col("line"))).select(shape.alias("shape"), "line").dropDuplicates(["shape"])
     fields_of = F.udf(_fields_of, "ARRAY<STRUCT<steps: ARRAY<STRING>, kind: STRING>>", useArrow=True)
+    return materialize(samples.select(F.inline(fields_of("line"))).distinct())
+
+
+def types_by_path(seen: DataFrame) -> DataFrame:
+    """``(path, data_type)``. Fields whose steps spell the same path, like ``a.b`` and ``b`` in ``a``, count as one."""
+    return _typed(seen, lambda steps: f"substring(array_join({steps}, ''), 2)").toDF("path", "data_type")
+
+
+def _typed(seen: DataFrame, name_of: Callable[[str], str]) -> DataFrame:
+    """``(name, data_type)``, where ``name_of`` names steps in SQL. Mixed kinds make a string, which has no fields."""
     data_type = """CASE WHEN size(kinds) = 1 THEN kinds[0]
                         WHEN sort_array(kinds) = array('bigint', 'double') THEN 'double' ELSE 'string' END"""
-    fields = materialize(
-        samples.select(F.inline(fields_of("line")))
-        .groupBy("steps")
-        .agg(F.collect_set("kind").alias("kinds"))
-        .selectExpr("steps", "substring(array_join(steps, ''), 2) AS path", f"{data_type} AS data_type")
-    )
-    ancestors = fields.selectExpr("steps", "explode(transform(steps, (_, i) -> slice(steps, 1, i))) AS ancestor")
-    strings = fields.where("data_type = 'string'").selectExpr("steps AS ancestor")
-    return fields.join(ancestors.join(strings, "ancestor", "left_semi"), "steps", "left_anti")
-
-
-def schema_of(fields: DataFrame) -> str:
-    """The inferred fields as a schema in DDL form."""
-    rows = fields.select("steps", "data_type").limit(MAX_SCHEMA_FIELDS + 1).collect()
+    named = seen.selectExpr("*", f"{name_of('steps')} AS name")
+    types = named.groupBy("name").agg(F.collect_set("kind").alias("kinds")).selectExpr("name", f"{data_type} data_type")
+    depths = named.selectExpr("steps", "posexplode(steps) AS (depth, step)").where("depth > 0")
+    ancestors = depths.selectExpr("steps", f"{name_of('slice(steps, 1, depth)')} AS name")
+    hidden = ancestors.join(types.where("data_type = 'string'"), "name", "left_semi")
+    return types.join(named.join(hidden, "steps", "left_anti"), "name", "left_semi")
+
+
+def schema_of(seen: DataFrame) -> str:
+    """The fields seen as a schema in DDL form."""
+    rows = _typed(seen, lambda steps: steps).limit(MAX_SCHEMA_FIELDS + 1).collect()
     if len(rows) > MAX_SCHEMA_FIELDS:
         raise ValueError(f"over {MAX_SCHEMA_FIELDS} fields: the keys of these objects are data, not a schema")
     children = defaultdict(list)
@@ -61,8 +68,8 @@ def schema_of(fields: DataFrame) -> str:
     return declared((), "struct")
 
 
-def save_schema(fields: DataFrame, path: str) -> None:
-    files.publish_text(fields.sparkSession, path, schema_of(fields))
+def save_schema(seen: DataFrame, path: str) -> None:
+    files.publish_text(seen.sparkSession, path, schema_of(seen))
 
 
 def load_schema(spark: SparkSession, path: str) -> str:

@@ -13,7 +13,7 @@ import bisect
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from wordkin.operators.partitioning import broadcast_if_small
 from wordkin.sources import files
+from wordkin.sources.scratch import materialize
 
 MAX_UNCOMPACTED_LOADS = 12
 
@@ -42,13 +43,17 @@ class Merge(Enum):
 
 @dataclass(frozen=True)
 class Table:
-    """A table declaration. ``Merge.GREATEST`` compares the non-key columns in their declared order."""
+    """A table declaration. ``Merge.GREATEST`` compares the non-key columns in their declared order.
+
+    ``shard_by`` is SQL for a number. Each load is partitioned by it, so that a narrowed read can skip folders.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     merge: Merge = Merge.REPLACE
     partition_by: tuple[str, ...] = ()
+    shard_by: str | None = None
 
     @property
     def fields(self) -> StructType:
@@ -82,16 +87,15 @@ class Snapshot:
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's rows; one that was never written is empty.
 
-        ``only`` holds values of some key columns and narrows the read before any rows are merged.
+        ``only`` holds values of some key columns, or of ``shard``, and narrows the read before any rows are merged.
         """
-        folders = self._folders(table)
-        if folders and only is not None:
-            only = broadcast_if_small(only.distinct())
+        folders = self.folders(table)
+        narrow = _narrowing(table, only) if folders and only is not None else lambda rows: rows
         if not table.key or len(folders) < 2:
-            rows = self._scan(table, folders, only)
+            rows = narrow(self._scan(table, folders))
         else:
             key = list(table.key)
-            base, changes = self._scan(table, folders[:1], only), self._scan(table, folders[1:], only)
+            base, changes = narrow(self._scan(table, folders[:1])), narrow(self._scan(table, folders[1:]))
             untouched = base.join(changes, key, "left_anti")
             if table.merge is not Merge.REPLACE:
                 changes = changes.unionByName(base.join(changes, key, "left_semi"))
@@ -100,20 +104,24 @@ class Snapshot:
             rows = rows.where("deleted IS NULL")
         return rows.select(table.fields.names)
 
+    def touched_keys(self, table: Table, other: "Snapshot") -> DataFrame:
+        """The keys, with repeats, in the files that only one of two snapshots uses. No other row can differ."""
+        return self._scan(table, sorted(set(self.folders(table)) ^ set(other.folders(table)))).select(*table.key)
+
     def text_folder(self, name: str) -> str:
         """Where the current files of a text export lie."""
         return f"{self.root}/{name}/{self.manifest['tables'][name][0]}"
 
-    def _folders(self, table: Table) -> list[str]:
+    def folders(self, table: Table) -> list[str]:
+        """The table's current folders below its own, oldest first."""
         return self.manifest["tables"].get(table.name, [])
 
-    def _scan(self, table: Table, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        schema = f"{table.schema}, deleted BOOLEAN, load STRING"
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        schema = f"{table.schema}, deleted BOOLEAN, load STRING, shard BIGINT"
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         home = f"{self.root}/{table.name}"
-        rows = self.spark.read.schema(schema).option("basePath", home).parquet(*(f"{home}/{f}" for f in folders))
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        return self.spark.read.schema(schema).option("basePath", home).parquet(*(f"{home}/{f}" for f in folders))
 
 
 class Load(Snapshot):
@@ -129,7 +137,7 @@ class Load(Snapshot):
         lines.write.text(f"{self.root}/{name}/{folder}")
         self.manifest["tables"][name] = [folder]
 
-    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Sequence[Sequence[int]] = ()) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Sequence[Sequence] = ()) -> None:
         """Replace the partitions that ``rows`` falls in.
 
         ``emptied`` lists values of the leading partition columns that are cleared even if no row falls there.
@@ -139,7 +147,7 @@ class Load(Snapshot):
             *(_partition_of(folder) for folder in written),
             *("".join(map("{}={}/".format, table.partition_by, values)) for values in emptied),
         )
-        kept = [folder for folder in self._folders(table) if not _partition_of(folder).startswith(replaced)]
+        kept = [folder for folder in self.folders(table) if not _partition_of(folder).startswith(replaced)]
         self.manifest["tables"][table.name] = kept + written
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -153,7 +161,7 @@ class Load(Snapshot):
         self._add(table, table.conform(rows, F.expr(f"if({delete_where or 'false'}, true, NULL) AS deleted")))
 
     def _add(self, table: Table, rows: DataFrame) -> None:
-        folders = self._folders(table) + self._write(table, rows)
+        folders = self.folders(table) + self._write(table, rows)
         if len(folders) > MAX_UNCOMPACTED_LOADS and not table.partition_by:
             folders = self._compact(table, folders)
         self.manifest["tables"][table.name] = folders
@@ -167,7 +175,7 @@ class Load(Snapshot):
             rows = _merged(table, rows)
         if start == 0:
             rows = rows.where("deleted IS NULL")
-        return folders[:start] + self._write(table, rows.drop("load"))
+        return folders[:start] + self._write(table, rows.drop("load", "shard"))
 
     def _new_folder(self) -> str:
         """Names sort in the order of writing, and never clash with what a stopped job left behind."""
@@ -177,10 +185,13 @@ class Load(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         home = f"{self.root}/{table.name}"
         folders = [self._new_folder()]
+        partition_by = [*table.partition_by, "shard"] if table.shard_by else table.partition_by
+        if table.shard_by:
+            rows = rows.withColumn("shard", F.expr(table.shard_by)).hint("rebalance", "shard")
         if table.key:
             # Sorted files let a lookup by key skip row groups and pages.
-            rows = rows.sortWithinPartitions(*table.key)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{home}/{folders[0]}")
+            rows = rows.sortWithinPartitions(*partition_by, *table.key)
+        rows.write.partitionBy(*partition_by).parquet(f"{home}/{folders[0]}")
         for _ in table.partition_by:
             folders = [f"{f}/{name}" for f in folders for name in files.subfolders(self.spark, f"{home}/{f}")]
         return folders
@@ -193,9 +204,9 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def snapshot(self) -> Snapshot:
-        """A consistent view of all tables, unaffected by later loads."""
-        return Snapshot(self.spark, self.root, self._manifest(self._latest_version()))
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A consistent view of all tables after that many loads, or after all so far. Later ones do not affect it."""
+        return Snapshot(self.spark, self.root, self._manifest(self.latest_version() if version is None else version))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -203,12 +214,12 @@ class Store:
     @contextmanager
     def load(self, source: str | None = None, batch_id: int = 0) -> Iterator[Load]:
         """Commit the changes made in the ``with`` block, unless it raises, and note them as applied."""
-        base = self._manifest(self._latest_version())
+        base = self._manifest(self.latest_version())
         load = Load(self.spark, self.root, copy.deepcopy(base))
         yield load
         changed = {name: now for name, now in load.manifest["tables"].items() if now != base["tables"].get(name)}
         while True:
-            version = self._latest_version()
+            version = self.latest_version()
             manifest = self._manifest(version)
             if clashes := [name for name in changed if manifest["tables"].get(name) != base["tables"].get(name)]:
                 raise ConcurrentLoadError(f"another job changed {', '.join(clashes)} during this load")
@@ -238,7 +249,7 @@ class Store:
             return {"tables": {}, "applied": {}, "writes": 0}
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))
 
-    def _latest_version(self) -> int:
+    def latest_version(self) -> int:
         """Manifests are numbered without gaps, so the last is found without listing a stream's many thousands."""
 
         def missing(version: int) -> bool:
@@ -250,6 +261,15 @@ class Store:
         return bisect.bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
 
 
+def _narrowing(table: Table, only: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    only, in_shards = materialize(only.distinct()), F.lit(True)
+    if table.shard_by:
+        shard = F.expr("shard" if "shard" in only.columns else table.shard_by)
+        in_shards = F.col("shard").isin(only.select(F.collect_set(shard)).first()[0])
+    wanted = broadcast_if_small(only)
+    return lambda rows: rows.where(in_shards).join(wanted, only.columns, "left_semi")
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2] + "/"
 

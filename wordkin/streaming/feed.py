@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wordkin import tables
 from wordkin.functions.geo import WORLD, Box
 from wordkin.operators.grouping import greatest_per_key
-from wordkin.operators.posts import ENGLISH, carries_text, pare, parse_posts, timed_texts, with_text_key
+from wordkin.operators.posts import DELETED_ID, ENGLISH, carries_text, pare, parse_posts, timed_texts, with_text_key
 from wordkin.sources import schemas
+from wordkin.sources.scratch import materialize
 from wordkin.sources.store import Load, Store
 from wordkin.sources.topics import Topic
 from wordkin.streaming.runs import Run
@@ -52,6 +53,16 @@ def keep_latest_posts(messages: DataFrame, store: Store, run: Run) -> StreamingQ
     return run.load(usable_posts(messages, "value").select("uname", "timestamp", "tweet"), store, _upsert_latest)
 
 
+def keep_latest_by_id(feed: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Keep each user id's latest English post with the name it was sent under. The later delivery wins a tie."""
+    values = ["timestamp", "msg_id", "uname", "tweet"]
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        load.upsert(tables.LATEST_BY_ID, greatest_per_key(batch, ["uid"], values))
+
+    return run.load(usable_posts(feed, keep=["msg_id"]).where("uid IS NOT NULL").select("uid", *values), store, apply)
+
+
 def run_live_feed(feed: DataFrame, topic: Topic, store: Store, run: Run, box: Box = WORLD) -> list[StreamingQuery]:
     """Start producer and consumer on one topic. Each keeps its own progress, so either can be restarted alone."""
     producer = publish(feed, topic, run.part("producer"), box)
@@ -77,11 +88,20 @@ def english_rows(messages: DataFrame) -> DataFrame:
     return usable_posts(messages, "value").selectExpr("uname AS user", "timestamp", "tweet")
 
 
-def with_vocabulary(feed: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """``(msg_id, user, timestamp, words)``: each usable post with the ``(user, words)`` rows of its screen name."""
-    posts = usable_posts(feed, keep=["msg_id"])
-    joined = posts.join(vocabularies, posts["uname"] == vocabularies["user"])
-    return joined.select("msg_id", "user", "timestamp", "words")
+def join_vocabulary(feed: DataFrame, vocabularies: DataFrame, store: Store, run: Run) -> StreamingQuery:
+    """Append each usable post with the ``(user, words)`` rows of its screen name to ``POSTS_WITH_VOCAB``.
+
+    The vocabularies are stored once, in shards by name, and a batch reads only the shards of its own names.
+    """
+    with store.load() as prepared:
+        prepared.replace(tables.LIVE_VOCAB, vocabularies.withColumnRenamed("user", "uname"))
+
+    def apply(batch: DataFrame, load: Load) -> None:
+        batch = materialize(batch)
+        joined = batch.join(prepared.read(tables.LIVE_VOCAB, only=batch.select("uname")), "uname")
+        load.append(tables.POSTS_WITH_VOCAB, joined.withColumnRenamed("uname", "user"))
+
+    return run.load(usable_posts(feed, keep=["msg_id"]).select("msg_id", "uname", "timestamp"), store, apply)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -102,9 +122,7 @@ def backfill_live_posts(posts: DataFrame, store: Store) -> None:
 def keep_live_posts(messages: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep English posts by id. A delete notice leaves a marker that outranks every copy, earlier or later."""
     parsed = parse_posts(messages, "value", f"{schemas.POST_TEXT}, {schemas.DELETE_NOTICE}")
-    named = "`delete`.status.id_str"
-    changes = _post_changes(parsed, removed_id=f"if(schema_of_variant({named}) = 'STRING', string({named}), NULL)")
-    return run.load(changes, store, _upsert_live)
+    return run.load(_post_changes(parsed, removed_id=DELETED_ID), store, _upsert_live)
 
 
 def read_live_posts(store: Store) -> DataFrame:

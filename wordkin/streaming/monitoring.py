@@ -64,9 +64,8 @@ def count_window_words(
     def apply(batch: DataFrame, load: Load) -> None:
         said = term_counts(batch, rules, ["slide", "uname"]).withColumn("window_ms", F.explode(windows))
         said = materialize(said.groupBy(key).agg(F.sum("tf").alias("tf")))
-        earliest = said.agg(F.min("window_ms")).first()[0]
-        known = load.read(tables.WINDOW_SPEAKERS, only=said.select("window_ms"))
-        known = known.where(F.col("window_ms") >= F.lit(earliest)).withColumn("known", F.lit(True))
+        known = load.read(tables.WINDOW_SPEAKERS, only=said.select("window_ms", "uname"))
+        known = known.withColumn("known", F.lit(True))
         said = materialize(said.join(known, key, "left"))
         newcomers = F.expr("count_if(known IS NULL) AS n_users")
         counts = said.groupBy("window_ms", "word").agg(newcomers, F.sum("tf").alias("n_uses"))

@@ -15,10 +15,14 @@ DEFAULT_INTERVAL = "5 seconds"
 
 @dataclass(frozen=True)
 class Run:
-    """Where a stream keeps its progress, and how often it runs. With no interval it stops once it has caught up."""
+    """Where a stream keeps its progress, and how often it runs. With no interval it stops once it has caught up.
+
+    ``after_load`` is called once a batch is in the store, and again if Spark replays the batch.
+    """
 
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
+    after_load: Callable[[Store], None] | None = None
 
     def part(self, name: str) -> "Run":
         """The same schedule with separate progress, for one of a job's several queries."""
@@ -40,9 +44,10 @@ class Run:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             query_id = json.loads(files.read_text(store.spark, f"{self.checkpoint}/metadata"))["id"]
-            if store.snapshot().has_applied(query_id, batch_id):
-                return
-            with store.load(query_id, batch_id) as load:
-                apply(batch, load)
+            if not store.snapshot().has_applied(query_id, batch_id):
+                with store.load(query_id, batch_id) as load:
+                    apply(batch, load)
+            if self.after_load:
+                self.after_load(store)
 
         return self.start(rows.writeStream.foreachBatch(apply_once))

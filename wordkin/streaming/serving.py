@@ -1,15 +1,16 @@
 """Keeping indexes, matches and lookup answers current from the live feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordkin import tables
 from wordkin.functions.times import HOUR_MS, utc_micros
-from wordkin.jobs.indexing import add_to_vocabularies, as_user_vocab
+from wordkin.jobs.indexing import add_to_vocabularies, follow_vocabularies
 from wordkin.matching.matches import top_matches
 from wordkin.matching.profiles import build_dictionary, build_profiles
-from wordkin.operators import indexes
 from wordkin.operators.grouping import greatest_per_key
 from wordkin.operators.posts import parse_posts
 from wordkin.operators.timelines import as_of
@@ -26,27 +27,26 @@ def update_indexes(messages: DataFrame, store: Store, run: Run, rules: Rules) ->
     """Keep both indexes equal to a build over all messages so far. A batch rewrites only the rows that it changes."""
 
     def apply(batch: DataFrame, load: Load) -> None:
-        edges = materialize(add_to_vocabularies(batch, load, rules))
-        moved = edges.where("was_kept != is_kept")
-        changed_users = edges.where("is_kept").join(moved, "uid", "left_semi")
-        load.upsert(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(changed_users)))
-
-        listed = indexes.inverted_edges(load.read(tables.VOCAB_USER, only=moved.select("word")))
-        staying = listed.join(moved, ["uid", "word"], "left_anti")
-        lists = indexes.inverted_index(staying.union(moved.selectExpr("if(is_kept, uid, NULL)", "word")))
-        load.upsert(tables.VOCAB_USER, lists, delete_where="n_users = 0")
+        follow_vocabularies(materialize(add_to_vocabularies(batch, load, rules)), load)
 
     return run.load(parse_posts(messages, "value").drop("value"), store, apply)
 
 
 def match_latest_posts(feed: DataFrame, index_edges: DataFrame, store: Store, run: Run, rules: Rules) -> StreamingQuery:
-    """Keep, for each user on the feed, the indexed user who has the most words of their latest post."""
+    """Keep, for each user on the feed, the indexed user who has the most words of their latest post.
+
+    The postings of the index are stored once, in shards by word, and a batch reads only the shards of its own words.
+    """
     dictionary = build_dictionary(index_edges)
     index = build_profiles(index_edges, dictionary)
+    with store.load() as prepared:
+        prepared.replace(tables.LIVE_POSTINGS, index.postings)
 
     def apply(batch: DataFrame, load: Load) -> None:
         latest = materialize(greatest_per_key(batch, ["uid"], ["timestamp", "msg_id", "tweet", "udesc"]))
-        matches = top_matches(build_profiles(term_counts(latest, rules), dictionary), 1, index)
+        seekers = build_profiles(term_counts(latest, rules), dictionary)
+        postings = prepared.read(tables.LIVE_POSTINGS, only=seekers.users.selectExpr("explode(codes) AS code"))
+        matches = top_matches(seekers, 1, replace(index, wanted_postings=postings))
         load.upsert(tables.LIVE_MATCHES, latest.join(matches, "uid", "left").fillna({"overlap": 0}))
 
     return run.load(usable_posts(feed, keep=["msg_id"]).where("uid IS NOT NULL"), store, apply)
@@ -58,21 +58,24 @@ def serve_lookups(
     """Answer user requests with the stored vocabulary and the user's latest post of the hours before the request.
 
     A request is answered in the batch that brings it, and the answer is improved if a more recent post from before the
-    request turns up later. A stream-stream join would hold answers back for a watermark and drop stragglers.
+    request turns up later. A stream-stream join would hold answers back for a watermark and drop stragglers. Requests
+    and posts are logged by hour, and a batch reads only the hours within reach of its own rows.
     """
+    with store.load() as prepared:
+        prepared.replace(tables.LOOKUP_VOCAB, forward)
     asked = requests.where("kind = 'user'").select("request_id", "uid", utc_micros(F.col("requested_at")).alias("time"))
     posted = usable_posts(feed, keep=["msg_id", utc_micros(F.col("received_at")).alias("time")])
     arrivals = asked.unionByName(posted.select("uid", "time", "msg_id", "tweet"), allowMissingColumns=True)
 
     def apply(batch: DataFrame, load: Load) -> None:
         batch = materialize(batch)
-        load.append(tables.OPEN_LOOKUPS, batch.where("request_id IS NOT NULL").join(forward, "uid"))
+        asking = batch.where("request_id IS NOT NULL")
+        vocabularies = prepared.read(tables.LOOKUP_VOCAB, only=asking.select("uid"))
+        load.append(tables.OPEN_LOOKUPS, asking.join(vocabularies, "uid"))
         load.append(tables.RECENT_POSTS, batch.where("msg_id IS NOT NULL"))
 
-        first, last = batch.selectExpr("coalesce(min(time), 0)", "coalesce(max(time), 0)").first()
-        users = batch.select("uid")
-        lookups = load.read(tables.OPEN_LOOKUPS, only=users).where(F.col("time").between(first, last + lookback_us))
-        posts = load.read(tables.RECENT_POSTS, only=users).where(F.col("time").between(first - lookback_us, last))
+        lookups = load.read(tables.OPEN_LOOKUPS, only=_hours_around(batch, 0, lookback_us))
+        posts = load.read(tables.RECENT_POSTS, only=_hours_around(batch, lookback_us, 0))
         answers = as_of(lookups, posts, lookback_us)
         answers = answers.selectExpr("*", "event.time AS received", "event.msg_id", "event.tweet")
         load.upsert(tables.LOOKUP_ANSWERS, answers)
@@ -82,3 +85,8 @@ def serve_lookups(
 
 def read_lookup_answers(store: Store) -> DataFrame:
     return store.read(tables.LOOKUP_ANSWERS).select("request_id", "uid", "words", "msg_id", "tweet")
+
+
+def _hours_around(rows: DataFrame, before_us: int, after_us: int) -> DataFrame:
+    hours = f"sequence((time - {before_us}) DIV {tables.HOUR_US}, (time + {after_us}) DIV {tables.HOUR_US})"
+    return rows.selectExpr("uid", f"explode({hours}) AS shard")

@@ -1,11 +1,20 @@
 """The tables that the jobs keep in a store."""
 
+from wordkin.matching.profiles import SIGNATURE_LANES
 from wordkin.sources import archives, schemas
 from wordkin.sources.store import Merge, Table
 
 _MONTH = "archive_year INT, archive_month INT"
 _BY_MONTH = tuple(archives.MONTH)
 
+KEY_SHARDS = 32
+HOUR_US = 3_600_000_000
+
+
+def _by_hash(column: str) -> str:
+    return f"pmod(xxhash64({column}), {KEY_SHARDS})"
+
+
 # Serving tables.
 USER_VOCAB = Table("user_vocab", "user STRING, words STRING", key=("user",))
 VOCAB_USER = Table("vocab_user", "word STRING, users STRING", key=("word",))
@@ -15,6 +24,9 @@ TWEET_INFO = Table(
 LATEST_POSTS = Table(
     "latest_posts", "user STRING, timestamp BIGINT, tweet STRING, from_history BOOLEAN", ("user",), Merge.GREATEST
 )
+LATEST_BY_ID = Table(
+    "latest_by_id", "uid STRING, timestamp BIGINT, msg_id BIGINT, uname STRING, tweet STRING", ("uid",), Merge.GREATEST
+)
 BEST_MATCHES = Table("best_matches", "uid STRING, match_uid STRING, overlap BIGINT, n_tied BIGINT", key=("uid",))
 TOP_MATCHES = Table(
     "top_matches", "uid STRING, match_uid STRING, overlap BIGINT, match_rank INT", key=("uid", "match_rank")
@@ -22,7 +34,10 @@ TOP_MATCHES = Table(
 
 # Vocabularies and their upkeep.
 EDGES = Table("edges", "uid STRING, word STRING, tf BIGINT, word_rank INT", key=("uid", "word"))
-TERM_COUNTS = Table("term_counts", "uid STRING, word STRING, tf BIGINT", ("uid", "word"), Merge.SUM)
+TERM_COUNTS = Table(
+    "term_counts", "uid STRING, word STRING, tf BIGINT", ("uid", "word"), Merge.SUM, shard_by=_by_hash("uid")
+)
+RETRACTED_POSTS = Table("retracted_posts", "id_str STRING", key=("id_str",))
 RUNNING_EDGES = Table(
     "running_edges",
     "uid STRING, word STRING, tf BIGINT, tf_added BIGINT, is_new BOOLEAN, changed_by STRING",
@@ -30,6 +45,7 @@ RUNNING_EDGES = Table(
 )
 INDEX_CHANGES = Table("index_changes", "word STRING, users STRING, n_added BIGINT, n_removed BIGINT, action STRING")
 INDEX_MATCHES = Table("index_matches", "uid STRING, match_uid STRING, overlap BIGINT", key=("uid",))
+MATCHED_VOCAB = Table("matched_vocab", "uid STRING, digest BIGINT", key=("uid",))
 MATCH_CHANGES = Table(
     "match_changes", "uid STRING, old_match_uid STRING, old_overlap BIGINT, new_match_uid STRING, new_overlap BIGINT"
 )
@@ -46,7 +62,11 @@ NAME_HISTORY = Table(
 DAILY_POSTS = Table("daily_posts", schemas.POST)
 DAILY_VOCAB = Table("daily_vocab", "user STRING, words STRING")
 CHECKED_LINES = Table("checked_lines", "file_name STRING, line STRING, verdict STRING", partition_by=("verdict",))
-POSTS_BY_DAY = Table("posts_by_day", f"{schemas.POST}, created_ms BIGINT, post_day STRING", partition_by=("post_day",))
+POSTS_BY_DAY = Table(
+    "posts_by_day",
+    f"{schemas.POST}, created_ms BIGINT, load_name STRING, post_day STRING",
+    partition_by=("load_name", "post_day"),
+)
 
 # Monthly archives.
 ARCHIVE_RECORDS = Table("archive_records", archives.RECORD, partition_by=(*_BY_MONTH, "kind"))
@@ -61,6 +81,15 @@ LIVE_MATCHES = Table(
     ("uid",),
     Merge.GREATEST,
 )
+LIVE_POSTINGS = Table(
+    "live_postings",
+    f"""code BIGINT, id BIGINT, common BOOLEAN, delegated INT, weight INT, n_words INT, tail_size INT, collisions INT,
+        {", ".join(f"{lane} BIGINT" for lane in SIGNATURE_LANES)}""",
+    key=("code", "id"),
+    shard_by=_by_hash("code"),
+)
+LIVE_VOCAB = Table("live_vocab", "uname STRING, words STRING", shard_by=_by_hash("uname"))
+POSTS_WITH_VOCAB = Table("posts_with_vocab", "msg_id BIGINT, user STRING, timestamp BIGINT, words STRING")
 FEED_HEALTH = Table(
     "feed_health",
     """hour_ms BIGINT, n_messages BIGINT, n_broken BIGINT, n_notices BIGINT,
@@ -69,13 +98,18 @@ FEED_HEALTH = Table(
     Merge.SUM,
 )
 BROKEN_MESSAGES = Table("broken_messages", schemas.FEED_MESSAGE)
-WINDOW_SPEAKERS = Table("window_speakers", "window_ms BIGINT, word STRING, uname STRING")
+WINDOW_SPEAKERS = Table("window_speakers", "window_ms BIGINT, word STRING, uname STRING", shard_by="window_ms")
 WINDOW_WORDS = Table(
     "window_words", "window_ms BIGINT, word STRING, n_users BIGINT, n_uses BIGINT", ("window_ms", "word"), Merge.SUM
 )
 TERM_SUMMARY = Table("term_summary", "word STRING, n_uses BIGINT")
-OPEN_LOOKUPS = Table("open_lookups", "request_id BIGINT, uid STRING, time BIGINT, words STRING")
-RECENT_POSTS = Table("recent_posts", "uid STRING, time BIGINT, msg_id BIGINT, tweet STRING")
+LOOKUP_VOCAB = Table("lookup_vocab", "uid STRING, words STRING", key=("uid",), shard_by=_by_hash("uid"))
+OPEN_LOOKUPS = Table(
+    "open_lookups", "request_id BIGINT, uid STRING, time BIGINT, words STRING", shard_by=f"time DIV {HOUR_US}"
+)
+RECENT_POSTS = Table(
+    "recent_posts", "uid STRING, time BIGINT, msg_id BIGINT, tweet STRING", shard_by=f"time DIV {HOUR_US}"
+)
 LOOKUP_ANSWERS = Table(
     "lookup_answers",
     "request_id BIGINT, received BIGINT, msg_id BIGINT, tweet STRING, uid STRING, words STRING",
