@@ -37,6 +37,8 @@ def split_before(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> W
     """Split without losing a byte. ``cuts`` maps the UTF-8 of all texts to a mask of the bytes that start a word."""
     data, bounds = ragged.from_binary(texts)
     is_start = np.append(cuts(data), True)
+    # A cut at the last byte of a text may rest on the first byte of the next text.
+    is_start[bounds - 1] = False
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return _deduplicated(ragged.to_binary(data, starts).view(pa.large_string()), np.searchsorted(starts, bounds))
