@@ -13,6 +13,8 @@ from wordkin.operators.partitioning import never_broadcast
 from wordkin.sources.scratch import materialize
 
 DIMENSIONS = 48
+# A word of a single post links it with no other. It counts just enough to place a user who has no other words.
+LONE_WORD_WEIGHT = 0.01
 
 
 def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 1) -> DataFrame:
@@ -20,16 +22,15 @@ def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int =
     posts = pared.where("uid IS NOT NULL").withColumn("post", F.xxhash64("uid", "tweet", "udesc"))
     uses = materialize(vocabulary.term_occurrences(posts.dropDuplicates(["post"]), rules, ["post"]).distinct())
     n_posts = uses.select("post").distinct().count()
-    # A word says something of a post only through the other posts that it is in.
-    weights = [f"log1p({n_posts} / count) AS rarity", f"log1p({n_posts} / count) * (1 - 1 / count) AS telling"]
-    rarities = materialize(uses.groupBy("word").count().selectExpr("word", *weights))
+    rarity = f"log1p({n_posts} / count) * if(count > 1, 1, {LONE_WORD_WEIGHT}) AS rarity"
+    rarities = materialize(uses.groupBy("word").count().selectExpr("word", rarity))
     signs = vector(DIMENSIONS, lambda i: f"float(getbit(bits, {i}) * 2 - 1)")
     words = rarities.withColumn("bits", F.xxhash64("word")).withColumn("vector", signs)
     for _ in range(passes):
-        contexts = uses.join(words, "word").groupBy("post").agg(_sum("telling"))
+        contexts = uses.join(words, "word").groupBy("post").agg(_sum("rarity"))
         by_word = never_broadcast(uses).join(contexts, "post").groupBy("word")
         words = _centred(by_word.agg(_sum("1"))).join(rarities, "word")
-    return words.select("word", "rarity", "vector")
+    return words
 
 
 def user_vectors(edges: DataFrame, word_vectors: DataFrame) -> DataFrame:
