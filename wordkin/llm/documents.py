@@ -1,8 +1,11 @@
 """Reading the columns of a table of documents, and carrying decisions back to its rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordkin.llm import spans
 from wordkin.operators.partitioning import lookup_join
 from wordkin.sources.scratch import materialize
 
@@ -34,3 +37,15 @@ def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in the column of that name in ``rejected``."""
     counted = materialize(rejected.groupBy("key").agg(F.count("*").alias("n_rows")))
     return lookup_join(keyed(docs, key), counted, ["key"], "left_anti").select("row.*")
+
+
+def rewritten(docs: DataFrame, key: Column, findings: DataFrame, replacement: Callable[[Column], Column]) -> DataFrame:
+    """The documents with the spans of ``(key, n_rows, spans)`` replaced. Any ``n_chars`` follows a changed text."""
+    joined = lookup_join(keyed(docs, key), findings, ["key"], "left")
+    row, found = F.col("row"), F.col("spans")
+    joined = joined.withColumn("row", row.withField("text", spans.rewrite(row["text"], found, replacement)))
+    if "n_chars" in docs.columns:
+        length = F.length(row["text"]).cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.size(found) > 0, length).otherwise(row["n_chars"])
+        joined = joined.withColumn("row", row.withField("n_chars", n_chars))
+    return joined.select("row.*")

@@ -92,9 +92,7 @@ def scan(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows and columns, with the spans of ``scan`` replaced. Other texts stay as they are, even null."""
     findings = _findings(docs, _scanned(docs, policy), policy).withColumnRenamed("digest", "key")
-    joined = lookup_join(documents.keyed(docs, _digest(documents.text()).alias("key")), findings, ["key"], "left")
-    text = spans.rewrite(F.col("row.text"), F.col("spans"), lambda span: span["replacement"])
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return documents.rewritten(docs, _digest(documents.text()).alias("key"), findings, lambda span: span["replacement"])
 
 
 def _digest(text: Column) -> Column:

@@ -71,9 +71,7 @@ def redact(docs: DataFrame, max_gap: int = MAX_GAP, placeholder: str = PLACEHOLD
     """All rows and columns, with ``placeholder`` for what ``scan`` reports. Other texts stay as they are, even null."""
     reported = _reported(_parts(docs).where(F.size("parts") > 0), max_gap).where(F.size("spans") > 0)
     findings = reported.groupBy("key").agg(F.first("spans").alias("spans"), F.count("*").alias("n_rows"))
-    joined = lookup_join(documents.keyed(docs, documents.row_key()), materialize(findings), ["key"], "left")
-    text = spans.rewrite(F.col("row.text"), F.col("spans"), lambda _: F.lit(placeholder))
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return documents.rewritten(docs, documents.row_key(), materialize(findings), lambda _: F.lit(placeholder))
 
 
 def _is_weak(part: Column) -> Column:
