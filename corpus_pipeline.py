@@ -8,7 +8,6 @@ further columns of any name. An empty table gives an empty result. Each operator
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordkin.llm import quality_classifier, quality_rules, queries, secret_scan, simhash
 from wordkin.sources.scratch import scratch_path
@@ -31,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a placeholder for each credential."""
-    return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
