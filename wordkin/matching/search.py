@@ -31,8 +31,10 @@ TYPICAL_WORDS = 50
 FEW_WORDS = 7
 EXTRA_TRIES = 22
 
-# The postings of a word are joined in slices of about this many, so no task gets a popular word whole.
+# The postings of a word are joined in slices of about this many, so no task gets a popular word whole. The slices
+# follow bands of tail sizes, two to a doubling, and a probe is not sent to those whose tails are too short for it.
 POSTINGS_PER_SLICE = 2048
+SIZE_BANDS = 10
 
 # Looking a fifth of the floor deeper into each vocabulary lets a candidate be required to turn up several times.
 # Near copies get less slack, since their floor alone already rules out all but their equals.
@@ -117,10 +119,11 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
         "*",
         f"{_words_to_reach('bar', seekers)} AS words_to_tie",
         f"{_words_to_reach('(bar + 1)', seekers)} AS words_to_win",
-        f"explode(sequence(0, {slices} - 1)) AS slice",
     )
+    probes = probes.selectExpr("*", f"explode(sequence({_slice('words_to_tie', slices, '0')}, {slices} - 1)) AS slice")
     postings = own_postings if seekers is index else _wanted_by(seekers, index).where(searched)
-    postings = postings.drop("floor", "cutoff", "bar").selectExpr("*", f"pmod(xxhash64(id), {slices}) AS slice")
+    own_slice = _slice("tail_size", slices, f"pmod(xxhash64(id), {slices})")
+    postings = postings.drop("floor", "cutoff", "bar").selectExpr("*", f"{own_slice} AS slice")
 
     # This is the innermost loop. It is kept short, as the JVM does not compile a generated method that grows too long.
     bits = " + ".join(f"bit_count(a.{lane} & b.{lane})" for lane in SIGNATURE_LANES)
@@ -156,6 +159,12 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
     )
 
 
+def _slice(tail_size: str, n_slices: str, lot: str) -> str:
+    """SQL for a slice that rises with the tail's size. A ``lot`` below ``n_slices`` chooses among those of its band."""
+    band = f"least(floor(2 * log2(greatest({tail_size}, 1))), {SIZE_BANDS - 1})"
+    return f"({band} * {n_slices} + {lot}) DIV {SIZE_BANDS}"
+
+
 def _words_to_reach(score: str, seekers: Profiles) -> str:
     """SQL for the fewest words of a posting's tail that can add up to a score."""
     if not seekers.weighted:
