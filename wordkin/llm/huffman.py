@@ -64,7 +64,7 @@ class Code:
         """The bits and checkpoints of at least one id."""
         codes, lengths = (table.take(ids) for table in self._by_id)
         if not lengths.all():
-            raise ValueError("an id has no code; the input must not change between counting and writing")
+            raise ValueError("an id has no code")
         offsets = ragged.bounds_of(lengths)
         starts = offsets[:-1]
         # Each code lies in the 32-bit word where it starts and the next one. No word is without the start of a code.

@@ -16,13 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordkin.llm import documents, ragged, tasks
 from wordkin.llm.huffman import Code, code_lengths
 from wordkin.llm.tokenizing import ID_TYPE, Tokenizer
+from wordkin.sources.scratch import scratch_path
 
 MAX_BITS = 20
 BLOCK_IDS = 512
@@ -48,19 +48,19 @@ def write(
 ) -> None:
     """Tokenize each text, append ``end_id`` and write files of about ``file_ids`` ids to a folder that does not exist.
 
-    No code is longer than ``max_bits``. The texts are tokenized once to count and once to write, so that their plain
-    ids are never stored.
+    No code is longer than ``max_bits``. The code needs the counts of all ids, so these wait in the shared checkpoint
+    folder between being counted and being coded.
     """
-    spark, texts = docs.sparkSession, documents.texts(docs)
-    shared_tokenizer = tasks.share(spark, tokenizer)
-    ids, counts = _count_ids(texts, shared_tokenizer, end_id)
+    spark, id_type = docs.sparkSession, np.min_scalar_type(max(tokenizer.greatest_id, end_id))
+    tokenized = _tokenized(docs, tokenizer, end_id, id_type)
+    ids, counts = _count_ids(tokenized, id_type)
     lengths = code_lengths(counts, max_bits)
     code = tasks.share(spark, Code(ids, lengths))
 
     def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
         start = 0
         for chunk in chunks:
-            tokens, bounds = shared_tokenizer.value.encode(chunk["text"], end_id)
+            tokens, bounds = ragged.from_binary(chunk["ids"], id_type)
             bits, checkpoints = code.value.encode(tokens, block_ids)
             doc_ids = chunk["doc_id"]
             place = chunk["part"][0].as_py(), start, len(tokens), pc.min(doc_ids).as_py(), pc.max(doc_ids).as_py()
@@ -68,8 +68,7 @@ def write(
             start += len(tokens)
 
     n_files = max(-(-int(counts.sum()) // file_ids), 1)
-    hashed = texts.withColumn("tie_break", F.xxhash64("text"))
-    ordered = hashed.repartitionByRange(n_files, "doc_id", "tie_break").sortWithinPartitions("doc_id", "tie_break")
+    ordered = tokenized.repartitionByRange(n_files, "doc_id", "digest").sortWithinPartitions("doc_id", "digest")
     frames = tasks.map_partitions(ordered.withColumn("part", F.spark_partition_id()), encode, FRAMES)
     frames.write.options(**FRAME_OPTIONS).parquet(f"{path}/frames")
     spark.createDataFrame(pa.table({"id": ids, "bits": lengths}), CODE).coalesce(1).write.parquet(f"{path}/code")
@@ -104,17 +103,31 @@ def read(spark: SparkSession, path: str, doc_ids: range | None = None) -> DataFr
     return tasks.map_partitions(frames, decode, "doc_id LONG, start LONG, n_tokens LONG, ids BINARY")
 
 
-def _count_ids(texts: DataFrame, tokenizer: Broadcast[Tokenizer], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _tokenized(docs: DataFrame, tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> DataFrame:
+    """``(doc_id, digest, ids)`` as a written table, with the ids packed as ``id_type``."""
+    spark, schema = docs.sparkSession, "doc_id LONG, digest LONG, ids BINARY"
+    shared, path = tasks.share(spark, tokenizer), scratch_path(spark, "ids")
+
+    def tokenize(chunk: pa.RecordBatch) -> tuple:
+        ids, bounds = shared.value.encode(chunk["text"], end_id)
+        return chunk["doc_id"], chunk["digest"], ragged.to_binary(ids.astype(id_type), bounds)
+
+    rows = tasks.map_chunks(documents.texts(docs).withColumn("digest", F.xxhash64("text")), tokenize, schema)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _count_ids(tokenized: DataFrame, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids in use, ascending, and how often each occurs. There are no more of them than the vocabulary has."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         totals = np.zeros(0, np.int64)
         for chunk in chunks:
-            counts = np.bincount(tokenizer.value.encode(chunk["text"], end_id)[0], minlength=len(totals))
+            counts = np.bincount(ragged.from_binary(chunk["ids"], id_type)[0], minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    partial = tasks.map_partitions(texts.select("text"), count, "id LONG, n LONG")
+    partial = tasks.map_partitions(tokenized.select("ids"), count, "id LONG, n LONG")
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
     return totals["id"].to_numpy(), totals["n"].to_numpy()

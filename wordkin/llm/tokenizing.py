@@ -52,6 +52,10 @@ class Tokenizer:
     def __getstate__(self) -> dict:
         return {"definition": self.definition}
 
+    @property
+    def greatest_id(self) -> int:
+        return max(self._library.get_vocab().values())
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of texts without nulls, each followed by ``end_id`` if there is one."""
         words = split_before(texts, word_cuts if self._splits_words else lambda data: np.zeros(len(data), bool))
