@@ -1,5 +1,6 @@
 """From JSON messages to flat posts."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,13 @@ DELETED_ID = "if(schema_of_variant(`delete`.status.id_str) = 'STRING', string(`d
 def with_post(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Add the struct ``post``, decoded from the JSON text in ``column``."""
     # Exploding a one-element array keeps the optimizer from copying the parse into every later filter.
-    return rows.withColumn("post", F.explode(F.array(decode_json(F.col(column), schema))))
+    return rows.withColumn("post", F.explode(F.array(_decoded(column, schema))))
+
+
+@functools.lru_cache(maxsize=32)
+def _decoded(column: str, schema: str) -> Column:
+    """Building the expression for a whole post takes about half a second, so it is kept."""
+    return decode_json(F.col(column), schema)
 
 
 def parse_posts(rows: DataFrame, column: str, schema: str = schemas.POST_TEXT) -> DataFrame:
