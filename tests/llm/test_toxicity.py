@@ -24,6 +24,9 @@ DISGUISES = {
     "stuupid": "stupid",
     "1 0 0 0 5 3 r": "loser",
     "id\N{ZERO WIDTH SPACE}iot": "idiot",
+    "id iot": "idiot",
+    "(Stu pid)": "(stupid)",
+    "cr ét in!": "crétin!",
 }
 
 
@@ -37,21 +40,27 @@ def model(spark) -> toxicity.ToxicityModel:
 def test_disguises_are_undone_and_plain_text_stays(spark, model):
     plain = [prose(700), "in 2015 it cost $5, or 1 2 3", "\n  two  spaces\t\U0001f600 "]
     rows = [*enumerate([*DISGUISES, *plain]), (None, None)]
-    restored = deobfuscation.restore(documents(spark, rows), model.characters)
+    restored = deobfuscation.restore(documents(spark, rows), model.spelling)
     assert bag(restored) == bag((i, DISGUISES.get(text, text or "")) for i, text in rows)
 
 
+def test_fragments_are_joined_only_within_a_line_and_only_to_a_known_word(model):
+    apart = ["id", " iot", "id\niot", "id, iot", "id  iot", "an be", "xq zv", "idiot xq", "", prose(701, 5000)]
+    restored = deobfuscation.Restorer(model.spelling)(pa.array([*apart, "an id iot stu pid be"]))
+    assert restored.to_pylist() == [*apart, "an idiot stupid be"]
+
+
 def test_decoding_finds_the_cheapest_of_all_paths(model):
     def cost_of(text: str) -> float:
         state, total = np.zeros(1, np.uint64), 0.0
         for symbol in symbols_of(np.array([*map(ord, text + " ")])):
-            state, cost = model.characters.advance(state, np.array([symbol]))
+            state, cost = model.spelling.characters.advance(state, np.array([symbol]))
             total += cost[0]
         return total
 
     chance = random.Random(7)
     words = ["".join(chance.choices("ioo1t0$-d", k=5)) for _ in range(30)]
-    for word, restored in zip(words, deobfuscation.Restorer(model.characters)(pa.array(words)).to_pylist()):
+    for word, restored in zip(words, deobfuscation.Restorer(model.spelling)(pa.array(words)).to_pylist()):
         lattice, costs = deobfuscation._Choices(*ragged.code_points(pa.array([f" {word}"]))).lattice(), {}
         for path in itertools.product(*map(range, lattice.bounds[1:], lattice.bounds[2:])):
             reading = "".join(chr(point) for point in lattice.outputs[list(path)] if point >= 0)

@@ -3,7 +3,8 @@
 Each word is a lattice. At every character the writer may have meant that character, a letter that it resembles
 (``1d10t``), or nothing, if it is a filler (``i d i o t``, ``id-iot``) or a repetition (``idiooot``). Each reading has
 a channel cost, a character model of the corpus prices the letters that result, and Viterbi decoding finds the cheapest
-path. Words that offer no choice are left alone, and the others are decoded side by side, once for each spelling.
+path. Words that offer no choice are left alone, and the others are decoded side by side, once for each spelling. A
+lattice spans a space within a row of single characters, and between fragments that the lexicon suspects (``id iot``).
 
 Restored texts are in lower case. A null text is empty. Every row gets a result, also a repeated one or one with a
 null id. A word always gets the same reading, also where two are equally cheap.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wordkin.llm import documents, ragged, tasks
 from wordkin.llm.char_model import BOUNDARY, NOTHING, TABLE_BITS, CharModel, add_counts, is_letter, symbols_of
+from wordkin.llm.lexicon import Lexicon, add_word_counts
 from wordkin.llm.words import Memo, Words, split_before
 
 # The letters that a sign may stand for: anywhere in a word, or only where it cannot be closing punctuation.
@@ -43,32 +45,41 @@ STRETCH_CHARS = 256
 BATCH_CHARS = 1 << 17
 
 
-def fit(docs: DataFrame) -> CharModel:
-    """Count the character n-grams of all documents, leaving out the words that look disguised."""
+@dataclass(frozen=True)
+class Spelling:
+    """How a corpus spells, in two tables of fixed size."""
+
+    characters: CharModel
+    lexicon: Lexicon
+
+
+def fit(docs: DataFrame) -> Spelling:
+    """Count the character n-grams and the words of all documents, leaving out the words that look disguised."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        counts = np.zeros(1 << TABLE_BITS)
+        counts = np.zeros((2, 1 << TABLE_BITS))
         for chunk in chunks:
             words = _split(chunk["text"])
             points, bounds = ragged.code_points(words.distinct)
             uses = np.bincount(words.index) * (ragged.sums(_Choices(points, bounds).is_disguise, bounds) == 0)
             # Each word begins with white space, which is also the boundary that ends the word before it.
-            add_counts(counts, symbols_of(points), np.roll(np.repeat(uses, np.diff(bounds)), 1))
+            add_counts(counts[0], symbols_of(points), np.roll(np.repeat(uses, np.diff(bounds)), 1))
+            add_word_counts(counts[1], points, bounds, uses)
         yield np.flatnonzero(counts > 0), counts[counts > 0]
 
     partial = tasks.map_partitions(docs.select(documents.text()), count, "bucket LONG, n DOUBLE")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(1 << TABLE_BITS, np.float32)
-    table[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return CharModel(table)
+    tables = np.zeros((2, 1 << TABLE_BITS), np.float32)
+    tables.put(totals["bucket"].to_numpy(), totals["n"].to_numpy())
+    return Spelling(CharModel(tables[0]), Lexicon(tables[1]))
 
 
-def restore(docs: DataFrame, model: CharModel) -> DataFrame:
+def restore(docs: DataFrame, model: Spelling) -> DataFrame:
     """``(doc_id, text)`` with the likeliest reading of each text."""
     return docs.select(documents.doc_id(), restored_text(docs.sparkSession, model))
 
 
-def restored_text(spark: SparkSession, model: CharModel) -> Column:
+def restored_text(spark: SparkSession, model: Spelling) -> Column:
     shared = tasks.share(spark, Restorer(model))
     return tasks.map_column(documents.text(), lambda texts: shared.value(texts).cast("string"), "string").alias("text")
 
@@ -77,10 +88,10 @@ def restored_text(spark: SparkSession, model: CharModel) -> Column:
 class Restorer:
     """Restores a chunk of texts, and remembers the words that it has decoded."""
 
-    model: CharModel
+    model: Spelling
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = _split(texts)
+        words = self.model.lexicon.gather_fragments(_split(texts))
         restored = words.substitute(self._memo.look_up(words.distinct, self._decode))
         return pc.binary_replace_slice(restored, 0, 1, "").view(pa.large_string())
 
@@ -99,7 +110,7 @@ class Restorer:
         meant = points.astype(np.int64)
         batches = np.flatnonzero(np.diff(np.cumsum(stops - starts) // BATCH_CHARS)) + 1
         for some_starts, some_stops in zip(np.split(starts, batches), np.split(stops, batches)):
-            for arcs in _viterbi(lattice, some_starts, some_stops, self.model):
+            for arcs in _viterbi(lattice, some_starts, some_stops, self.model.characters):
                 meant[lattice.positions[arcs]] = lattice.outputs[arcs]
         return ragged.to_strings(meant[meant >= 0], ragged.bounds_of(meant >= 0)[bounds])
 

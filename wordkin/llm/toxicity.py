@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wordkin.llm import deobfuscation, documents, ragged
-from wordkin.llm.char_model import CharModel, is_letter
-from wordkin.llm.deobfuscation import Restorer
+from wordkin.llm.char_model import is_letter
+from wordkin.llm.deobfuscation import Restorer, Spelling
 from wordkin.llm.tasks import chunks, map_column, share
 from wordkin.llm.training import draw_sample, fit_on_sample
 from wordkin.llm.words import scramble, split_words, substring_hashes
@@ -45,7 +45,7 @@ class Training:
 class ToxicityModel:
     """A text is harmless with the chance ``exp(-base_rate - the rates of its terms)``. The term hashes ascend."""
 
-    characters: CharModel
+    spelling: Spelling
     terms: np.ndarray
     rates: np.ndarray
     base_rate: np.ndarray
@@ -53,16 +53,16 @@ class ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn spelling from all documents, and toxic terms from a sample of those with a ``(doc_id, label)``."""
-    characters = deobfuscation.fit(docs)
-    restored = deobfuscation.restored_text(docs.sparkSession, characters)
+    spelling = deobfuscation.fit(docs)
+    restored = deobfuscation.restored_text(docs.sparkSession, spelling)
     sample = draw_sample(docs, labels, training.max_documents).select("doc_id", "target", restored)
     learned = fit_on_sample(sample, partial(_learn_rates, training=training), training.max_bytes)
-    return ToxicityModel(characters, **learned)
+    return ToxicityModel(spelling, **learned)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for each row, where the score is the chance of being toxic. It takes no shuffle."""
-    shared = share(docs.sparkSession, (Restorer(model.characters), model))
+    shared = share(docs.sparkSession, (Restorer(model.spelling), model))
 
     def of_texts(texts: pa.Array) -> np.ndarray:
         restore, own = shared.value
