@@ -78,11 +78,23 @@ def test_an_unpacked_tree_stays_below_its_root_and_reads_the_same(spark, tmp_pat
 
 def test_large_members_are_checked_before_they_are_streamed(monkeypatch):
     monkeypatch.setattr(unpacking, "IN_MEMORY_BYTES", 4)
+    monkeypatch.setattr(unpacking, "BLOCK_BYTES", 6)
 
-    def kinds(data: bytes) -> list[str]:
-        return [record["kind"] for record in unpacking.read_lines({"kind": "file", "data": data, "size": len(data)})]
+    def records(data: bytes) -> list[tuple]:
+        member = {"kind": "file", "data": data, "size": len(data)}
+        return [tuple(record.values()) for record in unpacking.read_blocks(member)]
 
-    assert (kinds(PACKED), kinds(PACKED + PACKED[:-9])) == (["file"] + ["line"] * 4, ["bad_file"])
+    blocks = [("line", 1, "one\r\n\n  \n"), ("line", 4, "two\rstill two\r\r\n"), ("line", 5, "\ufffd last")]
+    assert (records(PACKED), records(PACKED + PACKED[:-9])) == ([("file",), *blocks], [("bad_file",)])
+
+
+def test_tasks_grow_with_the_compressed_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "COMPRESSED_BYTES_PER_TASK", len(PACKED))
+    monkeypatch.setattr(unpacking, "BLOCK_BYTES", 6)
+    (tmp_path / "a.tar").write_bytes(tar_of(*((f"{n}.bz2", PACKED) for n in range(12))))
+    records = archives.expand(archives.find_archives(spark, str(tmp_path), 2015, 1))
+    assert records.rdd.getNumPartitions() == 12
+    assert bag(archives.lines_of(records).select("line_no", "line")) == bag(line[2:] for line in LINES[:4] * 12)
 
 
 def test_a_restart_lands_the_remaining_months_once(spark, store, monkeypatch):

@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from wordkin.functions.text import percent_decoded
 from wordkin.operators.grouping import top_per_group
 from wordkin.sources import files, unpacking
+from wordkin.sources.scratch import materialize
 
 MONTH = ["archive_year", "archive_month"]
+COMPRESSED_BYTES_PER_TASK = 32 << 20
 
 _ORIGIN = "archive_name STRING, archive_year INT, archive_month INT, kind STRING, member STRING"
 _MEMBER = f"{_ORIGIN}, path STRING, offset BIGINT, size BIGINT, data BINARY"
@@ -41,8 +43,7 @@ def find_archives(spark: SparkSession, pattern: str, year: int, month: int) -> D
 
 def expand(archives: DataFrame) -> DataFrame:
     """One record per archive, compressed member and line. ``kind`` tells which, and whether it was readable."""
-    members = _members(archives, unpacking.COMPRESSED_SUFFIX)
-    return _flat_map(members, unpacking.read_lines, RECORD)
+    return _records(_members(archives, unpacking.COMPRESSED_SUFFIX), _ORIGIN)
 
 
 def lines_of(records: DataFrame) -> DataFrame:
@@ -90,13 +91,28 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
         F.col("length").alias("size"),
         F.col("content").alias("data"),
     )
-    return _flat_map(members, unpacking.read_lines, "file_path STRING, kind STRING, line_no BIGINT, line STRING")
+    return _records(members, "file_path STRING, kind STRING")
 
 
 def _members(archives: DataFrame, suffix: str) -> DataFrame:
+    """The members, in as many tasks as their compressed bytes call for. The size of their rows would not show that."""
     members = _flat_map(archives, partial(unpacking.list_members, suffix=suffix), _MEMBER)
-    # The task count is fixed because the size of a member's row says little about the work that it stands for.
-    return members.repartition(archives.sparkSession.sparkContext.defaultParallelism, "archive_name", "member")
+    if "path" in archives.columns:
+        members = sizes = materialize(members)
+    else:
+        sizes = archives.select(F.octet_length("content").alias("size"))
+    n_tasks = (sizes.select(F.sum("size")).first()[0] or 0) // COMPRESSED_BYTES_PER_TASK
+    n_cores = archives.sparkSession.sparkContext.defaultParallelism
+    return members.repartition(max(n_tasks, n_cores), "archive_name", "member")
+
+
+def _records(members: DataFrame, origin: str) -> DataFrame:
+    """The ``origin`` columns with ``(line_no, line)``. Python only decompresses; the JVM cuts the text into lines."""
+    blocks = _flat_map(members, unpacking.read_blocks, f"{origin}, line_no BIGINT, block STRING")
+    lines = blocks.select("*", F.posexplode_outer(F.split("block", "\n")).alias("n_before", "raw"))
+    line = F.left("raw", F.length("raw") - F.col("raw").endswith("\r").cast("int"))
+    records = lines.withColumns({"line_no": F.col("line_no") + F.col("n_before"), "line": line})
+    return records.where("raw IS NULL OR raw NOT IN ('', '\\r')").drop("block", "n_before", "raw")
 
 
 def _flat_map(rows: DataFrame, expand_row: Callable, schema: str) -> DataFrame:

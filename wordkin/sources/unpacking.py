@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPRESSED_SUFFIX = "bz2"
 BATCH_BYTES = 16 << 20
+BLOCK_BYTES = 1 << 20
 IN_MEMORY_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 200
 
@@ -36,8 +37,8 @@ def in_batches(expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> C
         for batch in batches:
             for row in batch.to_pylist():
                 for record in expand(row):
-                    records.append(row | record)
-                    size += ROW_OVERHEAD_BYTES + len(record.get("data") or record.get("line") or "")
+                    records.append(row | {"content": None, "data": None} | record)
+                    size += ROW_OVERHEAD_BYTES + len(record.get("data") or record.get("block") or "")
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(records, schema)
                         records, size = [], 0
@@ -67,17 +68,18 @@ def list_members(archive: dict, suffix: str) -> Iterator[dict]:
                     yield {"kind": FILE, "member": member.name, "offset": start, "size": size, "data": data}
 
 
-def read_lines(member: dict) -> Iterator[dict]:
-    """The member's own record and, if it decompresses completely, one for each line that is not empty."""
+def read_blocks(member: dict) -> Iterator[dict]:
+    """The member's own record and, if it decompresses completely, one for each block of whole lines."""
     if member["kind"] != FILE:
         yield {}
         return
     data = _data_of(member)
     text = _decompressed(data) if len(data) == member["size"] else None
     yield {"kind": BAD_FILE if text is None else FILE}
-    for number, raw in enumerate(text or (), start=1):
-        if line := raw.removesuffix(b"\n").removesuffix(b"\r"):
-            yield {"kind": LINE, "line_no": number, "line": line.decode(errors="replace")}
+    line_no = 1
+    while text and (block := text.read(BLOCK_BYTES) + text.readline()):
+        yield {"kind": LINE, "line_no": line_no, "block": block.decode(errors="replace")}
+        line_no += block.count(b"\n")
 
 
 def write_member(member: dict, root: str) -> Iterator[dict]:
