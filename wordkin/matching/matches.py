@@ -47,15 +47,18 @@ def best_matches(profiles: Profiles) -> DataFrame:
     # Within a core that matches itself, the first partner of a member is the leader, and the leader's is a member.
     for_member = "struct(uid, least(stranger, if(id = leader, NULL, own_leader)) AS partner, n_tied)"
     for_leader = "struct(own_leader.match_uid uid, struct(uid match_uid, own_leader.overlap) partner, 0L n_tied)"
+    # A user is in two groups at most, and each brings one count of ties.
+    best = F.expr("min(struct(-score, partner, score)) FILTER (WHERE partner IS NOT NULL) AS best")
+    counts = F.expr("collect_list(struct(score, n_tied)) FILTER (WHERE n_tied > 0) AS counts")
+    n_tied = "aggregate(counts, 0L, (n, own) -> n + if(own.score = best.score, own.n_tied, 0)) AS n_tied"
     return (
         splittable(top_per_group(per_score, GROUP, [F.desc("score")], 1))
-        .join(profiles.memberships(), GROUP)
+        .join(never_broadcast(profiles.memberships()), GROUP)
         .selectExpr("score", f"inline(array({for_member}, if(id = leader, NULL, {for_leader})))")
         .where("uid IS NOT NULL")
-        .groupBy("uid", "score")
-        .agg(F.min("partner").alias("partner"), F.sum("n_tied").alias("n_tied"))
-        .transform(top_per_group, ["uid"], [F.desc("score")], 1)
-        .select("uid", "partner.match_uid", "score", "partner.overlap", "n_tied")
+        .groupBy("uid")
+        .agg(best, counts)
+        .selectExpr("uid", "best.partner.match_uid", "best.score", "best.partner.overlap", n_tied)
     )
 
 
@@ -91,14 +94,14 @@ def revised_best_matches(edges: DataFrame, old: DataFrame, changed: DataFrame) -
     standing = old.join(unsettled, "uid", "left_anti")
     settled = build_profiles(edges.join(unsettled, "uid", "left_anti"), dictionary)
     rivals = build_profiles(edges.join(changed, "uid"), dictionary)
-    floors = settled.users.join(standing, "uid").selectExpr("id", "overlap AS floor")
+    floors = settled.users.join(standing, "uid").selectExpr("id", "leader", "overlap AS floor")
     offers = _ranked(search.links(settled, rivals, floors), settled, rivals, 1).select(columns).unionByName(standing)
     return top_per_group(offers, ["uid"], [F.desc("overlap"), "match_uid"], 1).union(anew.select(columns))
 
 
 def strong_links(profiles: Profiles, min_overlap: int) -> DataFrame:
     """The pairs of groups, as ``search.links`` gives them, that share at least ``min_overlap`` words."""
-    return search.links(profiles, profiles, profiles.users.select("id", F.lit(min_overlap).alias("floor")))
+    return search.links(profiles, profiles, profiles.users.select("id", "leader", F.lit(min_overlap).alias("floor")))
 
 
 def overlapping_pairs(profiles: Profiles, min_overlap: int) -> DataFrame:
@@ -112,7 +115,7 @@ def look_alikes(edges: DataFrame, min_jaccard: float = 0.5, common_from: int = C
     profiles = profiles_of(edges, common_from=common_from)
     sizes = materialize(edges.groupBy("uid").agg(F.count("*").alias("n_words")))
     least_overlap = F.ceil(F.col("n_words") * min_jaccard - 1e-9)
-    floors = profiles.users.join(sizes, "uid").select("id", least_overlap.alias("floor"))
+    floors = profiles.users.join(sizes, "uid").select("id", "leader", least_overlap.alias("floor"))
     members = profiles.memberships().join(sizes, "uid")
     shapes = members.select(*GROUP, "n_words").distinct()
     match_shape = ["leader AS match_leader", "common", "n_words AS match_n_words"]

@@ -9,14 +9,14 @@ its *leader*, the first of them, is compared on those common words. A crowd of c
 little but one popular word, therefore costs no more than a single user.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.geo import cells_within
-from wordkin.operators.partitioning import broadcast_if_small, splittable, spread
+from wordkin.operators.partitioning import ample_tasks, broadcast_if_small, never_broadcast, splittable, spread
 from wordkin.sources.scratch import materialize
 
 # A word's code is a unique number whose top bits hold its level, the logarithm of its number of users in quarter
@@ -69,8 +69,7 @@ class Profiles:
         ``delegated`` is the weight of the common words that the user leaves to their leader; it is null for a leader.
         """
         return (
-            spread(self.users, "id")
-            .selectExpr("*", f"if(id = leader, NULL, {self.weight_of_first('n_common')}) AS delegated")
+            self.users.selectExpr("*", f"if(id = leader, NULL, {self.weight_of_first('n_common')}) AS delegated")
             .selectExpr("*", "size(codes) AS n_words", "posexplode(codes) AS (pos, code)")
             .selectExpr(
                 "*",
@@ -88,7 +87,14 @@ class Profiles:
 
     @cached_property
     def postings(self) -> DataFrame:
-        """The ``words`` with their tail summaries. ``collisions`` counts the words that found their bit set."""
+        """The ``tails``, computed once."""
+        return materialize(replace(self, users=spread(self.users, "id")).tails())
+
+    def tails(self) -> DataFrame:
+        """The ``words`` with their tail summaries. ``collisions`` counts the words that found their bit set.
+
+        This takes no shuffle if the users are partitioned by ``id``.
+        """
         tail = "OVER (PARTITION BY id ORDER BY tail_size ROWS UNBOUNDED PRECEDING)"
         summary = [
             f"coalesce(bit_or(if(bit DIV 64 = {number}, shiftleft(1L, bit % 64), 0L)) {tail}, 0L) AS {lane}"
@@ -97,7 +103,7 @@ class Profiles:
         if self.weighted:
             summary += [f"{total}(weight) {tail} AS tail_{total}" for total in ("sum", "min", "max")]
         bits_set = " + ".join(f"bit_count({lane})" for lane in SIGNATURE_LANES)
-        return materialize(
+        return (
             self.words()
             .selectExpr("*", f"int(pmod(xxhash64(code), {64 * len(SIGNATURE_LANES)})) AS bit")
             .selectExpr("* EXCEPT (bit)", *summary)
@@ -156,12 +162,17 @@ def build_profiles(edges: DataFrame, dictionary: DataFrame, vicinity: Vicinity |
             "* EXCEPT (entries)",
             *arrays,
             "monotonically_increasing_id() AS id",
-            f"if(n_common > 0, sha2(to_json({core}), 256), NULL) AS core",
+            # Users without a core get a key of their own, so that they do not crowd one task of the join below.
+            f"unhex(sha2(if(n_common > 0, to_json({core}), concat('#', uid)), 256)) AS core",
         )
     )
-    cores = users.where("core IS NOT NULL").groupBy("core")
-    groups = splittable(cores.agg(F.min("id").alias("leader"), F.count("*").alias("n_members")))
-    users = materialize(users.join(groups, "core", "left").drop("core"))
+    cores = users.where("n_common > 0").groupBy("core").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    grouped = users.join(never_broadcast(splittable(cores.where("n > 1"))), "core", "left").selectExpr(
+        "* EXCEPT (core, first_id, n)",
+        "if(n_common > 0, coalesce(first_id, id), NULL) AS leader",
+        "if(n_common > 0, coalesce(n, 1), NULL) AS n_members",
+    )
+    users = materialize(grouped.repartition(ample_tasks(users), "id"))
     return Profiles(users, weighted, vicinity.radius_km if vicinity else None)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.geo import distance_km
 from wordkin.matching.profiles import SIGNATURE_LANES, Profiles, n_users_sql
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import never_broadcast, splittable
+from wordkin.operators.partitioning import deal, never_broadcast
 from wordkin.sources.scratch import materialize
 
 # A vocabulary of FEW_WORDS gets as many nominations as one of TYPICAL_WORDS, and EXTRA_TRIES more seeds.
@@ -53,16 +53,17 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     key = ["code", "cell"] if index.located else ["code"]
     carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
     words = index.words() if seekers is index else _wanted_by(seekers, index)
-    by_strength = [F.desc("weight"), F.desc("tail_size"), "id"]
-    strongest = top_per_group(words, key, by_strength, champions * TYPICAL_WORDS // FEW_WORDS, rank="turn")
-    first = top_per_group(words.where("common"), key, ["id"], k + 1).withColumn("turn", F.lit(0))
+    entries = words.selectExpr("*", "explode(if(common, array(false, true), array(false))) AS for_ties")
+    strength = [F.expr(f"if(for_ties, 0, {measure})").desc() for measure in ("weight", "tail_size")]
+    n_listed = max(champions * TYPICAL_WORDS // FEW_WORDS, k + 1)
+    listed = top_per_group(entries, [*key, "for_ties"], [*strength, "id"], n_listed, rank="turn")
     in_turn = F.sort_array(F.collect_list(F.struct("turn", F.struct(*carried).alias("nominee"))))["nominee"]
-    nominees = strongest.unionByName(first).groupBy(*key).agg(in_turn.alias("nominees"))
+    nominees = listed.groupBy(*key, "for_ties").agg(in_turn.alias("nominees"))
 
-    n_heard = f"greatest({champions * TYPICAL_WORDS} DIV n_words, {champions // 2 + 1}) + if(common, {k + 1}, 0)"
+    n_heard = f"if(for_ties, {k + 1}, greatest({champions * TYPICAL_WORDS} DIV n_words, {champions // 2 + 1}))"
     votes = (
-        seekers.words()
-        .join(splittable(nominees), key)
+        never_broadcast(seekers.words())
+        .join(nominees, key)
         .selectExpr(*carried, "n_words", f"slice(nominees, 1, int({n_heard})) AS nominees")
         .repartition("id")
         .select(*carried, "n_words", F.explode("nominees").alias("b"))
@@ -75,21 +76,21 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     ranked = top_per_group(votes, ["id"], [F.desc("votes"), "match_id"], tried + 1 + EXTRA_TRIES, rank="position")
     promising = ranked.where(f"position <= {tried + 1} + {EXTRA_TRIES * FEW_WORDS} DIV n_words")
     others = _scored(promising.select("id", "match_id"), seekers, index).where("uid != match_uid")
-    return others.select("id", "uid", "match_id", "match_uid", "score", "overlap")
+    return others.select("id", "uid", "leader", "match_id", "match_uid", "score", "overlap")
 
 
 def seed_floors(seekers: Profiles, index: Profiles, k: int) -> DataFrame:
-    """``(id, floor, cutoff)``: the score and id of each seeker's k-th best seed, if they have that many."""
+    """``(id, leader, floor, cutoff)``: the score and id of each seeker's k-th best seed, if they have that many."""
     seeds = seed_matches(seekers, index, k, champions=3 + k // 3, tried=2 * k + 3)
     ranked = top_per_group(seeds, ["id"], [F.desc("score"), "match_id"], k, rank="position")
-    return ranked.where(f"position = {k}").selectExpr("id", "score AS floor", "match_id AS cutoff")
+    return ranked.where(f"position = {k}").selectExpr("id", "leader", "score AS floor", "match_id AS cutoff")
 
 
 def links(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFrame:
     """Every pair of groups whose score reaches the floor of a member of the seeking group.
 
-    ``floors`` holds ``(id, floor)``; a seeker without a row has the floor 0. Where it also has a ``cutoff``, partners
-    after that id must exceed the floor.
+    ``floors`` holds one ``(id, leader, floor)`` per seeker, or none for the floor 0. Where it also has a ``cutoff``,
+    partners after that id must exceed the floor.
 
     The result holds ``(leader, match_leader, common, score, overlap)``, the sizes ``n_members`` and ``match_n_members``
     of both groups, and the ``first_uid`` of the matching one. Rows with ``common`` false pair two users who share an
@@ -114,14 +115,17 @@ def _candidates(seekers: Profiles, index: Profiles, floors: DataFrame) -> DataFr
     """The ``(id, match_id, floor)`` pairs that no bound rules out."""
     slices = f"ceil({n_users_sql('code')} / {POSTINGS_PER_SLICE})"
     searched = "NOT common OR delegated IS NULL"
-    own_postings = _with_floors(seekers, floors).postings.where(searched)
+    own_postings = _with_floors(seekers, floors).tails().where(searched)
+    if seekers is index:
+        postings = own_postings = materialize(own_postings)
+    else:
+        postings = _wanted_by(seekers, index).where(searched)
     probes = own_postings.where(f"{'tail_sum' if seekers.weighted else 'tail_size'} >= bar").selectExpr(
         "*",
         f"{_words_to_reach('bar', seekers)} AS words_to_tie",
         f"{_words_to_reach('(bar + 1)', seekers)} AS words_to_win",
     )
     probes = probes.selectExpr("*", f"explode(sequence({_slice('words_to_tie', slices, '0')}, {slices} - 1)) AS slice")
-    postings = own_postings if seekers is index else _wanted_by(seekers, index).where(searched)
     own_slice = _slice("tail_size", slices, f"pmod(xxhash64(id), {slices})")
     postings = postings.drop("floor", "cutoff", "bar").selectExpr("*", f"{own_slice} AS slice")
 
@@ -177,16 +181,21 @@ def _words_to_reach(score: str, seekers: Profiles) -> str:
 def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
     """Give every seeker a floor, a cutoff and the ``bar`` for their postings. A leader takes the group's laxest."""
     no_cutoff = f"{2**63 - 1}L"
-    cutoff = f"coalesce(cutoff, {no_cutoff})" if "cutoff" in floors.columns else no_cutoff
+    cutoff = "cutoff" if "cutoff" in floors.columns else no_cutoff
     laxest = (
-        seekers.users.join(floors, "id", "left")
-        .selectExpr("explode(array(id, leader)) AS id", "coalesce(floor, 0L) AS floor", f"{cutoff} AS cutoff")
+        floors.selectExpr("explode(if(id != leader, array(id, leader), array(id))) AS id", "floor", f"{cutoff} AS last")
         .groupBy("id")
-        .agg(F.min("floor").alias("floor"), F.expr("max(struct(-floor, cutoff)).cutoff AS cutoff"))
+        .agg(F.expr("max(struct(-floor, floor, last)) AS laxest"), F.count("*").alias("n_floors"))
+    )
+    all_have_one = "n_floors = if(id = leader, n_members, 1)"
+    users = deal(seekers.users, "id").join(never_broadcast(laxest), "id", "left")
+    users = users.selectExpr(
+        "* EXCEPT (laxest, n_floors)",
+        f"if({all_have_one}, laxest.floor, 0L) AS floor",
+        f"if({all_have_one}, laxest.last, {no_cutoff}) AS cutoff",
     )
     slack = f"greatest(least(floor, {seekers.weight_of_first('size(codes)')} - floor), 0) DIV {SLACK_DIVISOR}"
-    users = seekers.users.join(laxest, "id").selectExpr("*", f"floor - {slack} AS bar")
-    return replace(seekers, users=materialize(users))
+    return replace(seekers, users=users.selectExpr("*", f"floor - {slack} AS bar"))
 
 
 def _wanted_by(seekers: Profiles, index: Profiles) -> DataFrame:

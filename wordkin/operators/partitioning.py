@@ -16,10 +16,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ample_tasks(materialized: DataFrame) -> int:
+    """Enough tasks to keep every core busy with a table, and at least as many as it has partitions."""
+    return max(materialized.sparkSession.sparkContext.defaultParallelism, materialized.rdd.getNumPartitions())
+
+
 def spread(materialized: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to every core ahead of a step whose cost is far above what their size suggests."""
-    n_cores = materialized.sparkSession.sparkContext.defaultParallelism
-    return materialized.repartition(max(n_cores, materialized.rdd.getNumPartitions()), *keys)
+    return materialized.repartition(ample_tasks(materialized), *keys)
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
@@ -31,9 +35,10 @@ def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows that may crowd on one key.
 
     Adaptive execution splits a hot join key only if both sides come straight from a shuffle. An aggregate on the
-    join key would feed the join without one, and so pin each key to a single task.
+    join key would feed the join without one, and so pin each key to a single task. Repacking its columns hides how
+    they are partitioned, so the join adds that one shuffle.
     """
-    return per_key.hint("rebalance")
+    return per_key.selectExpr("inline(array(struct(*)))")
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:
