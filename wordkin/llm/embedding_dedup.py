@@ -11,6 +11,8 @@ The search is randomized: ``LatticeHash`` states how rarely it misses a pair. It
 Counting the links of m near copies takes m**2 products, spread evenly over the cluster.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,7 +83,10 @@ def _cells(embedding: Column, hashing: LatticeHash, min_cosine: float) -> Column
 
 
 def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_side: int) -> DataFrame:
-    """``(hash_table, members)``: a block of a cell's residents as hosts, and a block of all its visitors as guests."""
+    """``(hash_table, members)``: a block of a cell's residents as hosts, and a block of all its visitors as guests.
+
+    A member brings its cells in this table and the earlier ones.
+    """
     per_table = 1 + hashing.probes
     visits = nodes.selectExpr("node", "label", "posexplode(cells) AS (slot, key)").selectExpr(
         "node", "xxhash64(label, key) AS cell", f"slot div {per_table} AS hash_table", f"slot % {per_table} = 0 AS home"
@@ -99,47 +104,58 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_side: int) -> DataFrame:
     placed = placed.select("node", "cell", "hash_table", "tile", is_host.alias("host"), is_guest.alias("guest"))
 
     filled = placed.join(nodes.select("node", "label", "n_rows", "embedding", "cells"), "node")
+    filled = filled.withColumn("cells", F.expr(f"slice(cells, 1, int(hash_table + 1) * {per_table})"))
     member = F.struct("node", "n_rows", "host", "guest", "embedding", "cells")
     grouped = deal(filled, "cell", "tile").groupBy("cell", "tile", "hash_table", "label", F.size("embedding"))
     return grouped.agg(F.sort_array(F.collect_list(member)).alias("members")).select("hash_table", "members")
 
 
 def _verify(tiles: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataFrame:
-    """``(node, n_linked, anchor)``: the rows that a tile links a node with, and a node that it connects it to."""
-
-    def of_tile(table: int, members: pa.StructArray) -> tuple[np.ndarray, ...]:
-        node, n_rows, is_host, is_guest = (members.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-        vectors = _unit_vectors(members.field("embedding").flatten().to_numpy().reshape(len(node), -1))
-        cells = members.field("cells").flatten().to_numpy().reshape(len(node), hashing.tables, -1)
-        hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
-        close = np.nonzero(vectors[hosts] @ vectors[guests].T >= min_cosine)
-        hosts, guests = _first_meetings(hosts[close[0]], guests[close[1]], node, cells[:, : table + 1])
+    """``(node, n_linked, anchor)``: the rows that some tiles link a node with, and a node that they connect it to."""
 
-        n_linked = np.bincount(hosts, n_rows[guests], len(node)) + np.bincount(guests, n_rows[hosts], len(node))
-        anchors, (leaves, roots) = node.copy(), stars(hosts, guests)
-        anchors[leaves] = node[roots]
-        return node[n_linked > 0], n_linked[n_linked > 0].astype(np.int64), anchors[n_linked > 0]
+    def of_tiles(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        members, sizes = chunk["members"].flatten(), chunk["members"].value_lengths().to_numpy()
+        tables = np.repeat(chunk["hash_table"].to_numpy(), sizes)
+        close = _close_pairs(members, ragged.bounds_of(sizes), min_cosine)
+        hosts, guests = _first_meetings(*close, members, tables, 1 + hashing.probes)
 
-    def of_tiles(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        results = (of_tile(table.as_py(), tile.values) for table, tile in zip(chunk["hash_table"], chunk["members"]))
-        return [np.concatenate(column) for column in zip(*results)]
+        nodes, slots = np.unique(members.field("node").to_numpy(), return_inverse=True)
+        n_rows, src, dst = members.field("n_rows").to_numpy(), slots[hosts], slots[guests]
+        n_linked = np.bincount(src, n_rows[guests], len(nodes)) + np.bincount(dst, n_rows[hosts], len(nodes))
+        anchors, (leaves, roots) = nodes.copy(), stars(src, dst)
+        anchors[leaves] = nodes[roots]
+        return nodes[n_linked > 0], n_linked[n_linked > 0].astype(np.int64), anchors[n_linked > 0]
 
     return tasks.map_chunks(tiles, of_tiles, "node LONG, n_linked LONG, anchor LONG")
 
 
+def _close_pairs(members: pa.StructArray, bounds: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The positions of each host and guest who share a tile and reach the cosine, as two rows."""
+    values, starts = ragged.from_lists(members.field("embedding"))
+    is_host, is_guest = (members.field(role).to_numpy(zero_copy_only=False) for role in ("host", "guest"))
+    pairs = []
+    for first, stop in pairwise(bounds):
+        vectors = _unit_vectors(values[starts[first] : starts[stop]].reshape(stop - first, -1))
+        hosts, guests = np.flatnonzero(is_host[first:stop]), np.flatnonzero(is_guest[first:stop])
+        close = np.nonzero(vectors[hosts] @ vectors[guests].T >= min_cosine)
+        pairs.append(first + np.array([hosts[close[0]], guests[close[1]]]))
+    return np.concatenate(pairs, axis=1)
+
+
 def _first_meetings(
-    hosts: np.ndarray, guests: np.ndarray, node: np.ndarray, cells: np.ndarray
+    hosts: np.ndarray, guests: np.ndarray, members: pa.StructArray, tables: np.ndarray, per_table: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that meet in the last table of ``cells`` and no earlier one. If both could host, the smaller does."""
-
-    def visits(visitors: np.ndarray, residents: np.ndarray, table: int) -> np.ndarray:
-        homes = cells[:, table, 0][residents]
-        return np.logical_or.reduce([probed[visitors] == homes for probed in cells[:, table].T])
-
-    for table in range(cells.shape[1] - 1):
-        is_new = ~(visits(guests, hosts, table) | visits(hosts, guests, table))
-        hosts, guests = hosts[is_new], guests[is_new]
-        if not len(hosts):
-            break
-    counts_here = (node[hosts] < node[guests]) | ~visits(hosts, guests, -1)
+    """The pairs that have not met in a table before that of their tile. If both could host, the smaller does."""
+    node, (keys, starts) = members.field("node").to_numpy(), ragged.from_lists(members.field("cells"))
+
+    def visits(visitors: np.ndarray, residents: np.ndarray, table: np.ndarray) -> np.ndarray:
+        cells = keys[starts[:-1] + table * per_table + np.arange(per_table)[:, None]]
+        homes = cells[0][residents]
+        return np.logical_or.reduce([probed[visitors] == homes for probed in cells])
+
+    for table in range(tables.max()):
+        brought = np.minimum(table, tables)
+        has_met = (tables > table)[hosts] & (visits(guests, hosts, brought) | visits(hosts, guests, brought))
+        hosts, guests = hosts[~has_met], guests[~has_met]
+    counts_here = (node[hosts] < node[guests]) | ~visits(hosts, guests, tables)
     return hosts[counts_here], guests[counts_here]
