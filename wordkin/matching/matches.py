@@ -85,16 +85,15 @@ def revised_best_matches(edges: DataFrame, old: DataFrame, changed: DataFrame) -
     Only a user who has changed, or whose match has, is searched for among everyone. For any other the old match is
     still the best of the unchanged users, so they meet just the changed ones, with the old overlap as their floor.
     """
-    columns, dictionary = ["uid", "match_uid", "overlap"], build_dictionary(edges, min_users=2)
-    everyone = build_profiles(edges, dictionary)
+    columns, everyone = ["uid", "match_uid", "overlap"], profiles_of(edges)
     jilted = old.join(changed.toDF("match_uid"), "match_uid", "left_semi")
     unsettled = materialize(changed.union(jilted.select("uid")).distinct())
-    anew = top_matches(build_profiles(edges.join(unsettled, "uid"), dictionary), 1, everyone)
+    anew = top_matches(everyone.subset(unsettled), 1, everyone)
 
     standing = old.join(unsettled, "uid", "left_anti")
-    settled = build_profiles(edges.join(unsettled, "uid", "left_anti"), dictionary)
-    rivals = build_profiles(edges.join(changed, "uid"), dictionary)
-    floors = settled.users.join(standing, "uid").selectExpr("id", "leader", "overlap AS floor")
+    settled, rivals = everyone.subset(unsettled, inside=False), everyone.subset(changed)
+    bars = standing.join(everyone.users.selectExpr("uid AS match_uid", "id AS cutoff"), "match_uid")
+    floors = settled.users.join(bars, "uid").selectExpr("id", "leader", "overlap AS floor", "cutoff")
     offers = _ranked(search.links(settled, rivals, floors), settled, rivals, 1).select(columns).unionByName(standing)
     return top_per_group(offers, ["uid"], [F.desc("overlap"), "match_uid"], 1).union(anew.select(columns))
 

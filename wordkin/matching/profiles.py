@@ -58,6 +58,12 @@ class Profiles:
         """SQL for the weight of a user's ``n_words`` most common words."""
         return f"aggregate(slice(weights, 1, {n_words}), 0L, (sum, w) -> sum + w)" if self.weighted else n_words
 
+    def subset(self, uids: DataFrame, inside: bool = True) -> "Profiles":
+        """The users who are, or are not, in a table of ``uid``. They keep their ids and form groups of their own."""
+        chosen = self.users.join(uids, "uid", "left_semi" if inside else "left_anti")
+        with_cores = chosen.selectExpr("* EXCEPT (leader, n_members)", "coalesce(leader, id) AS core")
+        return replace(self, users=_grouped(materialize(with_cores)))
+
     def memberships(self) -> DataFrame:
         """``(uid, id, leader, common, n_members)``: each user as a group of one, and in their core's group."""
         groups = "struct(id AS leader, false AS common, 1L AS n_members), struct(leader, true AS common, n_members)"
@@ -162,18 +168,22 @@ def build_profiles(edges: DataFrame, dictionary: DataFrame, vicinity: Vicinity |
             "* EXCEPT (entries)",
             *arrays,
             "monotonically_increasing_id() AS id",
-            # Users without a core get a key of their own, so that they do not crowd one task of the join below.
+            # Users without a core get a key of their own, so that they do not crowd one task of the grouping.
             f"unhex(sha2(if(n_common > 0, to_json({core}), concat('#', uid)), 256)) AS core",
         )
     )
+    return Profiles(_grouped(users), weighted, vicinity.radius_km if vicinity else None)
+
+
+def _grouped(users: DataFrame) -> DataFrame:
+    """Replace the ``core`` of materialized users by its group's ``leader`` and ``n_members``, and spread them out."""
     cores = users.where("n_common > 0").groupBy("core").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
     grouped = users.join(never_broadcast(splittable(cores.where("n > 1"))), "core", "left").selectExpr(
         "* EXCEPT (core, first_id, n)",
         "if(n_common > 0, coalesce(first_id, id), NULL) AS leader",
         "if(n_common > 0, coalesce(n, 1), NULL) AS n_members",
     )
-    users = materialize(grouped.repartition(ample_tasks(users), "id"))
-    return Profiles(users, weighted, vicinity.radius_km if vicinity else None)
+    return materialize(grouped.repartition(ample_tasks(users), "id"))
 
 
 def _places(vicinity: Vicinity) -> DataFrame:
