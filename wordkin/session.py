@@ -7,6 +7,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed postings is much work, so keep small partitions apart while cores would stand idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Checkpoints are written row by row with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # No session brings classes of its own, so all of them, those of streams too, can share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Let Spark remove a checkpoint once nothing refers to it; a stream makes a few with every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The iterative jobs and the streams run the same few hundred generated classes over and over.
