@@ -55,6 +55,10 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark, no_broad
         f"https://files.example/{RANDOM_KEY}": [],
         f"{HEX * 40} at https://api.example/v1": ["hex", "endpoint"],
         "login: bo password=abcdef!rest": ["identifier", "assign", "secret"],
+        "postgres://ana:x1@db.example:5432/shop": ["identifier", "secret", "endpoint"],
+        "redis://:x1@cache.example": ["secret", "endpoint"],
+        f"https://ana:{HEX}@git.example": ["identifier", "hex", "endpoint"],
+        "ssh://ana@git.example:22/x https://web.example:8080/to/bo@mail.example ftp://ana:@files.example": [],
     }
     rows = [*enumerate(expected), (2, "user=ana"), (1, f"{ACCESS_ID} {RANDOM_KEY}")]
     found = secret_scan.scan(documents(spark, rows)).collect()
@@ -65,6 +69,7 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
     rewritten = {
         f'\U0001f600 token = "{HEX}" é': '\U0001f600 [REDACTED]" é',
         "user=ana; pwd=x1": "[REDACTED]; [REDACTED]",
+        "amqp://ana@mail.example:\U0001f600:p@ss@queue.example/a@b ok": "amqp://[REDACTED]:[REDACTED]@[REDACTED] ok",
         f"{'é' * 700}\n{HEX} " * 300: f"{'é' * 700}\n[REDACTED] " * 300,
     }
     rows = [*enumerate(rewritten), *ODD_ROWS]

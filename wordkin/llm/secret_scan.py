@@ -3,7 +3,7 @@
 Some spans are secrets beyond doubt and are always reported. Others are weak on their own: a user name, a short or
 random-looking value, an address. They are reported only when an interval join finds a complementary part close by in
 the same scope: a secret for an identifier or an endpoint, and one of those for a secret. A scope ends at a blank line,
-a ``[section]`` header or a ``---`` rule.
+a ``[section]`` header or a ``---`` rule. A URL that holds a login counts as its three parts: user, password and host.
 
 A null or empty text has no spans. Every row is scanned by itself, also a repeated one or one with a null or reused id.
 Spans of different kinds may overlap, and those with the same start follow the order of ``KINDS``.
@@ -29,6 +29,8 @@ WEAK_SECRET_NAME = r"pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:api|access|
 IDENTIFIER_NAME = r"user(?:_?name|_?id)?|login|uid|(?:client|app|account|access_?key)_?(?:s?id|name)"
 ENDPOINT_NAME = r"host(?:name)?|server|endpoint"
 URL = r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*+://[^\s"'<>]++"""
+# The password ends at the last @ before the path.
+URL_WITH_LOGIN = r"\A[^/]++//([^:/?#]*+):([^/?#]+)@([^/?#@]\S*+)"
 
 
 def _setting(kind: str, name: str) -> Detector:
@@ -53,8 +55,8 @@ WEAK = (
     _setting("secret", WEAK_SECRET_NAME),
     Detector("secret", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+", _looks_random, clues="0123456789"),
     _setting("endpoint", ENDPOINT_NAME),
-    Detector("endpoint", URL, clues=["://"]),
 )
+ADDRESS = Detector("endpoint", URL, clues=["://"])
 SCOPE_END = Detector("scope_end", r"\n(?=[\x20\t\r]*+\n|\[|---)")
 
 FIRM_KINDS = tuple(detector.kind for detector in FIRM)
@@ -78,6 +80,17 @@ def _is_weak(part: Column) -> Column:
     return ~part["kind"].isin(*FIRM_KINDS)
 
 
+def _address_parts(address: Column) -> Column:
+    """The span of a URL, or those of its user, password and host if it has the form ``scheme://user:password@host``."""
+    parts, end = [], address["end"]
+    for group, kind in ((3, "endpoint"), (2, "secret"), (1, "identifier")):
+        value = F.regexp_extract(address["value"], URL_WITH_LOGIN, group)
+        parts.append(spans.ending_at(end, kind, value))
+        end = end - F.length(value) - 1
+    present = F.filter(F.array(*parts), lambda part: part["value"] != "")
+    return F.when(address["value"].rlike(URL_WITH_LOGIN), present).otherwise(F.array(address))
+
+
 def _parts(docs: DataFrame) -> DataFrame:
     """``(key, parts)``: all firm spans and the weak ones that lie within no other, each with its scope's number."""
 
@@ -91,7 +104,8 @@ def _parts(docs: DataFrame) -> DataFrame:
             ends = F.when(F.exists(found, _is_weak), SCOPE_END.find(text)).otherwise(F.array())
             return let(F.sort_array(F.concat(found, ends)), numbered)
 
-        return let(spans.uncovered(spans.find_all(text, FIRM + WEAK), FIRM_KINDS), with_scopes)
+        addresses = F.flatten(F.transform(ADDRESS.find(text), _address_parts))
+        return let(spans.uncovered(F.concat(spans.find_all(text, FIRM + WEAK), addresses), FIRM_KINDS), with_scopes)
 
     return materialize(docs.select(documents.row_key(), let(documents.text(), of_text).alias("parts")))
 

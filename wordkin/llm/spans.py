@@ -35,8 +35,7 @@ class Detector:
             text = F.when(reduce(operator.or_, map(text.contains, self.clues)), text).otherwise("")
 
         def span(value: Column, end: Column) -> Column:
-            start, kind = end - F.length(value), F.lit(self.kind)
-            return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), value.alias("value"))
+            return ending_at(end, self.kind, value)
 
         def locate(values: Column) -> Column:
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(values))
@@ -47,6 +46,12 @@ class Detector:
         return F.filter(found, lambda match: self.accepts(match["value"])) if self.accepts else found
 
 
+def ending_at(end: Column, kind: str, value: Column) -> Column:
+    """The span whose text is ``value``, which it keeps in a further field."""
+    start = end - F.length(value)
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
+
+
 def find_all(text: Column, detectors: Sequence[Detector]) -> Column:
     """The spans of each detector in turn."""
     return F.concat(*(detector.find(text) for detector in detectors))
