@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.support import smallest_reachable
 from tests.support import bag, frame
@@ -21,17 +22,30 @@ def test_decoding_gives_the_nearest_lattice_point():
     assert np.all((points - nearest) @ lattice.STEPS.T <= 1 + 1e-12)
 
 
-def test_pairs_at_the_threshold_meet_and_probing_helps():
+@pytest.mark.parametrize("n_vectors, n_blocks", [(0, 4), (10**7, 4), (10**8, 5), (10**10, 6), (10**11, 7)])
+def test_pairs_at_the_threshold_meet_at_any_size_and_probing_helps(n_vectors, n_blocks):
+    hashing = lattice.LatticeHash.for_vectors(n_vectors)
+    assert hashing.blocks == n_blocks
     chance = np.random.default_rng(2)
     first, aside = unit(chance.normal(size=(2, 1500, 32)))
     second = 0.98 * first + math.sqrt(1 - 0.98**2) * unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
-    a, b = (lattice.LatticeHash().cells(vectors, 0.98) for vectors in (first, second))
+    a, b = (hashing.cells(vectors, 0.98) for vectors in (first, second))
     meets = (a == b[:, :, :1]).any(axis=2) | (b == a[:, :, :1]).any(axis=2)
     assert meets.any(axis=1).mean() >= 0.998
     assert meets.mean() > 2 * (a[:, :, 0] == b[:, :, 0]).mean()
     assert not (a[1:] == a[:-1, :, :1]).any()
 
 
+def test_a_hash_for_more_vectors_lets_far_fewer_meet_by_chance():
+    vectors = unit(np.random.default_rng(4).normal(size=(10_000, 24)))
+
+    def n_meetings(hashing: lattice.LatticeHash) -> int:
+        cells = hashing.cells(vectors, 0.98)
+        return np.isin(cells[:, :, 1:], cells[:, :, 0]).sum()
+
+    assert n_meetings(lattice.LatticeHash()) > 10 * n_meetings(lattice.LatticeHash.for_vectors(10**10))
+
+
 def test_a_crowd_a_chain_and_copies_equal_a_comparison_of_all_pairs(spark, no_broadcasts):
     chance = np.random.default_rng(3)
     crowd = unit(chance.normal(size=24)) + chance.normal(scale=0.028, size=(120, 24))

@@ -31,7 +31,7 @@ TILE_SIDE = 256
 def near_duplicates(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding, label)``.
@@ -40,7 +40,10 @@ def near_duplicates(
     other rows linked directly, repeats of the row included. ``component_id`` is the smallest id that links reach, and
     the rows with that id are ``kept``. A null id names a group only if the group has no other id. A row links with
     nothing if its label is null, or its vector is null, empty, zero or holds a null, NaN or infinity.
+
+    The default ``hashing`` is sized for the largest label. With a fixed one, chance meetings would grow quadratically.
     """
+    hashing = hashing or LatticeHash.for_vectors(_largest_label(embeddings))
     is_usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     )
@@ -65,6 +68,10 @@ def near_duplicates(
     return linked.select(*alone.columns).union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def _largest_label(embeddings: DataFrame) -> int:
+    return embeddings.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+
+
 def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -8,6 +8,12 @@ import numpy as np
 
 VECTORS_AT_ONCE = 128
 
+# Among this many unrelated vectors, the default hash lets each meet about one other. A further block makes that
+# RARER_PER_BLOCK times rarer or more, and TABLES_PER_BLOCK times the tables win back the close pairs that it parts.
+VECTORS_PER_MEETING = 2_000_000
+RARER_PER_BLOCK = 40
+TABLES_PER_BLOCK = 1.55
+
 
 def shortest_vectors() -> np.ndarray:
     """The 240 steps from a lattice point to the points whose cells share a face with its own."""
@@ -41,8 +47,7 @@ class LatticeHash:
     A vector also probes the cells behind the ``probes`` faces that it is closest to. Projections are scaled so that
     two vectors right at the cosine threshold differ by ``noise`` per coordinate, whatever the threshold and dimension.
     With the defaults, such a pair meets in half of the tables and is missed by all about once in 5,000, closer pairs
-    far less often. Of unrelated pairs in 64 dimensions, one in two million meets. For a far larger label, add a block,
-    which makes that some 40 times rarer, and half as many tables again.
+    far less often. Of unrelated pairs in 64 dimensions, one in two million meets.
     """
 
     tables: int = 12
@@ -51,6 +56,18 @@ class LatticeHash:
     noise: float = 0.09
     seed: int = 8
 
+    @classmethod
+    def for_vectors(cls, n_vectors: int) -> "LatticeHash":
+        """A hash that misses as few pairs as the default, and lets each of so many vectors meet few others by chance.
+
+        A meeting costs about as much as a table, so a block is added once a vector has as many of the one as the other.
+        """
+        hashing, meetings_per_table = cls(), n_vectors / (VECTORS_PER_MEETING * cls.tables)
+        while meetings_per_table > 1:
+            hashing = cls(tables=math.ceil(hashing.tables * TABLES_PER_BLOCK), blocks=hashing.blocks + 1)
+            meetings_per_table /= RARER_PER_BLOCK
+        return hashing
+
     def cells(self, unit_vectors: np.ndarray, min_cosine: float) -> np.ndarray:
         """Keys of shape (vectors, tables, 1 + probes): each vector's own cell, then those that it probes."""
         random = np.random.default_rng(self.seed)
