@@ -76,6 +76,11 @@ def test_one_disguised_word_makes_a_text_of_any_length_toxic(spark, model):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_a_text_of_unknown_words_keeps_a_small_chance_of_being_toxic(spark, model):
+    scores = toxicity.score(documents(spark, [(1, "xqzv wwyk"), (2, None)]), model).collect()
+    assert all(0.001 < score < 0.01 for _, score in scores)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, corpus_dir, sample_rows, labels):
     found = queries.toxicity_scores(spark, corpus_dir).collect()
     right = [row.predicted == labels[row.doc_id]["toxic"] for row in found if row.held_out and row.doc_id in labels]

@@ -121,6 +121,7 @@ def _learn_rates(texts: pa.Array, targets: np.ndarray, training: Training) -> di
     for _ in range(training.iterations):
         blame = -1 / np.expm1(-base_rate - np.bincount(rows, rates[terms], len(toxic)))
         rates *= np.bincount(terms, blame[rows], len(rates)) / exposure
-        base_rate *= blame.sum() / (len(toxic) + len(harmless) + training.prior)
+        # Some rare term can be blamed for any text, so one more is taken to be toxic for no known reason.
+        base_rate = (base_rate * blame.sum() + min(len(toxic), 1)) / (len(toxic) + len(harmless) + training.prior)
     matters = rates > NEGLIGIBLE_RATE
     return {"terms": candidates[matters], "rates": rates[matters], "base_rate": np.float64(base_rate)}
