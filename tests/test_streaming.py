@@ -18,7 +18,7 @@ from wordkin.plans import common_sql, streams, streams_sql
 from wordkin.sources.corpus import TABLES, Corpus
 from wordkin.sources.topics import FolderTopic, KafkaTopic, stream_parquet, topic_at
 from wordkin.streaming import feed, monitoring, serving
-from wordkin.streaming.runs import Run
+from wordkin.streaming.runs import ROCKSDB, STATE_STORE, Run
 
 N_PIECES = 3
 
@@ -159,6 +159,14 @@ def test_index_updates_reach_an_outside_store(spark, messages, corpus, store, ru
     assert bag(read_both(store)) == bag(outside) == expected(streams_sql.STREAM_INDEX_UPDATE)
 
 
+def test_seen_ids_stay_off_the_heap_in_a_session_that_does_not_ask_for_it(spark, messages, tmp_path):
+    messages.deliver(0)
+    run = Run(str(tmp_path / "progress"), interval=None)
+    run.append(feed.first_deliveries(messages.stream), str(tmp_path / "posts")).awaitTermination()
+    assert ROCKSDB in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_live_matches(messages, corpus, store, run_in_pieces, expected):
     edges, rules = corpus.stored_edges(), corpus.rules()
     run_in_pieces(lambda run: serving.match_latest_posts(messages.stream, edges, store, run, rules))

@@ -1,16 +1,19 @@
 """Starting streaming queries, and applying each micro-batch to a store exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordkin.sources import files
 from wordkin.sources.store import Load, Store
 
 DEFAULT_INTERVAL = "5 seconds"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class Run:
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder. Spark's sink log hides what a failed batch wrote."""
-        return self.start(rows.writeStream.format("parquet").option("path", path))
+        with _state_on_disk(rows.sparkSession):
+            return self.start(rows.writeStream.format("parquet").option("path", path))
 
     def load(self, rows: DataFrame, store: Store, apply: Callable[[DataFrame, Load], None]) -> StreamingQuery:
         """Call ``apply`` with each batch and a load of the store.
@@ -50,4 +54,21 @@ class Run:
             if self.after_load:
                 self.after_load(store)
 
-        return self.start(rows.writeStream.foreachBatch(apply_once))
+        with _state_on_disk(rows.sparkSession):
+            return self.start(rows.writeStream.foreachBatch(apply_once))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query started in here keeps its state in RocksDB, unless the session names a state store of its own.
+
+    Post ids are remembered for good, and Spark's default would hold them all on the heap.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
