@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 
@@ -9,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 @functools.cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="wordkin-")
+    """A new folder that lasts as long as this process."""
+    root = tempfile.mkdtemp(prefix="wordkin-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 def shared_root(spark: SparkSession) -> str:
