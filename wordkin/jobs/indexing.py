@@ -62,18 +62,17 @@ def build_indexes(path: str, store: Store, rules: Rules, show: int = indexes.PRE
     """Index the JSON post files at ``path`` and upsert both serving tables.
 
     A new list replaces the stored one, so a word forgets the users of earlier runs; ``merge_indexes`` keeps them.
+    Each list is built once: the SQL views and the ``show`` first rows are read from what this run has written.
     """
     edges = materialize(vocabulary.vocabulary_edges(read_posts(store.spark, path, schemas.POST_TEXT), rules))
-    forward, inverted = indexes.forward_index(edges), indexes.inverted_index(edges)
+    with store.load() as load:
+        forward = read_forward(load.upsert(tables.USER_VOCAB, as_user_vocab(indexes.forward_index(edges))))
+        inverted = load.upsert(tables.VOCAB_USER, indexes.inverted_index(edges)).read(tables.VOCAB_USER)
     expose_posts(read_posts(store.spark, path), rules.lang)
     expose_indexes(forward, inverted)
     if show:
-        first_users, first_words = first_rows(edges, show)
-        as_user_vocab(first_users.orderBy("uid")).show(show)
-        first_words.orderBy("word").select("word", "users").show(show)
-    with store.load() as load:
-        load.upsert(tables.USER_VOCAB, as_user_vocab(forward))
-        load.upsert(tables.VOCAB_USER, inverted)
+        as_user_vocab(forward.orderBy("uid")).show(show)
+        inverted.orderBy("word").show(show)
 
 
 def first_rows(edges: DataFrame, n_rows: int = indexes.PREVIEW_ROWS) -> tuple[DataFrame, DataFrame]:

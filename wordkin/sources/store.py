@@ -154,17 +154,19 @@ class Load(Snapshot):
         """Add rows to a table without a key."""
         self._add(table, table.conform(rows))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_where: str | None = None) -> None:
-        """Merge ``rows``, one per key, into the table. Rows that satisfy ``delete_where`` remove their key."""
+    def upsert(self, table: Table, rows: DataFrame, delete_where: str | None = None) -> Snapshot:
+        """Merge in ``rows``, one per key, and return a view of just them. Rows with ``delete_where`` remove a key."""
         if delete_where and table.merge is not Merge.REPLACE:
             raise ValueError(f"{table.name} merges its rows, so it cannot delete them")
-        self._add(table, table.conform(rows, F.expr(f"if({delete_where or 'false'}, true, NULL) AS deleted")))
+        return self._add(table, table.conform(rows, F.expr(f"if({delete_where or 'false'}, true, NULL) AS deleted")))
 
-    def _add(self, table: Table, rows: DataFrame) -> None:
-        folders = self.folders(table) + self._write(table, rows)
+    def _add(self, table: Table, rows: DataFrame) -> Snapshot:
+        written = self._write(table, rows)
+        folders = self.folders(table) + written
         if len(folders) > MAX_UNCOMPACTED_LOADS and not table.partition_by:
             folders = self._compact(table, folders)
         self.manifest["tables"][table.name] = folders
+        return Snapshot(self.spark, self.root, self.manifest | {"tables": {table.name: written}})
 
     def _compact(self, table: Table, folders: list[str]) -> list[str]:
         """Fold the newest loads into one. A large old load is rewritten only once the newer ones outweigh it."""
