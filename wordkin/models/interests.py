@@ -1,12 +1,15 @@
 """Interest groups and topics over vocabularies.
 
 MLlib's k-means and online LDA hold dense vectors over all words on one machine. Here the per-word vectors are a table
-like any other, which is broadcast only while it is small.
+like any other, and the repeated sums over all edges are taken block by block.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,13 @@ from wordkin.functions.lists import SEPARATOR
 from wordkin.functions.vectors import column_totals, literals, scaled_to_sum, vector
 from wordkin.matching.profiles import COMMON_WORD_USERS
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import broadcast_if_small, spread
+from wordkin.operators.incidence import Incidence
+from wordkin.operators.partitioning import broadcast_if_small, never_broadcast, spread
 from wordkin.sources.scratch import materialize
 
+# The arithmetic travels with the tasks, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROPAGATION_STEPS = 3
 SHARPNESS = 8
 TINY = 1e-9
@@ -53,58 +60,73 @@ def cluster_users(edges: DataFrame, k: int = 10, unsettled_share: float = 0.045)
     the clusters, and circles of interest are torn apart. So users first move by their other words only, which keeps the
     common ones evenly spread. Plain steps are the last resort, if that settles from none of the starts.
     """
-    for start in _starts(edges, k):
-        step, before = _Step.measure(start, k), 1.0
+    incidence = Incidence.of(edges, COMMON_WORD_USERS)
+    for start in _starts(incidence, k):
+        step, before = _Step.measure(incidence, start, k), 1.0
         while unsettled_share < step.unsettled < STALLED_SHARE * before:
-            step, before = _Step.measure(step.moved_to("by_interests"), k), step.unsettled
+            step, before = _Step.measure(incidence, step.moved_to("by_interests"), k), step.unsettled
         if step.unsettled <= unsettled_share:
             break
     while step.unsettled > unsettled_share:
-        step = _Step.measure(step.moved_to("by_all_words"), k)
-    return Clustering(step.users.select("uid", "cluster_id", "distance"), step.means)
+        step = _Step.measure(incidence, step.moved_to("by_all_words"), k)
+    means = incidence.word_totals(step.contributions, k).join(never_broadcast(incidence.words), "id")
+    return Clustering(step.users.select("uid", "cluster_id", "distance"), means.selectExpr("word", "vector AS means"))
 
 
 @dataclass(frozen=True)
 class _Step:
-    """Clustered users with the clusters that they would move to, the means, and the share who have a nearer mean."""
+    """Clustered users with the clusters that they would move to, and the share who have a nearer mean.
+
+    ``contributions`` holds the ``vector`` that each user adds to the means of each of their words.
+    """
 
     users: DataFrame
-    means: DataFrame
+    contributions: DataFrame
     unsettled: float
 
     @classmethod
-    def measure(cls, users: DataFrame, k: int) -> "_Step":
+    def measure(cls, incidence: Incidence, users: DataFrame, k: int) -> "_Step":
         def choice(first: int) -> str:
             own, offered = f"distances[{first} + cluster_id]", f"slice(distances, {first + 1}, {k})"
             nearest = f"int(array_position({offered}, array_min({offered})) - 1)"
             return f"if({own} > array_min({offered}) + {TINY}, {nearest}, cluster_id)"
 
-        sizes = column_totals(users, k, lambda i: f"cluster_id = {i}")
-        mean = vector(k, lambda i: f"sum(if(cluster_id = {i}, value, 0)) / {max(int(sizes[i]), 1)}")
-        means = materialize(_held_words(users).groupBy("word").agg(mean.alias("means"), F.count("*").alias("n_users")))
-        # One pass measures the distances to the means, and to the means without the common words.
-        uncommon = f"if(n_users > {COMMON_WORD_USERS}, array_repeat(0D, {k}), means)"
-        both = means.selectExpr("word", f"concat(means, {uncommon}) AS means")
-        measured = users.join(_distances(users, both, 2 * k), "uid").selectExpr(
+        def product(i: int) -> str:
+            """A user's product with a mean, and from ``k`` on with a mean without the common words."""
+            return f"(vector[{i}] + {f'vector[{k + i}]' if i < k else 0}) / sqrt(n_words)"
+
+        sizes = [max(int(size), 1) for size in column_totals(users, k, lambda i: f"cluster_id = {i}")]
+        added = vector(k, lambda i: f"if(cluster_id = {i}, 1 / sqrt(n_words), 0) / {sizes[i]}")
+        contributions = users.withColumn("vector", added)
+        heard = materialize(incidence.reflect(contributions, k, _common_then_uncommon, 2 * k))
+        # The squared length of a mean is the average of its products with its own users.
+        norms = column_totals(heard, 2 * k, lambda i: f"if(cluster_id = {i % k}, {product(i)}, 0) / {sizes[i % k]}")
+        norms = literals(norm or float("inf") for norm in norms)
+        distances = vector(2 * k, lambda i: f"greatest(1 - 2 * {product(i)} + {norms[i]}, 0)")
+        measured = heard.withColumn("distances", distances).selectExpr(
             *users.columns, "distances[cluster_id] distance", f"{choice(0)} by_all_words", f"{choice(k)} by_interests"
         )
         measured = materialize(measured)
         unsettled = measured.selectExpr("coalesce(avg(int(by_all_words != cluster_id)), 0)").first()[0]
-        return cls(measured, means.drop("n_users"), unsettled)
+        return cls(measured, contributions, unsettled)
 
     def moved_to(self, choice: str) -> DataFrame:
-        return self.users.selectExpr("uid", "words", f"{choice} AS cluster_id")
+        return self.users.withColumn("cluster_id", F.col(choice)).drop("distance", "by_all_words", "by_interests")
+
 
+def _common_then_uncommon(means: np.ndarray, common: bool) -> np.ndarray:
+    return np.hstack([means * common, means * (not common)])
 
-def _starts(edges: DataFrame, k: int) -> Iterator[DataFrame]:
-    """``(uid, words, cluster_id)``: even clusters, then ever smaller and so more distinct ones beside a large one."""
-    strongest = "int(array_position(shares, array_max(shares)) - 1)"
-    even = _rough_groups(edges, k).selectExpr("uid", "words", f"{strongest} AS cluster_id")
+
+def _starts(incidence: Incidence, k: int) -> Iterator[DataFrame]:
+    """The users with a ``cluster_id``: even clusters, then ever smaller and more distinct ones beside a large one."""
+    strongest, columns = "int(array_position(shares, array_max(shares)) - 1)", incidence.users.columns
+    even = _rough_groups(incidence, incidence.users, k).selectExpr(*columns, f"{strongest} AS cluster_id")
     yield even
     for share in FOREGROUND_SHARES:
-        chosen = even.where(F.col("cluster_id") < round(share * k)).selectExpr("uid", "explode(words) AS word")
-        small = _rough_groups(chosen, k).selectExpr("uid", f"{strongest} AS small_id")
-        yield materialize(even.join(small, "uid", "left").selectExpr("uid", "words", "ifnull(small_id, 0) cluster_id"))
+        chosen = even.where(F.col("cluster_id") < round(share * k)).select(columns)
+        small = _rough_groups(incidence, chosen, k).selectExpr("id", f"{strongest} AS small_id")
+        yield materialize(even.join(small, "id", "left").selectExpr(*columns, "ifnull(small_id, 0) AS cluster_id"))
 
 
 def assign_clusters(edges: DataFrame, means: DataFrame, k: int = 10) -> DataFrame:
@@ -115,7 +137,10 @@ def assign_clusters(edges: DataFrame, means: DataFrame, k: int = 10) -> DataFram
 
 def fit_topics(edges: DataFrame, k: int = 10, iterations: int = 4) -> TopicModel:
     """Smoothed probabilistic latent semantic analysis, fitted by expectation maximization."""
-    users = _rough_groups(edges, k).withColumn("shares", vector(k, lambda i: f"0.8 * shares[{i}] + 0.2 / {k}"))
+    incidence = Incidence.of(edges, COMMON_WORD_USERS)
+    rough = _rough_groups(incidence, incidence.users, k).select("uid", "shares")
+    users = materialize(rough.join(_vocabularies(edges), "uid"))
+    users = users.withColumn("shares", vector(k, lambda i: f"0.8 * shares[{i}] + 0.2 / {k}"))
     topics = _topics(_held_words(users), k)
     for _ in range(iterations):
         joint = _held_words(users).join(topics, "word")
@@ -141,38 +166,36 @@ def _vocabularies(edges: DataFrame) -> DataFrame:
     return edges.groupBy("uid").agg(F.collect_list("word").alias("words"))
 
 
-def _rough_groups(edges: DataFrame, k: int) -> DataFrame:
-    """``(uid, words, shares)``: arbitrary groups, refined by letting users adopt those of their words' other users.
+def _rough_groups(incidence: Incidence, users: DataFrame, k: int) -> DataFrame:
+    """Add ``shares`` of arbitrary groups, refined by letting users adopt those of their words' other ``users``.
 
     From arbitrary groups alone both models would stall, because a user's own rare words hold them wherever they start.
     """
-    users = _vocabularies(edges).withColumn("shares", vector(k, lambda i: f"double(pmod(xxhash64(uid), {k}) = {i})"))
-    users = materialize(users)
+    users = users.withColumn("shares", vector(k, lambda i: f"double(pmod(xxhash64(uid), {k}) = {i})"))
     for _ in range(PROPAGATION_STEPS):
         sizes = literals(size + 1 for size in column_totals(users, k, lambda i: f"shares[{i}]"))
-        held = _held_words(users)
-        words = held.groupBy("word").agg(F.count("*").alias("n"), _summed_shares(k).alias("sums")).where("n > 1")
-        heard = (
-            held.join(broadcast_if_small(materialize(words)), "word")
-            .groupBy("uid")
-            .agg(vector(k, lambda i: f"sum(sums[{i}] / (n - 1))").alias("heard"), F.expr("sum(1 / (n - 1)) AS echo"))
-        )
-        votes = vector(k, lambda i: f"(abs(heard[{i}] - echo * shares[{i}]) + {TINY}) / {sizes[i]}")
+        counted = users.selectExpr("*", "array_append(shares, 1D) AS vector")
+        heard = incidence.reflect(counted, k + 1, _per_other_user, k + 1)
+        echo = f"nullif(vector[{k}], 0)"
+        votes = vector(k, lambda i: f"(abs(vector[{i}] - {echo} * shares[{i}]) + {TINY}) / {sizes[i]}")
         adopted = vector(k, lambda i: f"coalesce(pow(votes[{i}] / array_max(votes), {SHARPNESS}), shares[{i}])")
-        voted = users.join(heard, "uid", "left").withColumn("votes", votes)
-        users = materialize(scaled_to_sum(voted.select("uid", "words", adopted.alias("shares")), "shares", k))
+        voted = heard.withColumn("votes", votes).withColumn("shares", adopted).select(users.columns)
+        users = materialize(scaled_to_sum(voted, "shares", k))
     return users
 
 
+def _per_other_user(totals: np.ndarray, _common: bool) -> np.ndarray:
+    """From each word's summed shares and number of users: those shares, and 1, per other user. A lone word gives 0."""
+    n_others = totals[:, -1:] - 1
+    echo = np.divide(1, n_others, out=np.zeros_like(n_others), where=n_others > 0)
+    return np.hstack([totals[:, :-1] * echo, echo])
+
+
 def _held_words(users: DataFrame) -> DataFrame:
     """One row per user and word. ``value`` is the word's entry in the user's vector of length 1."""
     return spread(users, "uid").selectExpr("*", "1 / sqrt(size(words)) AS value").withColumn("word", F.explode("words"))
 
 
-def _summed_shares(k: int, smoothing: float = 0) -> Column:
-    return vector(k, lambda i: f"sum(shares[{i}]) + {smoothing}")
-
-
 def _distances(users: DataFrame, means: DataFrame, k: int) -> DataFrame:
     """``(uid, distances, nearest)``. An empty cluster is infinitely far away."""
     norms = literals(norm or float("inf") for norm in column_totals(means, k, lambda i: f"means[{i}] * means[{i}]"))
@@ -182,6 +205,10 @@ def _distances(users: DataFrame, means: DataFrame, k: int) -> DataFrame:
     return distances.withColumn("nearest", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
 
 
+def _summed_shares(k: int, smoothing: float = 0) -> Column:
+    return vector(k, lambda i: f"sum(shares[{i}]) + {smoothing}")
+
+
 def _topics(explained: DataFrame, k: int) -> DataFrame:
     """``(word, topics)``: each word's probability in each topic, from the topics' shares in each use of a word."""
     words = materialize(explained.groupBy("word").agg(_summed_shares(k, WORD_SMOOTHING).alias("counts")))
