@@ -55,3 +55,13 @@ def test_clustering_shuffles_no_vector_per_edge(spark, edges):
     with measured(spark) as cost:
         assert interests.cluster_users(edges).assignments.count() == N_USERS
     assert 0 < cost.shuffled_bytes < 100 * N_EDGES
+
+
+def test_a_heavy_word_does_not_make_candidates_of_all_who_share_a_light_one(spark):
+    words = "struct('light' AS word, 1 AS weight), struct(concat('heavy', id % 10) AS word, 9 AS weight)"
+    seekers = spark.range(30).selectExpr("string(id) AS uid", f"inline(array({words}))")
+    others = spark.range(100, 500).selectExpr("string(id)", "concat('heavy', id % 10)", "1")
+    profiles = matches.profiles_of(seekers.union(others))
+    floors = profiles.users.selectExpr("id", "leader", "9L AS floor")
+    assert search._candidates(profiles, profiles, floors).count() < 30 * 29 / 4
+    assert search.links(profiles, profiles, floors).count() == 30 * 2
