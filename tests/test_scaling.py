@@ -65,3 +65,18 @@ def test_a_heavy_word_does_not_make_candidates_of_all_who_share_a_light_one(spar
     floors = profiles.users.selectExpr("id", "leader", "9L AS floor")
     assert search._candidates(profiles, profiles, floors).count() < 30 * 29 / 4
     assert search.links(profiles, profiles, floors).count() == 30 * 2
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """The number of tasks that the edges need once tasks are made small, which exceeds the shuffle partitions."""
+    monkeypatch.setattr("wordkin.matching.profiles.POSTINGS_TO_EXPAND", N_EDGES // 29, raising=False)
+    return 30
+
+
+def test_popularity_gets_more_tasks_for_more_edges(spark, edges, small_tasks):
+    with measured(spark) as cost:
+        lists = matches.top_matches(matches.profiles_of(edges), 2)
+        scores = network.popularity(edges.select("uid").distinct(), lists).collect()
+    assert sum(row.score for row in scores) == pytest.approx(1)
+    assert cost.most_tasks == small_tasks
