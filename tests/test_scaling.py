@@ -80,3 +80,9 @@ def test_popularity_gets_more_tasks_for_more_edges(spark, edges, small_tasks):
         scores = network.popularity(edges.select("uid").distinct(), lists).collect()
     assert sum(row.score for row in scores) == pytest.approx(1)
     assert cost.most_tasks == small_tasks
+
+
+def test_candidates_are_grouped_in_more_tasks_for_more_edges(edges, small_tasks):
+    profiles = matches.profiles_of(edges)
+    floors = profiles.users.selectExpr("id", "leader", "15L AS floor")
+    assert search._candidates(profiles, profiles, floors).rdd.getNumPartitions() == small_tasks
