@@ -86,3 +86,11 @@ def test_candidates_are_grouped_in_more_tasks_for_more_edges(edges, small_tasks)
     profiles = matches.profiles_of(edges)
     floors = profiles.users.selectExpr("id", "leader", "15L AS floor")
     assert search._candidates(profiles, profiles, floors).rdd.getNumPartitions() == small_tasks
+
+
+def test_pairing_gets_more_tasks_for_more_edges(spark, small_tasks):
+    twins = spark.range(N_EDGES).selectExpr("string(id % 1000) AS uid", "string(id DIV 2) AS word")
+    with measured(spark) as cost:
+        pairs = bag(network.pair_off(matches.top_matches(matches.profiles_of(twins), 10)))
+    assert pairs == bag((str(n), str(n + 1), N_EDGES // 1000) for n in range(0, 1000, 2))
+    assert cost.most_tasks == small_tasks
