@@ -57,6 +57,14 @@ def test_clustering_shuffles_no_vector_per_edge(spark, edges):
     assert 0 < cost.shuffled_bytes < 100 * N_EDGES
 
 
+def test_topics_shuffle_no_vector_per_edge_where_the_words_fit_no_broadcast(spark, edges, settings, monkeypatch):
+    settings(autoBroadcastJoinThreshold="-1")
+    monkeypatch.setattr("wordkin.operators.partitioning.MAX_BROADCAST_BYTES", 0)
+    with measured(spark) as cost:
+        assert interests.fit_topics(edges).mixtures.count() == 10 * N_USERS
+    assert 0 < cost.shuffled_bytes < 250 * N_EDGES
+
+
 def test_a_heavy_word_does_not_make_candidates_of_all_who_share_a_light_one(spark):
     words = "struct('light' AS word, 1 AS weight), struct(concat('heavy', id % 10) AS word, 9 AS weight)"
     seekers = spark.range(30).selectExpr("string(id) AS uid", f"inline(array({words}))")

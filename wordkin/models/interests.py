@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.lists import SEPARATOR
 from wordkin.functions.vectors import column_totals, literals, scaled_to_sum, vector
 from wordkin.matching.profiles import COMMON_WORD_USERS
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.incidence import Incidence
+from wordkin.operators.incidence import USER, WORD, Block, Incidence
 from wordkin.operators.partitioning import broadcast_if_small, never_broadcast, spread
 from wordkin.sources.scratch import materialize
 
@@ -138,20 +138,17 @@ def assign_clusters(edges: DataFrame, means: DataFrame, k: int = 10) -> DataFram
 def fit_topics(edges: DataFrame, k: int = 10, iterations: int = 4) -> TopicModel:
     """Smoothed probabilistic latent semantic analysis, fitted by expectation maximization."""
     incidence = Incidence.of(edges, COMMON_WORD_USERS)
-    rough = _rough_groups(incidence, incidence.users, k).select("uid", "shares")
-    users = materialize(rough.join(_vocabularies(edges), "uid"))
-    users = users.withColumn("shares", vector(k, lambda i: f"0.8 * shares[{i}] + 0.2 / {k}"))
-    topics = _topics(_held_words(users), k)
+    users = _rough_groups(incidence, incidence.users, k)
+    users = users.withColumn("vector", vector(k, lambda i: f"0.8 * shares[{i}] + 0.2 / {k}"))
+    topics = _topics(materialize(incidence.word_totals(users, k)), k)
     for _ in range(iterations):
-        joint = _held_words(users).join(topics, "word")
-        joint = joint.select("uid", "word", vector(k, lambda i: f"shares[{i}] * topics[{i}]").alias("shares"))
-        explained = scaled_to_sum(joint, "shares", k)
-        counts = explained.groupBy("uid").agg(_summed_shares(k, USER_SMOOTHING).alias("shares"))
-        users = materialize(users.drop("shares").join(scaled_to_sum(counts, "shares", k), "uid"))
-        topics = _topics(explained, k)
+        counts = materialize(incidence.sweep(_explained, k, users, topics))
+        mixtures = scaled_to_sum(_smoothed(counts, USER, USER_SMOOTHING, k), "vector", k)
+        users, topics = incidence.users.join(never_broadcast(mixtures), "id"), _topics(counts, k)
+    topics = incidence.words.join(never_broadcast(topics), "id")
     return TopicModel(
-        users.select("uid", F.posexplode("shares").alias("topic_id", "weight")),
-        topics.select("word", F.posexplode("topics").alias("topic_id", "weight")),
+        users.select("uid", F.posexplode("vector").alias("topic_id", "weight")),
+        topics.select("word", F.posexplode("vector").alias("topic_id", "weight")),
     )
 
 
@@ -205,12 +202,24 @@ def _distances(users: DataFrame, means: DataFrame, k: int) -> DataFrame:
     return distances.withColumn("nearest", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
 
 
-def _summed_shares(k: int, smoothing: float = 0) -> Column:
-    return vector(k, lambda i: f"sum(shares[{i}]) + {smoothing}")
+def _explained(block: Block) -> dict[int, np.ndarray]:
+    """The topics' shares in each use of a word, summed per user and per word."""
 
+    def joint() -> Iterator[np.ndarray]:
+        pairs = zip(block.user_vectors.T, block.word_vectors.T)
+        return (shares[block.user] * topic[block.word] for shares, topic in pairs)
 
-def _topics(explained: DataFrame, k: int) -> DataFrame:
-    """``(word, topics)``: each word's probability in each topic, from the topics' shares in each use of a word."""
-    words = materialize(explained.groupBy("word").agg(_summed_shares(k, WORD_SMOOTHING).alias("counts")))
-    totals = literals(column_totals(words, k, lambda i: f"counts[{i}]"))
-    return broadcast_if_small(words.select("word", vector(k, lambda i: f"counts[{i}] / {totals[i]}").alias("topics")))
+    total = sum(joint())
+    return {USER: block.per_user(p / total for p in joint()), WORD: block.per_word(p / total for p in joint())}
+
+
+def _smoothed(counts: DataFrame, side: int, smoothing: float, k: int) -> DataFrame:
+    smoothed = vector(k, lambda i: f"vector[{i}] + {smoothing}")
+    return counts.where(F.col("side") == side).select("id", smoothed.alias("vector"))
+
+
+def _topics(counts: DataFrame, k: int) -> DataFrame:
+    """``(id, vector)``: each word's probability in each topic, from the materialized sums of the topics' shares."""
+    words = _smoothed(counts, WORD, WORD_SMOOTHING, k)
+    totals = literals(column_totals(words, k, lambda i: f"vector[{i}]"))
+    return words.withColumn("vector", vector(k, lambda i: f"vector[{i}] / {totals[i]}"))
