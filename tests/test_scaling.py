@@ -102,3 +102,10 @@ def test_pairing_gets_more_tasks_for_more_edges(spark, small_tasks):
         pairs = bag(network.pair_off(matches.top_matches(matches.profiles_of(twins), 10)))
     assert pairs == bag((str(n), str(n + 1), N_EDGES // 1000) for n in range(0, 1000, 2))
     assert cost.most_tasks == small_tasks
+
+
+def test_match_pools_shuffle_no_half_merged_sketches(spark, edges, settings):
+    settings(shuffle_partitions="64", adaptive_coalescePartitions_enabled="false")
+    with measured(spark) as cost:
+        assert len(reports.match_pool(edges).collect()) == N_USERS
+    assert 0 < cost.shuffled_bytes < 100 * N_EDGES
