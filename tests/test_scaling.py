@@ -109,3 +109,7 @@ def test_match_pools_shuffle_no_half_merged_sketches(spark, edges, settings):
     with measured(spark) as cost:
         assert len(reports.match_pool(edges).collect()) == N_USERS
     assert 0 < cost.shuffled_bytes < 100 * N_EDGES
+
+
+def test_borrowed_words_are_counted_in_more_tasks_for_more_edges(edges, small_tasks):
+    assert recommendations._borrowed(matches.profiles_of(edges), 8).rdd.getNumPartitions() == small_tasks

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordkin.matching.matches import best_seeds
 from wordkin.matching.profiles import Profiles, build_dictionary, build_profiles, n_users_sql
 from wordkin.operators.grouping import top_per_group
+from wordkin.operators.partitioning import join_in_tasks
 from wordkin.sources.scratch import materialize
 
 
@@ -23,8 +24,8 @@ def recommend_words(
     order = [F.desc("score"), "code"]
     borrowed = _borrowed(profiles, n_neighbours).selectExpr("id", "code", f"share + {popularity} AS score")
     popular = _most_popular_lacking(profiles, dictionary, n_words).selectExpr("id", "code", popularity)
-    offered = top_per_group(borrowed, ["id"], order, n_words).union(popular).repartition("id")
-    scored = offered.groupBy("id", "code").agg(F.max("score").alias("score"))
+    offered = top_per_group(borrowed, ["id"], order, n_words).union(popular)
+    scored = offered.repartition(profiles.expanding_tasks, "id").groupBy("id", "code").agg(F.max("score").alias("score"))
     best = top_per_group(scored, ["id"], order, n_words, rank="word_rank")
     return best.join(profiles.users, "id").join(dictionary, "code").select("uid", "word_rank", "word")
 
@@ -32,13 +33,14 @@ def recommend_words(
 def _borrowed(profiles: Profiles, n_neighbours: int) -> DataFrame:
     """``(id, code, share)`` for the words that a user lacks and several neighbours, a weighted ``share``, have."""
     vocabularies = profiles.users.select("id", "codes")
-    return (
+    neighbours = (
         best_seeds(profiles, n_neighbours, champions=5)
         .selectExpr("id", "match_id", "overlap * overlap AS vote")
         .selectExpr("*", "sum(vote) OVER (PARTITION BY id) AS all_votes")
         .join(vocabularies.toDF("match_id", "match_codes"), "match_id")
-        .repartition("id")
-        .join(vocabularies, "id")
+    )
+    return (
+        join_in_tasks(neighbours, vocabularies, "id", profiles.expanding_tasks)
         .selectExpr("id", "vote", "all_votes", "explode(array_except(match_codes, codes)) AS code")
         .groupBy("id", "code")
         .agg(F.expr("sum(vote) / max(all_votes) AS share"), F.count("*").alias("n_voters"))
