@@ -113,3 +113,12 @@ def test_match_pools_shuffle_no_half_merged_sketches(spark, edges, settings):
 
 def test_borrowed_words_are_counted_in_more_tasks_for_more_edges(edges, small_tasks):
     assert recommendations._borrowed(matches.profiles_of(edges), 8).rdd.getNumPartitions() == small_tasks
+
+
+def test_word_vectors_shuffle_no_vector_per_use(spark, edges, settings):
+    posts = materialize(edges.groupBy("uid").agg({"word": "collect_list"}).toDF("uid", "words"))
+    pared = posts.selectExpr("uid", "array_join(words, ' ') AS tweet", "string(NULL) AS udesc")
+    settings(autoBroadcastJoinThreshold="-1", shuffle_partitions="32", adaptive_coalescePartitions_enabled="false")
+    with measured(spark) as cost:
+        assert len(embeddings.learn_word_vectors(pared, RULES).collect()) == 4020
+    assert 0 < cost.shuffled_bytes < 100 * N_EDGES

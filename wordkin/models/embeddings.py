@@ -1,7 +1,7 @@
 """Word vectors from the company that words keep, and the direction in which each user's words point.
 
 The vectors come from reflective random indexing (Cohen et al., 2010): a post is the sum of its words, and a word the
-sum of its posts. That is two joins and two sums per pass, with no table of word pairs and no model on one machine.
+sum of its posts. That is a join and two sums per pass, with no table of word pairs and no model on one machine.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from wordkin.functions.vectors import column_totals, literals, scaled_to_length, vector
 from wordkin.operators import vocabulary
-from wordkin.operators.partitioning import never_broadcast
+from wordkin.operators.partitioning import lookup_join, never_broadcast, tasks_for
 from wordkin.sources.scratch import materialize
 
 DIMENSIONS = 48
 # A word of a single post links it with no other. It counts just enough to place a user who has no other words.
 LONE_WORD_WEIGHT = 0.01
+# Each task sends on a partial sum for every word or user that it has seen, so the tasks are as large as memory allows.
+VECTORS_PER_TASK = 3_000_000
 
 
 def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int = 1) -> DataFrame:
@@ -23,20 +25,31 @@ def learn_word_vectors(pared: DataFrame, rules: vocabulary.Rules, passes: int =
     uses = materialize(vocabulary.term_occurrences(posts.dropDuplicates(["post"]), rules, ["post"]).distinct())
     n_posts = uses.select("post").distinct().count()
     rarity = f"log1p({n_posts} / count) * if(count > 1, 1, {LONE_WORD_WEIGHT}) AS rarity"
-    rarities = materialize(uses.groupBy("word").count().selectExpr("word", rarity))
+    words = materialize(uses.groupBy("word").count().selectExpr("word", rarity, "count AS n_rows"))
+    n_tasks = tasks_for(uses.sparkSession, uses.count(), VECTORS_PER_TASK)
+    # A word's first vector follows from its hash, so it is made only where the post is summed.
     signs = vector(DIMENSIONS, lambda i: f"float(getbit(bits, {i}) * 2 - 1)")
-    words = rarities.withColumn("bits", F.xxhash64("word")).withColumn("vector", signs)
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("bits", F.xxhash64("word"))
+        return rows if "vector" in rows.columns else hashed.withColumn("vector", signs)
+
     for _ in range(passes):
-        contexts = uses.join(words, "word").groupBy("post").agg(_sum("rarity"))
-        by_word = never_broadcast(uses).join(contexts, "post").groupBy("word")
-        words = _centred(by_word.agg(_sum("1"))).join(rarities, "word")
-    return words
+        by_post = lookup_join(uses, words, ["word"]).repartition(n_tasks, "post").groupBy("post")
+        gathered = by_post.agg(F.collect_list(F.struct(*words.drop("n_rows").columns)).alias("terms"))
+        terms = gathered.selectExpr("post", "terms.word AS words", "inline(terms)")
+        contexts = with_vectors(terms).groupBy("post", "words").agg(_sum("rarity"))
+        by_word = contexts.selectExpr("explode(words) AS word", "vector").groupBy("word")
+        sums = by_word.agg(_sum("1"), F.count("*").alias("count"))
+        words = _centred(sums.selectExpr("word", "vector", rarity, "count AS n_rows"))
+    return with_vectors(words).drop("n_rows")
 
 
 def user_vectors(edges: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """``(uid, vector)``: the direction of each vocabulary, with rare and often used words counting more."""
-    weighted = edges.join(word_vectors, "word").withColumn("weight", F.col("rarity") * F.log1p("tf"))
-    return _centred(weighted.groupBy("uid").agg(_sum("weight")))
+    weighted = never_broadcast(edges).join(word_vectors, "word").withColumn("weight", F.col("rarity") * F.log1p("tf"))
+    weighted = weighted.coalesce(tasks_for(edges.sparkSession, edges.count(), VECTORS_PER_TASK))
+    return materialize(_centred(weighted.groupBy("uid").agg(_sum("weight"))))
 
 
 def _sum(weight: str) -> Column:
@@ -49,4 +62,4 @@ def _centred(rows: DataFrame) -> DataFrame:
     *sums, count = column_totals(rows, DIMENSIONS + 1, lambda i: f"vector[{i}]" if i < DIMENSIONS else "1")
     mean = literals(value / (count + 1) for value in sums)
     centred = rows.withColumn("vector", vector(DIMENSIONS, lambda i: f"vector[{i}] - {mean[i]}"))
-    return materialize(scaled_to_length(centred, "vector", DIMENSIONS))
+    return scaled_to_length(centred, "vector", DIMENSIONS)
