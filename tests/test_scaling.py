@@ -122,3 +122,9 @@ def test_word_vectors_shuffle_no_vector_per_use(spark, edges, settings):
     with measured(spark) as cost:
         assert len(embeddings.learn_word_vectors(pared, RULES).collect()) == 4020
     assert 0 < cost.shuffled_bytes < 100 * N_EDGES
+
+
+def test_approximate_matches_get_more_tasks_for_more_edges(spark, edges, small_tasks):
+    with measured(spark) as cost:
+        assert len(matches.approximate_matches(edges).collect()) == N_USERS
+    assert cost.most_tasks == small_tasks
