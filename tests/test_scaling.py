@@ -128,3 +128,13 @@ def test_approximate_matches_get_more_tasks_for_more_edges(spark, edges, small_t
     with measured(spark) as cost:
         assert len(matches.approximate_matches(edges).collect()) == N_USERS
     assert cost.most_tasks == small_tasks
+
+
+def test_scoring_shuffles_no_vocabulary_per_pair(spark, edges, settings):
+    profiles = matches.profiles_of(edges)
+    ids = profiles.users.select("id")
+    pairs = materialize(ids.crossJoin(ids.toDF("match_id")).where("pmod(xxhash64(id, match_id), 30) = 0"))
+    settings(shuffle_partitions="100")
+    with measured(spark) as cost:
+        search._scored(pairs, profiles, profiles).selectExpr("sum(score)").collect()
+    assert 0 < cost.shuffled_bytes < 100 * pairs.count()
