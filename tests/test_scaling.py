@@ -138,3 +138,11 @@ def test_scoring_shuffles_no_vocabulary_per_pair(spark, edges, settings):
     with measured(spark) as cost:
         search._scored(pairs, profiles, profiles).selectExpr("sum(score)").collect()
     assert 0 < cost.shuffled_bytes < 100 * pairs.count()
+
+
+def test_word_pairs_are_counted_in_more_tasks_for_more_pairs(spark, edges, monkeypatch):
+    expected = bag(related.related_words(edges))
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", N_EDGES * (N_WORDS - 1) // 2 // 30, raising=False)
+    with measured(spark) as cost:
+        assert bag(related.related_words(edges)) == expected
+    assert cost.most_tasks == 30

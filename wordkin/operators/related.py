@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from wordkin.matching.profiles import build_dictionary, n_users_sql
 from wordkin.operators.grouping import top_per_group
-from wordkin.operators.partitioning import deal
+from wordkin.operators.partitioning import deal, tasks_for
+from wordkin.sources.scratch import materialize
 
 USERS_PER_SLICE = 50_000
 WORDS_PER_RUN = 128
+PAIRS_PER_TASK = 2_500_000
 
 
 def related_words(edges: DataFrame, k: int = 5, min_both: int = 3, users_per_slice: int = USERS_PER_SLICE) -> DataFrame:
@@ -16,16 +18,17 @@ def related_words(edges: DataFrame, k: int = 5, min_both: int = 3, users_per_sli
 
     Pairs of words are never shuffled one by one. Each word receives, as one array per user, the more common words of
     that user, and counts them where it is. The most common words thus receive the least, and a word with very many
-    users is counted in slices.
+    users is counted in slices. The number of tasks follows the number of pairs, which bounds the counts of each.
     """
     dictionary = build_dictionary(edges, min_users=min_both)
     vocabularies = edges.join(dictionary, "word").groupBy("uid")
-    vocabularies = vocabularies.agg(F.sort_array(F.collect_list("code"), asc=False).alias("codes"))
+    vocabularies = materialize(vocabularies.agg(F.sort_array(F.collect_list("code"), asc=False).alias("codes")))
+    n_pairs = vocabularies.selectExpr("coalesce(sum(size(codes) * (size(codes) - 1L) DIV 2), 0)").first()[0]
     n_slices = f"ceil({n_users_sql('code')} / {users_per_slice})"
     counts = (
         with_commoner_words(vocabularies)
         .selectExpr("code", f"pmod(xxhash64(uid), {n_slices}) AS slice", "others")
-        .repartition("code", "slice")
+        .repartition(tasks_for(edges.sparkSession, n_pairs, PAIRS_PER_TASK), "code", "slice")
         .select("code", "slice", F.explode("others").alias("other"))
         .groupBy("code", "slice", "other")
         .count()
