@@ -146,3 +146,12 @@ def test_word_pairs_are_counted_in_more_tasks_for_more_pairs(spark, edges, monke
     with measured(spark) as cost:
         assert bag(related.related_words(edges)) == expected
     assert cost.most_tasks == 30
+
+
+def test_revising_matches_shuffles_no_vocabulary_per_pair(spark, edges, settings):
+    nobody = frame(spark, [], "uid STRING, match_uid STRING, overlap BIGINT")
+    changed = materialize(edges.select("uid").distinct())
+    settings(shuffle_partitions="32")
+    with measured(spark) as cost:
+        assert len(matches.revised_best_matches(edges, nobody, changed).collect()) == N_USERS
+    assert 0 < cost.shuffled_bytes < 400 * N_EDGES
