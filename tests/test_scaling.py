@@ -5,12 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import RULES, bag, frame
 from wordkin.matching import matches, network, search
-from wordkin.models import embeddings, interests, recommendations
+from wordkin.models import embeddings, interests, neighbours, recommendations
 from wordkin.operators import related, reports
 from wordkin.sources.scratch import materialize
 
@@ -124,6 +125,22 @@ def test_word_vectors_shuffle_no_vector_per_use(spark, edges, settings):
     assert 0 < cost.shuffled_bytes < 100 * N_EDGES
 
 
+def test_the_search_for_near_users_shuffles_no_more_per_user_for_more_users(spark, settings):
+    settings(execution_arrow_maxRecordsPerBatch="200")
+    per_user = []
+    for n_users in (600, 6000):
+        points = np.random.default_rng(9).standard_normal((n_users, 16), np.float32)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        rows = [(str(uid), point) for uid, point in enumerate(points.tolist())]
+        vectors = materialize(frame(spark, rows, "uid STRING, vector ARRAY<FLOAT>").coalesce(3))
+        with measured(spark) as cost:
+            found = neighbours.nearest_users(vectors, 3, users_per_block=50).collect()
+        third_best = np.partition(points @ points.T, -4)[:, -4]
+        assert sum(row.similarity >= third_best[int(row.uid)] - 1e-6 for row in found) >= 0.93 * 3 * n_users
+        per_user.append(cost.shuffled_bytes / n_users)
+    assert 0 < per_user[1] < 1.2 * per_user[0]
+
+
 def test_approximate_matches_get_more_tasks_for_more_edges(spark, edges, small_tasks):
     with measured(spark) as cost:
         assert len(matches.approximate_matches(edges).collect()) == N_USERS

@@ -1,8 +1,8 @@
 """Each user's nearest users by cosine, at a recall that is measured and so holds for any number of users.
 
 Users are sorted by the sides of some random hyperplanes that they lie on, and compared within blocks of that order.
-Blocks have a fixed size, whatever crowds there are. New orders are tried until a panel of users, whose true neighbours
-are known from a pass over everyone, has found enough of them.
+A block's size follows the number of users, whatever crowds there are. New orders are tried until a panel of users,
+whose true neighbours are known from a pass over everyone, has found enough of them.
 """
 
 import itertools
@@ -25,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_RECALL = 0.95
 PANEL_USERS = 500
 USERS_PER_BLOCK = 2048
+# The more blocks an order is cut into, the more orders are needed, and each of them shuffles every vector.
+BLOCKS_PER_ORDER = 12
+MAX_USERS_PER_BLOCK = 32_768
+COSINES_AT_ONCE = 1 << 22
 BLOCKS_PER_TASK = 8
 ORDERS_PER_PASS = 6
 HYPERPLANES = 48
@@ -38,8 +42,11 @@ def nearest_users(
     """``(uid, match_uid, similarity, match_rank)``: ``k`` near users for each materialized ``(uid, vector)``.
 
     Vectors have length 1 or 0. About ``min_recall`` of the pairs are among the true ``k`` nearest, or tie with those.
+    Blocks grow beyond ``users_per_block`` where there would be very many of them.
     """
-    n_tasks = math.ceil((vectors.count() + 1) * ORDERS_PER_PASS / (users_per_block * BLOCKS_PER_TASK))
+    n_users = vectors.count()
+    users_per_block = max(users_per_block, min(n_users // BLOCKS_PER_ORDER, MAX_USERS_PER_BLOCK))
+    n_tasks = math.ceil((n_users + 1) * ORDERS_PER_PASS / (users_per_block * BLOCKS_PER_TASK))
     panel, best = _panel(vectors, k, users_per_block), vectors.sparkSession.createDataFrame([], PAIR).limit(0)
     for seed in itertools.count():
         found = _ordered(vectors, seed, n_tasks).mapInPandas(
@@ -88,22 +95,35 @@ def _ordered(vectors: DataFrame, seed: int, n_tasks: int) -> DataFrame:
 
 def _blocks(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """Runs of at most ``size`` rows of one order, as even as can be."""
-    for batch in batches:
+    for batch in _gathered(batches, 4 * size):
         for _, rows in batch.groupby("order"):
             for positions in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / size)):
                 yield rows.iloc[positions]
 
 
+def _gathered(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
+    """Successive batches joined until they hold at least ``n_rows``, and then the rest."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _nearest(seekers: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     block = block.sort_values("uid")
     uids, others = seekers["uid"].to_numpy(), block["uid"].to_numpy()
-    similarity = np.stack(seekers["vector"]).astype(float) @ np.stack(block["vector"]).astype(float).T
-    everyone, found = np.arange(len(seekers)), []
-    # One more than asked for, as seekers may find themselves.
-    for _ in range(min(k + 1, len(block))):
-        best = similarity.argmax(1)
-        cosines = similarity[everyone, best].clip(-1, 1)
-        found.append(pd.DataFrame({"uid": uids, "match_uid": others[best], "similarity": cosines}))
-        similarity[everyone, best] = -np.inf
-    pairs = pd.concat(found, ignore_index=True)
+    ours, theirs = (np.stack(side["vector"]).astype(float) for side in (seekers, block))
+    found = []
+    for rows in np.array_split(np.arange(len(ours)), math.ceil(len(ours) * len(theirs) / COSINES_AT_ONCE)):
+        similarity, everyone = ours[rows] @ theirs.T, np.arange(len(rows))
+        # One more than asked for, as seekers may find themselves.
+        for _ in range(min(k + 1, len(block))):
+            best = similarity.argmax(1)
+            found.append((uids[rows], others[best], similarity[everyone, best].clip(-1, 1)))
+            similarity[everyone, best] = -np.inf
+    pairs = pd.DataFrame(dict(zip(("uid", "match_uid", "similarity"), map(np.concatenate, zip(*found)))))
     return pairs[pairs["uid"] != pairs["match_uid"]]
