@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns of ``documents``. Every stage's result is written as Parquet in the shared checkpoint folder and read again.
+The stages that run Python lower the session's Arrow batch size, since they share executors whose heap is already full.
 
 Null and empty texts go in the first stage and repeated rows in the third. Null ids, languages and sources pass, as do
 further columns of any name. An empty table gives an empty result. Each operator's module has the details.
@@ -9,7 +10,7 @@ further columns of any name. An empty table gives an empty result. Each operator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordkin.llm import quality_classifier, quality_rules, queries, secret_scan, simhash
+from wordkin.llm import quality_classifier, quality_rules, queries, secret_scan, simhash, tasks
 from wordkin.sources.scratch import scratch_path
 
 
@@ -20,11 +21,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score low. The model learns from the folder's documents, bad examples included."""
+    tasks.limit_batches(spark)
     return quality_classifier.keep_good(docs, queries.quality_model(spark, sf_dir), queries.MIN_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
+    tasks.limit_batches(spark)
     return simhash.deduplicate(docs, shingle_words=3, radius=2)
 
 
@@ -35,6 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of at most 1,024 tokens."""
+    tasks.limit_batches(spark)
     return queries.packing_plan(docs)
 
 

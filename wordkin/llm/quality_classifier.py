@@ -24,7 +24,7 @@ from wordkin.llm.words import bucket_of, split_words, substring_hashes
 
 MIN_SCORE = 0.3
 GRAM_SIZES = (3, 4, 5)
-# A pair counts as this many n-grams, of which a word has a dozen or more.
+# A pair counts as this many n-grams, of which a word has a dozen or more. It must be a whole number.
 PAIR_WEIGHT = 4.0
 # Every distinct word brings some 25 features, so chunks are smaller here than elsewhere.
 CHUNK_BYTES = 1 << 20
@@ -76,7 +76,7 @@ class _Features:
     """The buckets of each distinct word in a chunk of texts, and of each word's pair with the one before it."""
 
     def __init__(self, texts: pa.Array, bucket_bits: int):
-        self.words = split_words(texts)
+        self.words, self.bucket_bits = split_words(texts), bucket_bits
         padded = pc.binary_join_element_wise("", self.words.distinct.cast("string"), "", " ")
         points, bounds = ragged.code_points(padded)
         widths = np.diff(bounds)
@@ -98,16 +98,24 @@ class _Features:
         weights = np.diff(self.bounds)[self.words.index] + PAIR_WEIGHT
         return ragged.sums(totals, self.words.bounds) / ragged.sums(weights, self.words.bounds)
 
-    def shares(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its distinct buckets and their shares in its mean."""
+    def tallies(self) -> Iterator[np.ndarray]:
+        """For each text, one number per distinct bucket: the bucket in the low bits, and its weight above them."""
         for start, stop in zip(self.words.bounds, self.words.bounds[1:]):
             words, uses = np.unique(self.words.index[start:stop], return_counts=True)
             sizes = self.bounds[words + 1] - self.bounds[words]
             buckets = np.append(self.buckets[ragged.ranges(self.bounds[words], sizes)], self.pairs[start:stop])
             weights = np.append(np.repeat(uses, sizes), np.full(stop - start, PAIR_WEIGHT))
             encoded = pa.array(buckets, pa.int32()).dictionary_encode()
-            shares = np.bincount(encoded.indices.to_numpy(), weights) / weights.sum()
-            yield np.array(encoded.dictionary), shares.astype(np.float32)
+            totals = np.bincount(encoded.indices.to_numpy(), weights).astype(np.int64)
+            tally = totals << self.bucket_bits | encoded.dictionary.to_numpy()
+            yield tally.astype(np.min_scalar_type(tally.max()))
+
+
+def _shares(tally: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct buckets and their shares in its mean."""
+    tally = tally.astype(np.int64)
+    weights = tally >> bucket_bits
+    return tally & ((1 << bucket_bits) - 1), (weights / weights.sum()).astype(np.float32)
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
@@ -125,7 +133,7 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 def _descend(texts: pa.Array, targets: np.ndarray, training: Training) -> dict[str, np.ndarray]:
     """Minimize the cross-entropy one document at a time, with a learning rate that falls to zero."""
-    examples = [own for chunk in chunks(texts, CHUNK_BYTES) for own in _Features(chunk, training.bucket_bits).shares()]
+    examples = [own for chunk in chunks(texts, CHUNK_BYTES) for own in _Features(chunk, training.bucket_bits).tallies()]
     random = np.random.default_rng(training.seed)
     vectors = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
@@ -134,7 +142,7 @@ def _descend(texts: pa.Array, targets: np.ndarray, training: Training) -> dict[s
     n_epochs = max(training.epochs, -(-training.min_steps // max(len(examples), 1)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(n_epochs)])
     for step, example in enumerate(order):
-        buckets, shares = examples[example]
+        buckets, shares = _shares(examples[example], training.bucket_bits)
         own = vectors.take(buckets, axis=0)
         mean = shares @ own
         logits = mean @ output + bias

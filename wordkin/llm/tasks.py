@@ -1,6 +1,8 @@
 """Running numpy and Arrow code in tasks, on chunks small enough that its temporary arrays fit any executor."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -23,6 +25,18 @@ def chunks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = CHUNK_
         yield rows
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about a chunk at a time, as both sides buffer whole batches outside the heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -30,8 +44,11 @@ def map_partitions(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # By now the worker has dropped the models that were shared with its previous task.
+        release_memory()
         for columns in function(chunk for batch in batches for chunk in chunks(batch)):
             yield pa.record_batch(list(map(pa.array, columns, fields.types)), schema=fields)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -45,7 +62,9 @@ def map_column(column: Column, function: Callable[[pa.Array], Sequence], kind: s
     """Apply ``function`` to each chunk of one column. It returns one value of type ``kind`` for each row."""
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(function(chunk)) for chunk in chunks(values)])
+        results = pa.concat_arrays([pa.array(function(chunk)) for chunk in chunks(values)])
+        release_memory()
+        return results
 
     return F.arrow_udf(run, kind)(column)
 
