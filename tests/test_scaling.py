@@ -172,3 +172,26 @@ def test_revising_matches_shuffles_no_vocabulary_per_pair(spark, edges, settings
     with measured(spark) as cost:
         assert len(matches.revised_best_matches(edges, nobody, changed).collect()) == N_USERS
     assert 0 < cost.shuffled_bytes < 400 * N_EDGES
+
+
+@pytest.fixture
+def small_sorts(monkeypatch) -> int:
+    """The number of tasks that sorting the edges needs once those tasks are made small."""
+    monkeypatch.setattr("wordkin.matching.profiles.POSTINGS_TO_SORT", N_EDGES // 20, raising=False)
+    return 20
+
+
+def test_tails_and_match_lists_are_sorted_in_more_tasks_for_more_edges(edges, small_sorts):
+    profiles = matches.profiles_of(edges)
+    floors = profiles.users.selectExpr("id", "leader", "15L AS floor")
+    assert search._with_floors(profiles, floors).tails().rdd.getNumPartitions() == small_sorts
+    lists = matches._ranked(search.links(profiles, profiles, floors), profiles, profiles, 10)
+    assert lists.rdd.getNumPartitions() == small_sorts
+
+
+def test_pairing_ranks_more_matches_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("wordkin.operators.graphs.EDGES_TO_RANK", 50, raising=False)
+    couples = spark.range(1000).selectExpr("concat('a', id) AS uid", "concat('b', id) AS match_uid", "1L AS overlap")
+    with measured(spark) as cost:
+        assert bag(network.pair_off(couples)) == bag(couples)
+    assert cost.most_tasks == 20
