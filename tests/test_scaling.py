@@ -195,3 +195,7 @@ def test_pairing_ranks_more_matches_in_more_tasks(spark, monkeypatch):
     with measured(spark) as cost:
         assert bag(network.pair_off(couples)) == bag(couples)
     assert cost.most_tasks == 20
+
+
+def test_words_nominate_their_users_in_more_tasks_for_more_edges(edges, small_sorts):
+    assert matches.profiles_of(edges).words().rdd.getNumPartitions() == small_sorts

@@ -62,7 +62,7 @@ class Profiles:
 
     @cached_property
     def n_postings(self) -> int:
-        return self.users.selectExpr("coalesce(sum(size(codes)), 0)").first()[0]
+        return _count_postings(self.users)
 
     @property
     def expanding_tasks(self) -> int:
@@ -217,7 +217,13 @@ def _grouped(users: DataFrame) -> DataFrame:
         "if(n_common > 0, coalesce(first_id, id), NULL) AS leader",
         "if(n_common > 0, coalesce(n, 1), NULL) AS n_members",
     )
-    return materialize(grouped.repartition(ample_tasks(users), "id"))
+    # The tasks that read these partitions sort their postings, which take many times the room of the vocabularies.
+    n_tasks = tasks_for(users.sparkSession, _count_postings(users), POSTINGS_TO_SORT)
+    return materialize(grouped.repartition(max(n_tasks, ample_tasks(users)), "id"))
+
+
+def _count_postings(users: DataFrame) -> int:
+    return users.selectExpr("coalesce(sum(size(codes)), 0)").first()[0]
 
 
 def _places(vicinity: Vicinity) -> DataFrame:
