@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import RULES, bag, frame
 from wordkin.matching import matches, network, search
+from wordkin.matching.profiles import build_dictionary, build_profiles
 from wordkin.models import embeddings, interests, neighbours, recommendations
 from wordkin.operators import related, reports
 from wordkin.sources.scratch import materialize
@@ -199,3 +200,17 @@ def test_pairing_ranks_more_matches_in_more_tasks(spark, monkeypatch):
 
 def test_words_nominate_their_users_in_more_tasks_for_more_edges(edges, small_sorts):
     assert matches.profiles_of(edges).words().rdd.getNumPartitions() == small_sorts
+
+
+def test_a_dictionary_too_large_to_broadcast_does_not_have_all_edges_shuffled(spark, edges, settings, monkeypatch):
+    rare = spark.range(4000).selectExpr(f"string(id % {N_USERS})", "concat('rare', id DIV 2)")
+    more = materialize(edges.union(rare))
+    dictionary = build_dictionary(more)
+    columns = ["uid", "to_json(codes)", "n_common"]
+    expected = bag(build_profiles(more, dictionary).users.selectExpr(columns))
+    settings(autoBroadcastJoinThreshold="-1", adaptive_coalescePartitions_enabled="false")
+    monkeypatch.setattr("wordkin.operators.partitioning.MAX_BROADCAST_BYTES", 400_000)
+    with measured(spark) as cost:
+        users = build_profiles(more, dictionary).users
+    assert bag(users.selectExpr(columns)) == expected
+    assert 0 < cost.shuffled_bytes < 30 * N_EDGES

@@ -22,7 +22,7 @@ AS_PARTNER = ["uid AS match_uid", "leader AS match_leader", "common", "n_members
 
 
 def profiles_of(edges: DataFrame, vicinity: Vicinity | None = None, common_from: int = COMMON_WORD_USERS) -> Profiles:
-    """Prepare ``(uid, word[, weight])`` edges for matching their users with one another. They are read twice."""
+    """Prepare ``(uid, word[, weight])`` edges for matching their users with one another, in up to three reads."""
     return build_profiles(edges, build_dictionary(edges, min_users=2, common_from=common_from), vicinity)
 
 
@@ -169,7 +169,7 @@ def nearby_matches(edges: DataFrame, vicinity: Vicinity, common_from: int = COMM
 
 
 def top_matches_among(seeker_edges: DataFrame, index_edges: DataFrame, k: int) -> DataFrame:
-    """``top_matches`` for the users of one table of edges among those of another, which is read twice."""
+    """``top_matches`` for the users of one table of edges among those of another, which is read up to three times."""
     dictionary = build_dictionary(index_edges)
     return top_matches(build_profiles(seeker_edges, dictionary), k, build_profiles(index_edges, dictionary))
 

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordkin.functions.geo import cells_within
-from wordkin.operators.partitioning import ample_tasks, broadcast_if_small, never_broadcast, splittable, spread, tasks_for
+from wordkin.operators.partitioning import (
+    ample_tasks,
+    broadcast_if_small,
+    never_broadcast,
+    splittable,
+    spread,
+    tasks_for,
+    tiered_join,
+)
 from wordkin.sources.scratch import materialize
 
 # A word's code is a unique number whose top bits hold its level, the logarithm of its number of users in quarter
@@ -184,9 +192,9 @@ def build_profiles(edges: DataFrame, dictionary: DataFrame, vicinity: Vicinity |
     """Prepare distinct ``(uid, word)`` edges, leaving out words that are not in the dictionary.
 
     Either input may have a non-negative integer ``weight``. Each user's words are gathered in one row, so
-    vocabularies must be capped or come from one stored list.
+    vocabularies must be capped or come from one stored list. With a large dictionary the edges are read twice.
     """
-    entries = edges.join(dictionary, "word")
+    entries = tiered_join(edges, dictionary, "word", F.shiftright("code", LEVEL_SHIFT))
     weighted = "weight" in entries.columns
     entry = "struct(code, bigint(weight) AS weight)" if weighted else "code"
     arrays = ["entries.code AS codes", "entries.weight AS weights"] if weighted else ["entries AS codes"]

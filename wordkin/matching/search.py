@@ -52,30 +52,38 @@ def seed_matches(seekers: Profiles, index: Profiles, k: int, champions: int, tri
     is so low that missing it by one would let a large share of a common word's users through.
     """
     key = ["code", "cell"] if index.located else ["code"]
-    carried = ["id", "weight", "place"] if index.located else ["id", "weight"]
+    carried = ["id", *(["weight"] if seekers.weighted or index.weighted else []), *(["place"] if index.located else [])]
     words = index.words() if seekers is index else _wanted_by(seekers, index)
     entries = words.selectExpr("*", "explode(if(common, array(false, true), array(false))) AS for_ties")
     strength = [F.expr(f"if(for_ties, 0, {measure})").desc() for measure in ("weight", "tail_size")]
     n_listed = max(champions * TYPICAL_WORDS // FEW_WORDS, k + 1)
     listed = top_per_group(entries, [*key, "for_ties"], [*strength, "id"], n_listed, rank="turn")
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", F.struct(*carried).alias("nominee"))))["nominee"]
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", *carried)))
     nominees = listed.groupBy(*key, "for_ties").agg(in_turn.alias("nominees"))
+    # Every posting gets a copy of its word's nominees. Plain arrays take a fraction of the room of one of structs.
+    lists = [f"nominee_{name}s" for name in carried]
+    nominees = nominees.selectExpr(*key, "for_ties", *(f"nominees.{name} AS nominee_{name}s" for name in carried))
 
     n_heard = f"if(for_ties, {k + 1}, greatest({champions * TYPICAL_WORDS} DIV n_words, {champions // 2 + 1}))"
+    nominee = F.struct(*(F.expr(f"nominee_{name}s[turn]").alias(name) for name in carried))
+    vote = "least(a.weight, b.weight)" if "weight" in carried else "1"
     votes = (
         never_broadcast(seekers.words())
         .join(nominees, key)
-        .selectExpr(*carried, "n_words", f"slice(nominees, 1, int({n_heard})) AS nominees")
+        .selectExpr(*carried, "n_words", *(f"slice({name}, 1, int({n_heard})) AS {name}" for name in lists))
         .repartition(seekers.expanding_tasks, "id")
-        .select(*carried, "n_words", F.explode("nominees").alias("b"))
+        .selectExpr("*", "posexplode(nominee_ids) AS (turn, nominee_id)")
+        .select(*carried, "n_words", nominee.alias("b"))
         .alias("a")
         .where(_in_reach(index))
         .groupBy("a.id", "n_words", F.col("b.id").alias("match_id"))
-        .agg(F.expr("sum(least(a.weight, b.weight)) AS votes"))
+        .agg(F.expr(f"sum({vote}) AS votes"))
     )
     # One more is tried than asked for, as seekers nominate themselves.
     ranked = top_per_group(votes, ["id"], [F.desc("votes"), "match_id"], tried + 1 + EXTRA_TRIES, rank="position")
     promising = ranked.where(f"position <= {tried + 1} + {EXTRA_TRIES * FEW_WORDS} DIV n_words")
+    if seekers is index:
+        promising = promising.where("id != match_id")
     others = _scored(promising.select("id", "match_id"), seekers, index).where("uid != match_uid")
     return others.select("id", "uid", "leader", "match_id", "match_uid", "score", "overlap")
 
