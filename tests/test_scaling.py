@@ -214,3 +214,16 @@ def test_a_dictionary_too_large_to_broadcast_does_not_have_all_edges_shuffled(sp
         users = build_profiles(more, dictionary).users
     assert bag(users.selectExpr(columns)) == expected
     assert 0 < cost.shuffled_bytes < 30 * N_EDGES
+
+
+def test_seekers_of_many_words_cost_no_further_shuffle_of_the_index(spark, edges, monkeypatch):
+    everyone, costs, found = matches.profiles_of(edges), [], []
+    assert everyone.postings.count() == N_EDGES
+    for max_bytes in (1 << 20, 0):
+        monkeypatch.setattr("wordkin.operators.partitioning.MAX_BROADCAST_BYTES", max_bytes)
+        changed = everyone.subset(everyone.users.where("int(uid) % 3 = 0").select("uid"))
+        with measured(spark) as cost:
+            found.append(bag(matches.top_matches(changed, 1, everyone)))
+        costs.append(cost.shuffled_bytes)
+    assert found[0] == found[1]
+    assert 0 < costs[1] < 1.1 * costs[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordkin.functions.geo import cells_within
 from wordkin.operators.partitioning import (
     ample_tasks,
-    broadcast_if_small,
+    fits_broadcast,
     never_broadcast,
     splittable,
     spread,
@@ -120,9 +120,10 @@ class Profiles:
         )
 
     @cached_property
-    def codes(self) -> DataFrame:
-        """The distinct ``code`` of all words, for filtering another table."""
-        return broadcast_if_small(materialize(self.users.selectExpr("explode(codes) AS code").distinct()))
+    def codes(self) -> DataFrame | None:
+        """The distinct ``code`` of all words, for filtering another table, or None if they fit no broadcast."""
+        codes = materialize(self.users.selectExpr("explode(codes) AS code").distinct())
+        return F.broadcast(codes) if fits_broadcast(codes) else None
 
     @cached_property
     def postings(self) -> DataFrame:

@@ -220,9 +220,14 @@ def _with_floors(seekers: Profiles, floors: DataFrame) -> Profiles:
 
 
 def _wanted_by(seekers: Profiles, index: Profiles) -> DataFrame:
-    """Only the postings of the seekers' words, so that a few seekers do not cause a large index to be shuffled."""
+    """Only the postings of the seekers' words, so that a few seekers do not cause a large index to be shuffled.
+
+    Seekers with too many words to broadcast get all postings, as picking theirs would cost a shuffle of its own.
+    """
     if index.wanted_postings is not None:
         return index.wanted_postings
+    if seekers.codes is None:
+        return index.postings
     return index.postings.join(seekers.codes, "code", "left_semi")
 
 
